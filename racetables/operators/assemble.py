@@ -54,9 +54,13 @@ def with_venue(df: DataFrame) -> DataFrame:
 # Per page and per race extracts
 # ---------------------------------------------------------------------------
 
-def page_extracts(race_pages: DataFrame) -> DataFrame:
-    """Every usable card and result page version with its extracted fields."""
-    keyed = P.race_page_keys(race_pages).select(
+def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
+    """Every usable card and result page version with its extracted fields.
+
+    ``kinds`` limits the pass to card (``racelist``) or result (``raceresult``) pages
+    when a job needs only one of them; the filter runs before any HTML is parsed.
+    """
+    keyed = P.race_page_keys(race_pages).where(F.col("kind").isin(*kinds)).select(
         "url", "kind", "jcd", "hd", "rno", "fetched_at", "html"
     )
     dig = dom.digest_pages(keyed)
@@ -89,10 +93,10 @@ def page_extracts(race_pages: DataFrame) -> DataFrame:
     return s3.withColumn("payouts", X.payouts_expr(F.col("payout_rows")))
 
 
-def race_extracts(race_pages: DataFrame) -> DataFrame:
+def race_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
     """One row per race with a usable card or result page: the latest version of each,
     as structs ``card`` and ``result`` (null when absent)."""
-    pe = page_extracts(race_pages)
+    pe = page_extracts(race_pages, kinds)
     is_card = F.col("kind") == "racelist"
     is_result = F.col("kind") == "raceresult"
     version = F.struct("fetched_at", "url")
