@@ -13,14 +13,28 @@ import functools
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from racetables.functions import markup
 
 # Executors receive the digest code with the task instead of importing the package.
 cloudpickle.register_pickle_by_value(markup)
 
-DIGEST_TYPE = DataType.fromDDL(markup.DIGEST_DDL)
+ELEMENT_TYPE = StructType([
+    StructField("i", IntegerType()),
+    StructField("tag", StringType()),
+    StructField("cls", ArrayType(StringType())),
+    StructField("href", StringType()),
+    StructField("src", StringType()),
+    StructField("end", IntegerType()),
+    StructField("t0", IntegerType()),
+    StructField("t1", IntegerType()),
+])
+DIGEST_TYPE = StructType([
+    StructField("texts", ArrayType(StringType())),
+    StructField("els", ArrayType(ELEMENT_TYPE)),
+    StructField("error", StringType()),
+])
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:

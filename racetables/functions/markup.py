@@ -60,10 +60,6 @@ DIGEST_TYPE = pa.struct(
     [("texts", pa.list_(pa.string())), ("els", pa.list_(ELEMENT_TYPE)), ("error", pa.string())]
 )
 
-DIGEST_DDL = (
-    "struct<texts:array<string>,els:array<struct<i:int,tag:string,cls:array<string>,"
-    "href:string,src:string,end:int,t0:int,t1:int>>,error:string>"
-)
 
 
 class _DigestParser(HTMLParser):

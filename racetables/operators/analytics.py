@@ -162,3 +162,26 @@ def assert_invariants(race_table: DataFrame) -> DataFrame:
     if bad:
         raise InvariantViolation(f"race table invariants broken in {len(bad)} month(s): {bad}")
     return report
+
+
+# Reference SQL (DuckDB) for month_summary: every race with a usable card or result
+# page has six rows, so the counts follow from the pages' race keys.
+MONTH_SUMMARY_SQL = r"""
+with k as (
+  select distinct
+    case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
+    case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
+    case when contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+         then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno
+  from (
+    select url, '&' || regexp_extract(url, '\?([^#]*)', 1) as qs,
+           regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind
+    from race_pages where (status is null or status = 200) and html is not null
+  ) where kind in ('racelist', 'raceresult')
+)
+select substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month,
+  count(distinct hd || jcd || lpad(cast(rno as varchar), 2, '0')) as race_count,
+  6 * count(*) as row_count
+from k where jcd is not null and hd is not null and rno is not null
+group by 1
+"""

@@ -370,3 +370,46 @@ def payout_lists(race_pages: DataFrame) -> DataFrame:
     payouts = F.coalesce(F.col("result.payouts"), F.array())
     fields = payout_list_fields(payouts)
     return races.select("jcd", "hd", "rno", *_aliased(fields, fields.keys()))
+
+
+# Reference SQL (DuckDB) for the race keys of usable card and result pages.
+_RACE_KEYS_SQL = r"""
+  select distinct
+    case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
+    case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
+    case when contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+         then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno,
+    kind, url, fetched_at
+  from (
+    select url, fetched_at, regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+           '&' || regexp_extract(url, '\?([^#]*)', 1) as qs
+    from race_pages where (status is null or status = 200) and html is not null
+  ) where kind in ('racelist', 'raceresult')
+"""
+
+# Reference SQL (DuckDB) for lane_spine over view race_pages.
+LANE_SPINE_SQL = r"""
+with k as (""" + _RACE_KEYS_SQL + r""")
+select distinct jcd, hd, rno, w.waku
+from k, (select unnest(range(1, 7))::integer as waku) w
+where jcd is not null and hd is not null and rno is not null
+"""
+
+# Reference SQL (DuckDB) for page_pairing over view race_pages.
+PAGE_PAIRING_SQL = r"""
+with k as (""" + _RACE_KEYS_SQL + r""")
+select jcd, hd, rno,
+  max(case when kind = 'racelist' then fetched_at end) as card_fetched_at,
+  max(case when kind = 'raceresult' then fetched_at end) as result_fetched_at
+from k where jcd is not null and hd is not null and rno is not null
+group by jcd, hd, rno
+"""
+
+# Reference SQL (DuckDB) for venue_lookup over view race_pages.
+VENUE_LOOKUP_SQL = r"""
+with k as (""" + _RACE_KEYS_SQL + r"""),
+v(jcd, venue) as (values """ + ", ".join(f"('{c}', '{n}')" for c, n in VENUES) + r""")
+select distinct k.jcd, coalesce(v.venue, k.jcd) as venue
+from k left join v using (jcd)
+where k.jcd is not null and k.hd is not null and k.rno is not null
+"""

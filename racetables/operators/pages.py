@@ -76,3 +76,27 @@ def race_page_keys(race_pages: DataFrame) -> DataFrame:
         .where(F.col("kind").isin(*RACE_KINDS))
         .where(F.col("jcd").isNotNull() & F.col("hd").isNotNull() & F.col("rno").isNotNull())
     )
+
+
+# Reference SQL (DuckDB) for page_scan over views race_pages and listing_pages.
+PAGE_SCAN_SQL = r"""
+with p as (
+  select distinct url, status, fetched_at, html from race_pages
+  union select distinct url, status, fetched_at, html from listing_pages
+), u as (
+  select * from p where (status is null or status = 200) and html is not null
+), latest as (
+  select url, max(fetched_at) as fetched_at from u group by url
+), q as (
+  select u.url, u.fetched_at, u.html, '&' || regexp_extract(u.url, '\?([^#]*)', 1) as qs
+  from u join latest using (url, fetched_at)
+)
+select distinct url,
+  regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+  case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
+  case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
+  case when regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$') and contains(qs, '&rno=')
+       then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno,
+  fetched_at, html
+from q
+"""

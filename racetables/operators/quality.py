@@ -132,3 +132,33 @@ def layout_drift_report(race_pages: DataFrame) -> DataFrame:
     return card.unionByName(result).select(
         "url", "kind", "jcd", "hd", "rno", "x.issue", "x.observed", "x.expected"
     )
+
+
+# Reference SQL (DuckDB) for fetch_status_report over views race_pages, listing_pages.
+FETCH_STATUS_REPORT_SQL = r"""
+with p as (
+  select distinct url, fetched_at, status from race_pages
+  union select distinct url, fetched_at, status from listing_pages
+), k as (
+  select url, coalesce(status, 200) as status,
+    regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+    case when contains('&' || regexp_extract(url, '\?([^#]*)', 1), '&hd=')
+         then regexp_extract('&' || regexp_extract(url, '\?([^#]*)', 1), '&hd=([^&]*)', 1) end as hd
+  from p
+)
+select kind, case when length(hd) >= 6 then substr(hd, 1, 4) || '-' || substr(hd, 5, 2) end as month,
+  status, count(*) as fetches, count(distinct url) as urls
+from k group by all
+"""
+
+# Reference SQL (DuckDB) for page_revisions over views race_pages, listing_pages.
+PAGE_REVISIONS_SQL = r"""
+with p as (
+  select url, fetched_at, html from race_pages where (status is null or status = 200) and html is not null
+  union all
+  select url, fetched_at, html from listing_pages where (status is null or status = 200) and html is not null
+)
+select url, count(distinct html) as versions, min(fetched_at) as first_fetched_at,
+  max(fetched_at) as last_fetched_at
+from p group by url having count(distinct html) >= 2
+"""

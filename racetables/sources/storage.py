@@ -247,3 +247,10 @@ def as_timestamp(d) -> _dt.datetime:
     if isinstance(d, _dt.datetime):
         return d
     return _dt.datetime(d.year, d.month, d.day)
+
+
+# Reference SQL (DuckDB) for ledger_read over view race_ledger.
+LEDGER_READ_SQL = r"""
+select jcd, hd, rno, bool_or(done) as done, max(saved_at) as saved_at
+from race_ledger group by jcd, hd, rno
+"""
