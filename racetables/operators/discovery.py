@@ -90,13 +90,13 @@ def _month_start(ym: str) -> _dt.date:
 
 def month_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
     """Inclusive month range ``start``..``end`` (yyyy-MM) as ``month_start`` dates;
-    empty when reversed."""
+    empty when reversed (the bounds are literals, so the guard is decided here rather
+    than by a filter that constant folding would bypass)."""
     lo, hi = _month_start(start), _month_start(end)
-    df = spark.range(1).select(
-        F.lit(lo).alias("lo"), F.lit(hi).alias("hi")
-    ).where(F.col("lo") <= F.col("hi"))
-    return df.select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month_start")
+    if lo > hi:
+        return spark.createDataFrame([], "month_start date")
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("interval 1 month"))).alias("month_start")
     )
 
 
