@@ -48,7 +48,11 @@ def _store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 def _stored_pages(spark: SparkSession, path: str, months=None) -> DataFrame:
     if not S._exists(spark, path):
         return spark.createDataFrame([], schema.PAGES)
-    df = spark.read.option("basePath", path).parquet(path)
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    stored = StructType(list(schema.PAGES.fields) + [
+        StructField("ym", StringType()), StructField("batch", IntegerType())])
+    df = spark.read.schema(stored).option("basePath", path).parquet(path)
     if months is not None:
         df = df.where(F.col("ym").isin(*months))
     return df.select(*[f.name for f in schema.PAGES.fields])
