@@ -51,11 +51,14 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
 
 
 def digest_pages(df: DataFrame, html_col: str = "html", out_col: str = "digest",
-                 keep=markup.DEFAULT_TAGS) -> DataFrame:
-    """Replace ``html_col`` by its digest, in one Arrow-batched Python pass."""
+                 keep=markup.DEFAULT_TAGS, kind_col: str | None = None,
+                 keep_by_kind: dict | None = None) -> DataFrame:
+    """Replace ``html_col`` by its digest, in one Arrow-batched Python pass.  With
+    ``keep_by_kind`` each page kind keeps only the tags its rules read."""
     fields = [f for f in df.schema.fields if f.name != html_col]
     out = StructType(fields + [StructField(out_col, DIGEST_TYPE)])
-    fn = functools.partial(markup.digest_batches, html_col=html_col, out_col=out_col, keep=keep)
+    fn = functools.partial(markup.digest_batches, html_col=html_col, out_col=out_col, keep=keep,
+                           kind_col=kind_col, keep_by_kind=keep_by_kind)
     return spread_for_parse(df).mapInArrow(fn, out)
 
 

@@ -28,6 +28,8 @@ closed implicitly.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -162,11 +164,92 @@ class _DigestParser(HTMLParser):
         return error
 
 
+# One pass of a single compiled pattern over the page: comments, tags (attributes may
+# quote '>'), declarations and processing instructions; the gaps are text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:--!?>|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S,
+)
+_ATTR = re.compile(
+    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
+)
+_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in ("script", "style")}
+
+
+class _FastDigest(_DigestParser):
+    """The same tree rules as :class:`_DigestParser`, fed by one regex scan instead of
+    ``html.parser``'s character loop (several times faster on large pages)."""
+
+    def __init__(self, keep):
+        self.keep = keep
+        self.texts = []
+        self.tag, self.cls, self.href, self.src = [], [], [], []
+        self.end, self.t0, self.t1 = [], [], []
+        self.stack = []
+        self.pending = []
+        self.hidden = 0
+
+    def _text(self, raw):
+        if raw and not self.hidden:
+            self.pending.append(unescape(raw) if "&" in raw else raw)
+
+    def run(self, html):
+        pos, n = 0, len(html)
+        search = _TOKEN.search
+        while pos < n:
+            m = search(html, pos)
+            if m is None:
+                self._text(html[pos:])
+                break
+            if m.start() > pos:
+                self._text(html[pos:m.start()])
+            pos = m.end()
+            name = m.group(2)
+            if name is None:
+                self._flush()
+                continue
+            name = name.lower()
+            if m.group(1):
+                self.handle_endtag(name)
+                continue
+            rest = m.group(3)
+            attrs = []
+            closing = False
+            keep = self.keep is None or name in self.keep
+            if rest and (keep or rest.rstrip().endswith("/")):
+                body = " " + rest + ">"
+                last = 0
+                for a in _ATTR.finditer(body):
+                    if a.end() == a.start():
+                        continue
+                    last = a.end()
+                    k, v = a.group(1), a.group(3) or ""
+                    if v[:1] in ("'", '"') and v[-1:] == v[:1] and len(v) > 1:
+                        v = v[1:-1]
+                    attrs.append((k.lower(), unescape(v) if "&" in v else v))
+                closing = body[last:].lstrip().startswith("/>")
+            if closing:
+                self.handle_startendtag(name, attrs)
+            else:
+                self.handle_starttag(name, attrs)
+                if name in _RAW_END:
+                    e = _RAW_END[name].search(html, pos)
+                    stop = e.start() if e else n
+                    self._text(html[pos:stop])
+                    pos = stop
+        self._flush()
+        while self.stack:
+            self._close(self.stack.pop())
+        return None
+
+
 def digest_html(html, keep=DEFAULT_TAGS):
     """Digest one page as a plain dict (``None`` for a missing page)."""
     if html is None:
         return None
-    p = _DigestParser(frozenset(keep) if keep is not None else None)
+    p = _FastDigest(frozenset(keep) if keep is not None else None)
     error = p.run(html)
     els = [
         {"i": j, "tag": p.tag[j], "cls": p.cls[j], "href": p.href[j], "src": p.src[j],
@@ -196,7 +279,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
             el_lens.append(0)
             errors.append(None)
             continue
-        p = _DigestParser(keep)
+        p = _FastDigest(keep)
         errors.append(p.run(html))
         valid.append(True)
         texts.extend(p.texts)
@@ -236,12 +319,32 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
     )
 
 
-def digest_batches(batches, html_col="html", out_col="digest", keep=DEFAULT_TAGS):
-    """``mapInArrow`` body: replace the html column by its digest, keep the rest."""
+def digest_batches(batches, html_col="html", out_col="digest", keep=DEFAULT_TAGS,
+                   kind_col=None, keep_by_kind=None):
+    """``mapInArrow`` body: replace the html column by its digest, keep the rest.
+
+    With ``kind_col`` and ``keep_by_kind``, each page keeps only the tags its kind's
+    rules read (``keep`` for other kinds)."""
     for batch in batches:
         names = batch.schema.names
         pos = names.index(html_col)
-        digests = digest_array(batch.column(pos).to_pylist(), keep)
+        htmls = batch.column(pos).to_pylist()
+        if kind_col is not None and keep_by_kind:
+            kinds = batch.column(names.index(kind_col)).to_pylist()
+            parts = {}
+            for j, k in enumerate(kinds):
+                parts.setdefault(k, []).append(j)
+            order, arrays = [], []
+            for k, idx in parts.items():
+                arrays.append(digest_array([htmls[j] for j in idx], keep_by_kind.get(k, keep)))
+                order.extend(idx)
+            merged = pa.concat_arrays(arrays) if arrays else digest_array([], keep)
+            inverse = [0] * len(order)
+            for new_pos, old_pos in enumerate(order):
+                inverse[old_pos] = new_pos
+            digests = merged.take(pa.array(inverse, type=pa.int64()))
+        else:
+            digests = digest_array(htmls, keep)
         cols = [batch.column(j) for j in range(len(names)) if j != pos] + [digests]
         out_names = [n for j, n in enumerate(names) if j != pos] + [out_col]
         yield pa.RecordBatch.from_arrays(cols, names=out_names)

@@ -63,7 +63,7 @@ def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
     keyed = P.race_page_keys(race_pages).where(F.col("kind").isin(*kinds)).select(
         "url", "kind", "jcd", "hd", "rno", "fetched_at", "html"
     )
-    dig = dom.digest_pages(keyed)
+    dig = dom.digest_pages(keyed, kind_col="kind", keep_by_kind=X.TAGS_BY_KIND)
     d = F.col("digest")
     is_card = F.col("kind") == "racelist"
     is_result = F.col("kind") == "raceresult"

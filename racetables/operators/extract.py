@@ -27,6 +27,12 @@ from racetables.functions import text as T
 
 W495 = "is-w495"
 
+# Tags each page kind's rules read; the digest keeps only these.
+TAGS_BY_KIND = {
+    "racelist": ("tr", "td", "div"),
+    "raceresult": ("table", "tr", "td", "th", "div", "span", "img"),
+}
+
 
 def _tds(els: Column, row: Column) -> Column:
     return dom.find_all(els, row, lambda e: dom.is_tag(e, "td"))

@@ -47,3 +47,24 @@ def test_digest_array_matches_per_page_digest():
 
     pages = ["<div class='a'>1</div>", None, "", "<table><tr><td>x</td></tr></table>"]
     assert digest_array(pages).equals(pa.array([digest_html(p) for p in pages], type=DIGEST_TYPE))
+
+
+def test_fast_tokenizer_agrees_with_html_parser():
+    from racetables.functions.markup import _DigestParser, _FastDigest
+
+    # made-up fragments with awkward markup
+    pages = [
+        '<a href="a>b">x</a><div class=a/>t</div>',
+        "<p>a &amp; b &lt;c&gt; &yen;1,000 &#65;</p>x < y <3 <br/>z",
+        "<script>if(a<b){document.write('</div>')}</script><div>q</div>",
+        "<!-- c --><a href=x?a=1&amp;b=2 class='p q'>t</a><TABLE CLASS=\"is-w495\"><TR><TD>1</TD></TR></TABLE>",
+        "<!DOCTYPE html><?xml v?><div>t<a href>1</a><a href=''>2</a><div\nclass=\"a\"\n>x</div></span >",
+    ]
+
+    def run(cls, html):
+        p = cls(None)
+        p.run(html)
+        return (p.texts, p.tag, p.cls, p.href, p.src, p.end, p.t0, p.t1)
+
+    for html in pages:
+        assert run(_FastDigest, html) == run(_DigestParser, html)
