@@ -278,23 +278,52 @@ def backfill_step(spark: SparkSession, store: Store, race_pages: DataFrame, list
     )
 
 
+def completable_months(spark: SparkSession, store: Store, race_pages: DataFrame, listing_pages: DataFrame,
+                       seed_manifest: DataFrame, seed_ledger: DataFrame, months, as_of: _dt.date,
+                       resume: bool = True) -> dict[str, bool]:
+    """Whether each month will be complete once loaded: every manifest race of it is
+    already done (when resuming) or has a usable page, and the month has ended."""
+    manifest = D.race_discovery(listing_pages, stored_manifest(spark, store, seed_manifest))
+    in_scope = manifest.where(D.in_months(F.col("hd"), months)).select(*KEY).distinct()
+    loadable = P.race_page_keys(race_pages).select(*KEY).distinct()
+    if resume:
+        loadable = loadable.unionByName(C.done_keys(stored_ledger(spark, store, seed_ledger)))
+    left = in_scope.join(loadable.distinct(), KEY, "left_anti").select(T.month_of_hd(F.col("hd")).alias("m"))
+    open_months = {r[0] for r in left.distinct().collect()}
+    out = {}
+    for m in months:
+        y, mo = int(m[:4]), int(m[5:7])
+        last = (_dt.date(y + mo // 12, mo % 12 + 1, 1) - _dt.timedelta(days=1))
+        out[m] = m not in open_months and last < as_of
+    return out
+
+
 def collect_months(spark: SparkSession, store: Store, race_pages: DataFrame, listing_pages: DataFrame,
                    seed_manifest: DataFrame, seed_ledger: DataFrame, year: int, months,
                    as_of: _dt.date, resume: bool = True) -> DataFrame:
     """Load ``months`` of ``year`` in order, export each month's CSV, stop after the
     first incomplete month, and write the year CSV when every requested month was
-    processed and complete.  Returns (month, row_count, is_complete, stopped_early)."""
+    processed and complete.  Returns (month, row_count, is_complete, stopped_early).
+
+    Which month stops the run is known before loading (see
+    :func:`completable_months`), so the processed months are loaded by one
+    incremental load and exported by one write instead of one job chain per month;
+    the result is the same as loading them one after another."""
     labels = [f"{year:04d}-{int(m):02d}" for m in sorted(set(months))]
-    done = []
+    will = completable_months(spark, store, race_pages, listing_pages, seed_manifest, seed_ledger,
+                              labels, as_of, resume)
+    process = []
     for label in labels:
-        prog = incremental_load(spark, store, race_pages, listing_pages, seed_manifest, seed_ledger,
-                                [label], as_of, resume=resume).collect()
-        complete = bool(prog and prog[0]["is_complete"])
-        written = S.csv_month_sink(stored_rows(spark, store), store.csv, [label]).collect()
-        done.append((label, int(written[0]["row_count"]) if written else 0, complete))
-        if not complete:
+        process.append(label)
+        if not will[label]:
             break
-    stopped = len(done) < len(labels)
+    prog = {r["month"]: bool(r["is_complete"]) for r in incremental_load(
+        spark, store, race_pages, listing_pages, seed_manifest, seed_ledger, process, as_of,
+        resume=resume).collect()}
+    written = {r["month"]: int(r["row_count"]) for r in
+               S.csv_month_sink(stored_rows(spark, store), store.csv, process).collect()}
+    stopped = len(process) < len(labels)
+    done = [(m, written.get(m, 0), prog.get(m, False)) for m in process]
     if not stopped and all(c for _, _, c in done) and len(labels) > 1:
         S.csv_year_sink(stored_rows(spark, store), store.csv, year, [int(l[5:7]) for l in labels], labels)
     return spark.createDataFrame(
