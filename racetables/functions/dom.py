@@ -82,7 +82,7 @@ def class_is(e: Column, value: str) -> Column:
 
 
 def class_matches(e: Column, cls: str) -> Column:
-    """Class selection as the collector used it: a token, or the whole attribute when
+    """Class selection for extraction rules: a token, or the whole attribute when
     ``cls`` contains a space."""
     return class_is(e, cls) if " " in cls else has_class(e, cls)
 

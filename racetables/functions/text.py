@@ -1,9 +1,9 @@
 """Scalar cleaning rules as native Spark column expressions.
 
-Python's ``\\d`` and ``\\s`` match any Unicode digit and white space, Java's only ASCII
-unless the pattern carries ``(?U)``; every pattern here carries it so that the rules
-read pages the way the original collector did.  Spark's ``trim`` leaves U+3000 and
-no-break spaces, so stripping uses a Unicode pattern too.
+Java's ``\\d`` and ``\\s`` match only ASCII unless the pattern carries ``(?U)``; every
+pattern here carries it, so full-width digits and ideographic spaces on the pages count
+as digits and white space.  Spark's ``trim`` leaves U+3000 and no-break spaces, so
+stripping uses a Unicode pattern too.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Each ``*_expr`` function takes the digest column of one page and returns an array
 (or struct) column; the DataFrame functions at the bottom apply them to pages.  The
-rules are those of the original collector:
+rules:
 
 * card rows: a ``tr`` with at least 8 ``td`` cells, a full-width lane digit in cell 0
   and a ``div`` in cell 2; registration number, grade, name, branch and age come from

@@ -1,6 +1,6 @@
 """Stores and exports: month-partitioned Parquet race store, load ledger, CSV exports.
 
-Parquet is the store; CSV is an export in the original collector's format (UTF-8 with
+Parquet is the store; CSV is an export in the archive's established format (UTF-8 with
 a byte-order mark, a header of the 37 columns, doubled quotes, empty strings as empty
 fields).  Spark has no byte-order-mark option, so the mark is written as the first
 character of the first header name; readers declare the schema and ignore header
@@ -197,7 +197,7 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
 
 
 def read_checkpoint_json(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger rows from the collector's checkpoint JSON files
+    """Ledger rows from checkpoint JSON files of earlier single-machine loads
     (``year, month, done_items, saved_at, all_races``; items are ``[jcd, hd, rno]``):
     done items are done, other listed races are not."""
     cp_schema = (
