@@ -38,9 +38,8 @@ def _tds(els: Column, row: Column) -> Column:
     return dom.find_all(els, row, lambda e: dom.is_tag(e, "td"))
 
 
-def table_rows_expr(d: Column, table: Column, with_cells: bool = False) -> Column:
-    """Every ``tr`` under ``table`` (the whole page when null is not wanted, see
-    :func:`card_rows_expr`): position, cells and the cells' texts."""
+def table_rows_expr(d: Column, table: Column) -> Column:
+    """Every ``tr`` under ``table``: position, cells and the cells' texts."""
     texts, els = d["texts"], d["els"]
     trs = dom.find_all(els, table, lambda e: dom.is_tag(e, "tr"))
     return F.transform(trs, lambda r, k: dom.let(

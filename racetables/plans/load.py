@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from racetables import schema
 from racetables.functions import text as T
-from racetables.operators import analytics as AN
 from racetables.operators import assemble as A
 from racetables.operators import coverage as C
 from racetables.operators import discovery as D
