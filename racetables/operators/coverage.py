@@ -217,3 +217,37 @@ def missing_pages(requests: DataFrame, all_pages: DataFrame) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
         "last_fetched_at",
     )
+
+
+# Reference SQL (DuckDB) for the load state over views listing_pages, stored_manifest
+# and race_ledger (and race_pages for page presence).
+PENDING_RACES_SQL = "with " + D._DISCOVERY_CTES + r"""
+select jcd, hd, rno from manifest
+where (jcd, hd, rno) not in (select (jcd, hd, rno) from race_ledger where done)
+"""
+
+LOAD_PROGRESS_SQL = "with " + D._DISCOVERY_CTES + r""", st as (
+  select substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month,
+    (jcd, hd, rno) in (select (jcd, hd, rno) from race_ledger where done) as is_done
+  from manifest
+)
+select month, count(*) as total, count(*) filter (where is_done) as done,
+  count(*) filter (where not is_done) as remaining, count(*) filter (where not is_done) = 0 as is_complete
+from st group by month
+"""
+
+RACES_MISSING_PAGES_SQL = "with " + D._DISCOVERY_CTES + r""", rp as (
+  select regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind, '&' || regexp_extract(url, '\?([^#]*)', 1) as qs
+  from race_pages where (status is null or status = 200) and html is not null
+), pres as (
+  select regexp_extract(qs, '&jcd=([^&]*)', 1) as jcd, regexp_extract(qs, '&hd=([^&]*)', 1) as hd,
+    cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno,
+    bool_or(kind = 'racelist') as has_card, bool_or(kind = 'raceresult') as has_result
+  from rp where kind in ('racelist', 'raceresult') and contains(qs, '&jcd=') and contains(qs, '&hd=')
+    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+  group by 1, 2, 3
+)
+select m.jcd, m.hd, m.rno, coalesce(p.has_card, false) as has_card, coalesce(p.has_result, false) as has_result
+from manifest m left join pres p using (jcd, hd, rno)
+where not coalesce(p.has_card, false) or not coalesce(p.has_result, false)
+"""

@@ -138,3 +138,58 @@ def page_requests(spark: SparkSession, listing_pages: DataFrame, stored_manifest
         )).alias("r")
     ).select("r.kind", "r.url")
     return idx.unionByName(lists).unionByName(race_urls).dropDuplicates(["url"])
+
+
+# Reference SQL (DuckDB) for discovery over views listing_pages and stored_manifest:
+# anchors are read by a pattern after scripts and comments are removed, which suffices
+# for pages whose links are double-quoted ``a`` attributes.
+_DISCOVERY_CTES = r"""
+lp as (
+  select url, fetched_at, html from listing_pages
+  where (status is null or status = 200) and html is not null
+), latest as (
+  select url, max(fetched_at) as f from lp group by url
+), pages as (
+  select distinct lp.url, lp.html from lp join latest on lp.url = latest.url and lp.fetched_at = latest.f
+), links as (
+  select url, regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+    '&' || regexp_extract(url, '\?([^#]*)', 1) as qs,
+    replace(unnest(regexp_extract_all(
+      regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<!--.*?-->', '', 'gs'),
+      '<a\s[^>]*?href="([^"]*)"', 1)), '&amp;', '&') as href
+  from pages
+), meetings as (
+  select distinct
+    case when regexp_matches(href, 'resultlist\?.*?jcd=(\d{2}).*?hd=(\d{8})')
+         then regexp_extract(href, 'resultlist\?.*?jcd=(\d{2}).*?hd=(\d{8})', 1)
+         else regexp_extract(href, 'jcd=(\d{2}).*?hd=(\d{8})', 1) end as jcd,
+    case when regexp_matches(href, 'resultlist\?.*?jcd=(\d{2}).*?hd=(\d{8})')
+         then regexp_extract(href, 'resultlist\?.*?jcd=(\d{2}).*?hd=(\d{8})', 2)
+         else regexp_extract(href, 'jcd=(\d{2}).*?hd=(\d{8})', 2) end as hd
+  from links where kind = 'index' and regexp_matches(href, 'jcd=(\d{2}).*?hd=(\d{8})')
+), race_numbers as (
+  select distinct regexp_extract(qs, '&jcd=([^&]*)', 1) as jcd, regexp_extract(qs, '&hd=([^&]*)', 1) as hd,
+    cast(regexp_extract(href, 'rno=(\d+)&jcd=\d+&hd=\d+', 1) as integer) as rno
+  from links
+  where kind = 'resultlist' and contains(qs, '&jcd=') and contains(qs, '&hd=')
+    and regexp_matches(href, 'rno=(\d+)&jcd=\d+&hd=\d+')
+), discovered as (
+  select * from race_numbers where (jcd, hd) in (select (jcd, hd) from meetings)
+), manifest as (
+  select jcd, hd, rno, case when bool_or(stored) then 'stored' else 'discovered' end as source
+  from (select jcd, hd, rno, false as stored from discovered
+        union all select jcd, hd, rno, true from stored_manifest)
+  group by jcd, hd, rno
+)"""
+
+MEETINGS_SQL = "with " + _DISCOVERY_CTES + " select jcd, hd from meetings"
+RACE_NUMBERS_SQL = "with " + _DISCOVERY_CTES + " select jcd, hd, rno from race_numbers"
+RACE_MANIFEST_SQL = "with " + _DISCOVERY_CTES + " select jcd, hd, rno from discovered"
+RACE_DISCOVERY_SQL = "with " + _DISCOVERY_CTES + " select jcd, hd, rno, source from manifest"
+MANIFEST_DRIFT_SQL = "with " + _DISCOVERY_CTES + r"""
+select jcd, hd, rno, 'stored_only' as side from (select distinct jcd, hd, rno from stored_manifest
+  except select jcd, hd, rno from discovered)
+union all
+select jcd, hd, rno, 'discovered_only' from (select jcd, hd, rno from discovered
+  except select distinct jcd, hd, rno from stored_manifest)
+"""
