@@ -29,6 +29,7 @@ ELEMENT_TYPE = StructType([
     StructField("end", IntegerType()),
     StructField("t0", IntegerType()),
     StructField("t1", IntegerType()),
+    StructField("txt", StringType()),
 ])
 DIGEST_TYPE = StructType([
     StructField("texts", ArrayType(StringType())),
@@ -77,8 +78,9 @@ def class_contains(e: Column, part: str) -> Column:
 
 
 def class_is(e: Column, value: str) -> Column:
-    """The whole class attribute, tokens joined by one space, equals ``value``."""
-    return F.array_join(e["cls"], " ") == F.lit(value)
+    """The whole class attribute, tokens joined by one space, equals ``value``
+    (compared token by token; a doubled space in ``value`` never matches)."""
+    return e["cls"] == F.array(*[F.lit(t) for t in value.split(" ")])
 
 
 def class_matches(e: Column, cls: str) -> Column:
@@ -111,14 +113,20 @@ def nodes(texts: Column, e: Column) -> Column:
     return let(e, lambda x: F.slice(texts, x["t0"] + 1, x["t1"] - x["t0"]))
 
 
+def _joined(texts: Column, x: Column, sep: str) -> Column:
+    joined = F.array_join(F.slice(texts, x["t0"] + 1, x["t1"] - x["t0"]), sep)
+    return F.coalesce(x["txt"], joined) if sep == "" else joined
+
+
 def text(texts: Column, e: Column, sep: str = "") -> Column:
-    """Text under the element, '' when the element is missing."""
-    return F.coalesce(F.array_join(nodes(texts, e), sep), F.lit(""))
+    """Text under the element, '' when the element is missing (the recorded ``txt``
+    when there is one and no separator is wanted)."""
+    return F.coalesce(let(e, lambda x: _joined(texts, x, sep)), F.lit(""))
 
 
 def cell_texts(texts: Column, tds: Column) -> Column:
     """Text of each cell of a list of cells."""
-    return F.transform(tds, lambda td: F.array_join(F.slice(texts, td["t0"] + 1, td["t1"] - td["t0"]), ""))
+    return F.transform(tds, lambda td: _joined(texts, td, ""))
 
 
 def tables_with_class(els: Column, token: str) -> Column:

@@ -17,7 +17,8 @@ The digest of a page is a struct:
     ``els[i+1:end]``), and ``t0``/``t1`` bound its descendant text nodes in ``texts``.
     ``cls`` holds the class attribute split on white space; ``href`` and ``src`` are
     the attribute values with entities decoded (``""`` for a bare attribute, null
-    when absent).
+    when absent); ``txt`` is the element's text nodes joined without separator, for
+    ``td``, ``th`` and ``span`` only (null for other tags).
 ``error``
     null, or the fault that stopped the tokenizer early (what was read is kept).
 
@@ -46,6 +47,10 @@ HIDDEN_TEXT_TAGS = frozenset(("script", "style", "template", "rt", "rp"))
 # Tags kept by default: everything the race and listing rules look at.
 DEFAULT_TAGS = ("a", "table", "tr", "td", "th", "div", "span", "img")
 
+# Cell-like elements whose joined text is also recorded (``txt``), so rules read it
+# as a field instead of rebuilding it from ``texts``.
+TEXT_TAGS = frozenset(("td", "th", "span"))
+
 ELEMENT_TYPE = pa.struct(
     [
         ("i", pa.int32()),
@@ -56,6 +61,7 @@ ELEMENT_TYPE = pa.struct(
         ("end", pa.int32()),
         ("t0", pa.int32()),
         ("t1", pa.int32()),
+        ("txt", pa.string()),
     ]
 )
 DIGEST_TYPE = pa.struct(
@@ -72,7 +78,7 @@ class _DigestParser(HTMLParser):
         self.keep = keep
         self.texts = []
         self.tag, self.cls, self.href, self.src = [], [], [], []
-        self.end, self.t0, self.t1 = [], [], []
+        self.end, self.t0, self.t1, self.txt = [], [], [], []
         self.stack = []  # [tag, element index or -1]
         self.pending = []
         self.hidden = 0
@@ -88,7 +94,11 @@ class _DigestParser(HTMLParser):
         tag, idx = entry
         if idx >= 0:
             self.end[idx] = len(self.tag)
-            self.t1[idx] = len(self.texts)
+            n = len(self.texts)
+            self.t1[idx] = n
+            if tag in TEXT_TAGS:
+                t0 = self.t0[idx]
+                self.txt[idx] = "".join(self.texts[t0:n]) if n > t0 else ""
         if tag in HIDDEN_TEXT_TAGS:
             self.hidden -= 1
 
@@ -113,6 +123,7 @@ class _DigestParser(HTMLParser):
             self.end.append(idx + 1)
             self.t0.append(n)
             self.t1.append(n)
+            self.txt.append(None)
         if tag in HIDDEN_TEXT_TAGS:
             self.hidden += 1
         entry = [tag, idx]
@@ -186,7 +197,7 @@ class _FastDigest(_DigestParser):
         self.keep = keep
         self.texts = []
         self.tag, self.cls, self.href, self.src = [], [], [], []
-        self.end, self.t0, self.t1 = [], [], []
+        self.end, self.t0, self.t1, self.txt = [], [], [], []
         self.stack = []
         self.pending = []
         self.hidden = 0
@@ -253,7 +264,7 @@ def digest_html(html, keep=DEFAULT_TAGS):
     error = p.run(html)
     els = [
         {"i": j, "tag": p.tag[j], "cls": p.cls[j], "href": p.href[j], "src": p.src[j],
-         "end": p.end[j], "t0": p.t0[j], "t1": p.t1[j]}
+         "end": p.end[j], "t0": p.t0[j], "t1": p.t1[j], "txt": p.txt[j]}
         for j in range(len(p.tag))
     ]
     return {"texts": p.texts, "els": els, "error": error}
@@ -270,7 +281,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
     """Digests of a batch of pages, built column by column as one Arrow array."""
     keep = frozenset(keep) if keep is not None else None
     texts, text_lens = [], []
-    ids, tags, clss, hrefs, srcs, ends, t0s, t1s, el_lens = ([] for _ in range(9))
+    ids, tags, clss, hrefs, srcs, ends, t0s, t1s, txts, el_lens = ([] for _ in range(10))
     errors, valid = [], []
     for html in htmls:
         if html is None:
@@ -293,6 +304,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
         ends.extend(p.end)
         t0s.extend(p.t0)
         t1s.extend(p.t1)
+        txts.extend(p.txt)
         el_lens.append(n)
     els = pa.StructArray.from_arrays(
         [
@@ -304,6 +316,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
             pa.array(ends, type=pa.int32()),
             pa.array(t0s, type=pa.int32()),
             pa.array(t1s, type=pa.int32()),
+            pa.array(txts, type=pa.string()),
         ],
         fields=list(ELEMENT_TYPE),
     )

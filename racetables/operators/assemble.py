@@ -11,6 +11,8 @@ rest of the plan stays in the same stage.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,27 +56,18 @@ def with_venue(df: DataFrame) -> DataFrame:
 # Per page and per race extracts
 # ---------------------------------------------------------------------------
 
-def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
-    """Every usable card and result page version with its extracted fields.
-
-    ``kinds`` limits the pass to card (``racelist``) or result (``raceresult``) pages
-    when a job needs only one of them; the filter runs before any HTML is parsed.
-    """
-    keyed = P.race_page_keys(race_pages).where(F.col("kind").isin(*kinds)).select(
-        "url", "kind", "jcd", "hd", "rno", "fetched_at", "html"
-    )
-    dig = dom.digest_pages(keyed, kind_col="kind", keep_by_kind=X.TAGS_BY_KIND)
+@functools.lru_cache(maxsize=None)
+def _page_extract_columns():
+    """The per-page rule expressions, built once per process: they are plain
+    expression trees, and building them costs many Py4J calls."""
     d = F.col("digest")
     is_card = F.col("kind") == "racelist"
     is_result = F.col("kind") == "raceresult"
-    base = ["url", "kind", "jcd", "hd", "rno", "fetched_at", "digest"]
-    s1 = dig.select(
-        *base,
+    s1 = [
         F.when(is_card, X.card_rows_expr(d)).alias("_card_rows"),
         F.when(is_result, X.result_tables_expr(d)).alias("_tables"),
-    )
-    s2 = s1.select(
-        *base,
+    ]
+    s2 = [
         X.accepted_card_rows_expr(d, F.col("_card_rows")).alias("_accepted"),
         X.finish_rows_expr(d, F.col("_tables")).alias("finish_rows"),
         X.start_rows_expr(d, F.col("_tables")).alias("starts"),
@@ -82,15 +75,31 @@ def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
         F.when(is_result, X.conditions_expr(d)).alias("conditions"),
         F.size(F.col("_tables")).alias("n_result_tables"),
         d["error"].alias("parse_error"),
-    )
-    s3 = s2.select(
-        "url", "kind", "jcd", "hd", "rno", "fetched_at",
+    ]
+    s3 = [
         X.card_entries_expr(d, F.col("_accepted")).alias("entries"),
-        "finish_rows", "starts",
         X.filled_payout_rows_expr(F.col("_payout_rows")).alias("payout_rows"),
+    ]
+    return s1, s2, s3, X.payouts_expr(F.col("payout_rows"))
+
+
+def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
+    """Every usable card and result page version with its extracted fields.
+
+    ``kinds`` limits the pass to card (``racelist``) or result (``raceresult``) pages
+    when a job needs only one of them; the filter runs before any HTML is parsed.
+    """
+    keyed = P.race_page_keys(race_pages).where(F.col("kind").isin(*kinds)).select(
+        "url", "kind", "jcd", "hd", "rno", "fetched_at", "html"
+    )
+    dig = dom.digest_pages(keyed, kind_col="kind", keep_by_kind=X.TAGS_BY_KIND)
+    s1, s2, s3, payouts = _page_extract_columns()
+    base = ["url", "kind", "jcd", "hd", "rno", "fetched_at", "digest"]
+    out = dig.select(*base, *s1).select(*base, *s2).select(
+        "url", "kind", "jcd", "hd", "rno", "fetched_at", s3[0], "finish_rows", "starts", s3[1],
         "conditions", "n_result_tables", "parse_error",
     )
-    return s3.withColumn("payouts", X.payouts_expr(F.col("payout_rows")))
+    return out.withColumn("payouts", payouts)
 
 
 def race_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
@@ -160,15 +169,21 @@ def _aliased(fields: dict[str, Column], names) -> list[Column]:
     return [fields[n].alias(n) for n in names]
 
 
-def race_level_cols(result: Column) -> list[Column]:
-    """The twenty race-level text columns, in race-table order."""
+def race_level_cols() -> list[Column]:
+    """The twenty race-level text columns of the ``result`` struct, in race-table order."""
+    return list(_race_level_cols())
+
+
+@functools.lru_cache(maxsize=None)
+def _race_level_cols() -> tuple:
+    result = F.col("result")
     payouts = F.coalesce(result["payouts"], F.array())
     fields = {
         **payout_pivot_fields(payouts),
         **payout_list_fields(payouts),
         **condition_fields(result["conditions"]),
     }
-    return _aliased(fields, schema.RACE_LEVEL_COLUMNS)
+    return tuple(_aliased(fields, schema.RACE_LEVEL_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
@@ -209,7 +224,7 @@ LANE_TEXT_FIELDS = [
 def race_table_from(races: DataFrame) -> DataFrame:
     """The 37-column text race table from per-race extracts."""
     with_attrs = races.select(
-        "jcd", "hd", "rno", "card", "result", *race_level_cols(F.col("result"))
+        "jcd", "hd", "rno", "card", "result", *race_level_cols()
     )
     lanes = race_lanes(with_attrs)
     return lanes.select(
@@ -242,42 +257,41 @@ def _typed_payouts(payouts: Column, bet_type: str, field: str, kind: str) -> Col
     return vals
 
 
-def typed_race_table_from(races: DataFrame) -> DataFrame:
+@functools.lru_cache(maxsize=None)
+def _typed_race_cols() -> tuple:
+    """Typed race-level columns of the ``card``/``result`` structs (built once)."""
     payouts = F.coalesce(F.col("result.payouts"), F.array())
     cond = F.col("result.conditions")
-    single = {}
+    race_cols = {}
     for bet_type, prefix in schema.SINGLE_BET_TYPES:
         entry = F.get(_of_type(payouts, bet_type), 0)
         combo = T.nullif_empty(entry["combo"])
         first = "tansho_waku" if prefix == "tansho" else f"{prefix}_combo"
-        single[first] = T.to_int(combo) if prefix == "tansho" else combo
-        single[f"{prefix}_payout"] = T.to_long(entry["amount"])
-    weather = {}
-    for name, _ in X.WEATHER_CLASSES:
-        raw = cond[name + "_raw"]
-        if name == "weather":
-            weather[name] = T.nullif_empty(raw)
-        else:
-            weather[name] = T.to_decimal(T.capture(raw, r"(-?[\d.]+)"), 4, 1)
-    race_cols = dict(single)
+        race_cols[first] = T.to_int(combo) if prefix == "tansho" else combo
+        race_cols[f"{prefix}_payout"] = T.to_long(entry["amount"])
     race_cols["kakuren_combos"] = _typed_payouts(payouts, schema.QUINELLA_PLACE, "combo", "str")
     race_cols["kakuren_payouts"] = _typed_payouts(payouts, schema.QUINELLA_PLACE, "amount", "long")
     race_cols["fukusho_wakus"] = _typed_payouts(payouts, schema.PLACE, "combo", "int")
     race_cols["fukusho_payouts"] = _typed_payouts(payouts, schema.PLACE, "amount", "long")
-    race_cols.update(weather)
+    for name, _ in X.WEATHER_CLASSES:
+        raw = cond[name + "_raw"]
+        if name == "weather":
+            race_cols[name] = T.nullif_empty(raw)
+        else:
+            # Unlike the text form, the sign is kept.
+            race_cols[name] = T.to_decimal(T.capture(raw, r"(-?[\d.]+)"), 4, 1)
     race_cols["kimari_te"] = T.nullif_empty(cond["kimari_te"])
-    race_cols["parse_error"] = F.concat_ws(
-        "; ", F.col("card.parse_error"), F.col("result.parse_error")
-    )
-    with_attrs = races.select(
-        "jcd", "hd", "rno", "card", "result",
-        *[c.alias(n) for n, c in race_cols.items()],
-    )
-    lanes = race_lanes(with_attrs)
+    race_cols["parse_error"] = F.concat_ws("; ", F.col("card.parse_error"), F.col("result.parse_error"))
+    return tuple(c.alias(n) for n, c in race_cols.items())
+
+
+@functools.lru_cache(maxsize=None)
+def _typed_lane_cols() -> tuple:
+    """Typed columns of a lane row produced by :func:`race_lanes` (built once)."""
     timing = F.coalesce(F.col("s.st_raw"), F.lit(""))
     token = F.regexp_extract(timing, r"(?U)^(\S*)", 1)
     flag = F.when(token.startswith("F"), F.lit("F")).when(token.startswith("L"), F.lit("L"))
-    typed = lanes.select(
+    cols = [
         T.race_id(F.col("hd"), F.col("jcd"), F.col("rno")).alias("race_id"),
         F.expr("try_to_date(hd, 'yyyyMMdd')").alias("date"),
         F.col("jcd"),
@@ -299,7 +313,13 @@ def typed_race_table_from(races: DataFrame) -> DataFrame:
         F.when(F.col("s").isNotNull(), flag).alias("st_flag"),
         F.when(F.col("f").isNull(), T.nullif_empty(F.col("fr.rank_raw"))).alias("finish_code"),
         T.nullif_empty(F.col("parse_error")).alias("parse_error"),
-    )
+    ]
+    return tuple(cols)
+
+
+def typed_race_table_from(races: DataFrame) -> DataFrame:
+    with_attrs = races.select("jcd", "hd", "rno", "card", "result", *_typed_race_cols())
+    typed = race_lanes(with_attrs).select(*_typed_lane_cols())
     return typed.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.TYPED_RACE_TABLE.fields]
     )
@@ -353,7 +373,7 @@ def lane_assembly(race_pages: DataFrame) -> DataFrame:
 def race_attributes(race_pages: DataFrame) -> DataFrame:
     """The twenty race-level columns, one row per race."""
     races = race_extracts(race_pages)
-    return races.select("jcd", "hd", "rno", *race_level_cols(F.col("result")))
+    return races.select("jcd", "hd", "rno", *race_level_cols())
 
 
 def payout_pivot(race_pages: DataFrame, idx: int = 0) -> DataFrame:

@@ -94,16 +94,19 @@ def extend_manifest(spark: SparkSession, store: Store, listing_pages: DataFrame,
     merged = current.select(*KEY, "listed_at").unionByName(found).groupBy(*KEY).agg(
         F.min("listed_at").alias("listed_at")
     )
-    merged = S.materialize(merged)
+    if S._exists(spark, store.manifest):
+        merged = S.materialize(merged)  # rewritten from itself: cut the lineage first
     merged.write.mode("overwrite").parquet(store.manifest)
     return spark.read.schema(schema.MANIFEST).parquet(store.manifest)
 
 
 def rows_for(race_pages: DataFrame, races: DataFrame) -> DataFrame:
     """Race-table rows of the given races only: pages are reduced to those races by a
-    semi join on the race key before any HTML is parsed."""
+    semi join on the race key before any HTML is parsed.  The key set is broadcast
+    when its checked size allows, so the pages are not shuffled for the join."""
     keyed = P.race_page_keys(race_pages)
-    wanted = keyed.join(races.select(*KEY).distinct(), KEY, "left_semi")
+    keys = S.bounded_keys(races.select(*KEY).distinct())
+    wanted = keyed.join(keys, KEY, "left_semi")
     return A.race_table(wanted.select("url", "status", "fetched_at", "html"))
 
 
@@ -118,10 +121,14 @@ def merge_rows(spark: SparkSession, store: Store, new_rows: DataFrame, replace_m
             [(int(m[:4]), int(m[5:7])) for m in replace_months], "year int, month int"
         )
         months = months.unionByName(rebuilt).distinct()
+    if not S._exists(spark, store.races):
+        S.write_partitions(new, store.races)
+        return
     old = S.read_store(spark, store.races).join(months, ["year", "month"], "left_semi")
     if replace_months:
         old = old.where(~F.format_string("%04d-%02d", "year", "month").isin(*replace_months))
     kept = old.join(new.select("race_id", "waku"), ["race_id", "waku"], "left_anti")
+    # The store is rewritten from itself: cut the lineage first.
     merged = S.materialize(kept.unionByName(new))
     if merged.take(1) or replace_months:
         S.write_partitions(merged, store.races)
@@ -130,9 +137,9 @@ def merge_rows(spark: SparkSession, store: Store, new_rows: DataFrame, replace_m
 def merge_ledger(spark: SparkSession, store: Store, current: DataFrame, updates: DataFrame) -> DataFrame:
     """New ledger state: ``updates`` replace the rows of their keys."""
     keep = current.join(updates.select(*KEY), KEY, "left_anti")
-    merged = S.materialize(
-        S.ledger_state(keep.unionByName(updates.select(*[f.name for f in schema.LEDGER.fields])))
-    )
+    merged = S.ledger_state(keep.unionByName(updates.select(*[f.name for f in schema.LEDGER.fields])))
+    if S._exists(spark, store.ledger):
+        merged = S.materialize(merged)  # rewritten from itself: cut the lineage first
     led = merged.withColumn("ym", F.substring("hd", 1, 6))
     led.write.mode("overwrite").partitionBy("ym").parquet(store.ledger)
     return S.read_ledger_store(spark, store.ledger)
@@ -149,7 +156,7 @@ def incremental_load(spark: SparkSession, store: Store, race_pages: DataFrame,
     in_scope = manifest.where(D.in_months(F.col("hd"), months)).select(*KEY).distinct()
     ledger = stored_ledger(spark, store, seed_ledger)
     done = C.done_keys(ledger) if resume else spark.createDataFrame([], "jcd string, hd string, rno int")
-    pending = S.materialize(in_scope.join(done, KEY, "left_anti"))
+    pending = in_scope.join(done, KEY, "left_anti")
     rows = S.materialize(rows_for(race_pages, pending))
     merge_rows(spark, store, rows, None if resume else sorted(set(months)))
     loaded = rows.select(

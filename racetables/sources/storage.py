@@ -243,6 +243,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest key set broadcast for a semi join: 2 million race keys is about 100 MB on
+# the executors; a load's pending races are bounded by the races of its months (some
+# 9,000 a month), so only very wide loads fall back to a shuffle join.
+BROADCAST_KEYS_MAX = 2_000_000
+
+
+def bounded_keys(keys: DataFrame, max_rows: int = BROADCAST_KEYS_MAX) -> DataFrame:
+    """Materialize a key set and mark it for broadcast when its row count is within
+    ``max_rows``; above that it is joined by shuffle."""
+    keys = materialize(keys)
+    if keys.count() <= max_rows:
+        return F.broadcast(keys)
+    return keys
+
+
 def as_timestamp(d) -> _dt.datetime:
     if isinstance(d, _dt.datetime):
         return d
