@@ -251,3 +251,48 @@ select m.jcd, m.hd, m.rno, coalesce(p.has_card, false) as has_card, coalesce(p.h
 from manifest m left join pres p using (jcd, hd, rno)
 where not coalesce(p.has_card, false) or not coalesce(p.has_result, false)
 """
+
+
+# Month states as of the day after the latest stored fetch, from 2023-01.
+_MONTH_STATE_CTES = r""", as_of as (
+  select max(f)::date + 1 as d from (
+    select max(fetched_at::timestamp) as f from race_pages
+    union all select max(fetched_at::timestamp) from listing_pages)
+), months as (
+  select m::date as month_start, strftime(m, '%Y-%m') as month
+  from as_of, generate_series(date '2023-01-01', date_trunc('month', as_of.d), interval 1 month) t(m)
+), st as (
+  select substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month,
+    (jcd, hd, rno) in (select (jcd, hd, rno) from race_ledger where done) as is_done,
+    (jcd, hd, rno) in (select (jcd, hd, rno) from race_ledger) as in_ledger
+  from manifest
+), per_month as (
+  select month, count(*) filter (where not is_done) as pending, count(*) filter (where in_ledger) as seen
+  from st group by month
+), status as (
+  select months.month_start, months.month,
+    case when last_day(months.month_start) < (select d from as_of) and coalesce(pending, 0) = 0 then 'complete'
+         when coalesce(seen, 0) = 0 then 'missing' else 'partial' end as state
+  from months left join per_month using (month)
+)"""
+
+MONTH_STATUS_SQL = "with " + D._DISCOVERY_CTES + _MONTH_STATE_CTES + r"""
+select month_start, state, state = 'partial' as resume from status
+"""
+
+NEXT_MONTH_SQL = "with " + D._DISCOVERY_CTES + _MONTH_STATE_CTES + r"""
+select min(month_start) as month_start from status where state <> 'complete' having count(*) > 0
+"""
+
+BACKLOG_SUMMARY_SQL = "with " + D._DISCOVERY_CTES + _MONTH_STATE_CTES + r"""
+select count(*) as total_months, count(*) filter (where state <> 'complete') as remaining_months,
+  count(*) filter (where state <> 'complete') = 0 as all_done, 288 * count(*) as est_races,
+  (select count(*) from manifest where substr(hd, 1, 4) || '-' || substr(hd, 5, 2) in (select month from months))
+    as manifest_races
+from status
+"""
+
+PENDING_QUOTA_SQL = "with " + D._DISCOVERY_CTES + r"""
+select jcd, hd, rno, substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month from manifest
+where (jcd, hd, rno) not in (select (jcd, hd, rno) from race_ledger where done)
+"""

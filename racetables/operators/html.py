@@ -75,3 +75,23 @@ def html_class_text(pages: DataFrame, tag: str, cls: str, where=None) -> DataFra
     """Text of every ``tag`` element matching ``cls``, in document order: (url, pos, text)."""
     latest = _latest_extract(pages, class_text_expr(F.col("digest"), tag, cls), (tag,), where)
     return latest.select("url", F.posexplode("value").alias("pos", "text"))
+
+
+# Reference SQL (DuckDB) for html_links over views race_pages and listing_pages, for
+# pages whose anchors carry double-quoted href attributes.
+HTML_LINKS_SQL = r"""
+with p as (
+  select url, fetched_at, html from race_pages where (status is null or status = 200) and html is not null
+  union all
+  select url, fetched_at, html from listing_pages where (status is null or status = 200) and html is not null
+), latest as (
+  select url, max(fetched_at) as f from p group by url
+), pages as (
+  select distinct p.url, regexp_extract_all(
+      regexp_replace(regexp_replace(p.html, '<script.*?</script>', '', 'gs'), '<!--.*?-->', '', 'gs'),
+      '<a\s[^>]*?href="([^"]*)"', 1) as hrefs
+  from p join latest on p.url = latest.url and p.fetched_at = latest.f
+)
+select url, cast(i - 1 as integer) as pos, replace(hrefs[i], '&amp;', '&') as href
+from (select url, hrefs, unnest(range(1, len(hrefs) + 1)) as i from pages)
+"""

@@ -162,3 +162,57 @@ select url, count(distinct html) as versions, min(fetched_at) as first_fetched_a
   max(fetched_at) as last_fetched_at
 from p group by url having count(distinct html) >= 2
 """
+
+
+# Reference SQL (DuckDB) for page_quarantine over views race_pages and listing_pages.
+PAGE_QUARANTINE_SQL = r"""
+with p as (
+  select distinct url, fetched_at, status, html from race_pages
+  union select distinct url, fetched_at, status, html from listing_pages
+), k as (
+  select url, fetched_at, status, html, regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+    '&' || regexp_extract(url, '\?([^#]*)', 1) as qs
+  from p
+), c as (
+  select *,
+    contains(qs, '&jcd=') and regexp_matches(regexp_extract(qs, '&jcd=([^&]*)', 1), '^[0-9]{2}$') as jcd_ok,
+    contains(qs, '&hd=') and regexp_matches(regexp_extract(qs, '&hd=([^&]*)', 1), '^[0-9]{8}$') as hd_ok,
+    contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]+$') as rno_ok
+  from k
+), r as (
+  select url, fetched_at, status,
+    case when status is not null and status <> 200 then 'status'
+         when html is null or regexp_matches(html, '^\s*$') then 'empty'
+         when kind not in ('index', 'resultlist', 'racelist', 'raceresult') then 'kind'
+         when not (case kind when 'index' then hd_ok when 'resultlist' then jcd_ok and hd_ok
+                   else rno_ok and jcd_ok and hd_ok end) then 'key' end as reason
+  from c
+)
+select url, fetched_at, status, reason from r where reason is not null
+"""
+
+# Reference SQL (DuckDB) for unposted_results over view race_pages: result pages whose
+# latest usable version has no is-w495 table outside scripts and comments.
+UNPOSTED_RESULTS_SQL = r"""
+with u as (
+  select url, fetched_at, html from race_pages
+  where (status is null or status = 200) and html is not null
+    and regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) = 'raceresult'
+), latest as (
+  select url, max(fetched_at) as f from u group by url
+), pages as (
+  select distinct u.url, u.fetched_at, u.html,
+    '&' || regexp_extract(u.url, '\?([^#]*)', 1) as qs
+  from u join latest on u.url = latest.url and u.fetched_at = latest.f
+)
+select url,
+  case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
+  case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
+  case when contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+       then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno,
+  fetched_at
+from pages
+where not regexp_matches(
+  regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<!--.*?-->', '', 'gs'),
+  '<table\s[^>]*class="(?:[^"]*\s)?is-w495(?:\s[^"]*)?"')
+"""
