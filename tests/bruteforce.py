@@ -227,3 +227,41 @@ def race_table(page_rows):
     for (jcd, hd, rno), slot in latest.items():
         rows += race_rows(jcd, hd, rno, slot.get("racelist", (None, None))[1], slot.get("raceresult", (None, None))[1])
     return rows
+
+
+def latest_race_pages(page_rows):
+    """{(jcd, hd, rno): {kind: html}} for the latest usable card and result pages."""
+    latest = {}
+    for url, status, fetched_at, html in set(page_rows):
+        if status not in (None, 200) or html is None:
+            continue
+        kind = first(r"^[^?#]*/([^/?#]*)", url)
+        if kind not in ("racelist", "raceresult"):
+            continue
+        q = "&" + first(r"\?([^#]*)", url)
+        if "&jcd=" not in q or "&hd=" not in q or not re.fullmatch(r"[0-9]{1,9}", first(r"&rno=([^&]*)", q)):
+            continue
+        key = (first(r"&jcd=([^&]*)", q), first(r"&hd=([^&]*)", q), int(first(r"&rno=([^&]*)", q)))
+        slot = latest.setdefault(key, {})
+        if kind not in slot or (fetched_at, url) > slot[kind][0]:
+            slot[kind] = ((fetched_at, url), html)
+    return {k: {kind: v[1] for kind, v in slot.items()} for k, slot in latest.items()}
+
+
+def long_tables(page_rows):
+    """entries, finishes, starts, payouts, weather and technique rows."""
+    out = {"entries": [], "finishes": [], "starts": [], "payouts": [], "weather": [], "winning_technique": []}
+    for key, slot in latest_race_pages(page_rows).items():
+        if "racelist" in slot:
+            for w, p in card_players(parse(slot["racelist"])).items():
+                out["entries"].append(key + (w, p["reg_no"], p["player_name"], p["branch"], p["age"],
+                                             p["grade"], p["motor_no"], p["boat_no"]))
+        if "raceresult" in slot:
+            finish, starts, pay, wx = result_fields(parse(slot["raceresult"]))
+            out["finishes"] += [key + (w, r, t) for w, (r, t) in finish.items()]
+            out["starts"] += [key + (w, c, s) for w, (c, s) in starts.items()]
+            for bet, items in pay.items():
+                out["payouts"] += [key + (bet, i, c, a) for i, (c, a) in enumerate(items)]
+            out["weather"].append(key + tuple(wx[n] for n in ("temp", "weather", "wind_speed", "water_temp", "wave_height")))
+            out["winning_technique"].append(key + (wx["kimari_te"],))
+    return out

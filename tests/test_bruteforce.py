@@ -31,3 +31,20 @@ def test_golden_page_through_plain_python():
 
     rows = {r[5]: r for r in bruteforce.race_table(golden.page_rows())}
     assert rows["1"][6:17] == ("3839", "見本　太郎", "静岡", "47", "B1", "1234", "45", "1", "1'49\"8", "1", ".12")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_long_tables_equal_plain_python_build(spark, data_root, scale):
+    from racetables.operators import fields as FD
+
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = con.execute(
+        f"select url, status, fetched_at::timestamp, html from read_parquet('{folder}/race_pages.parquet')"
+    ).fetchall()
+    expected = bruteforce.long_tables(rows)
+    rp = TB.race_pages(spark, folder)
+    for name, want in expected.items():
+        got = sorted(tuple(r) for r in getattr(FD, name)(rp).collect())
+        assert got == sorted(want), name
