@@ -8,8 +8,8 @@ an ordinary Spark column expression over that digest (see ``racetables.functions
 The digest of a page is a struct:
 
 ``texts``
-    the page's text nodes in document order, each stripped of Unicode white space,
-    empty ones dropped.  Comments, ``script``, ``style``, ``template``, ``rt`` and
+    the page's text nodes that lie inside a kept element, in document order, each
+    stripped of Unicode white space, empty ones dropped.  Comments, ``script``, ``style``, ``template``, ``rt`` and
     ``rp`` contents contribute none.
 ``els``
     the kept elements in start-tag order.  ``i`` is the element's own position,
@@ -82,6 +82,7 @@ class _DigestParser(HTMLParser):
         self.stack = []  # [tag, element index or -1]
         self.pending = []
         self.hidden = 0
+        self.open_kept = 0
 
     def _flush(self):
         if self.pending:
@@ -93,6 +94,7 @@ class _DigestParser(HTMLParser):
     def _close(self, entry):
         tag, idx = entry
         if idx >= 0:
+            self.open_kept -= 1
             self.end[idx] = len(self.tag)
             n = len(self.texts)
             self.t1[idx] = n
@@ -126,6 +128,8 @@ class _DigestParser(HTMLParser):
             self.txt.append(None)
         if tag in HIDDEN_TEXT_TAGS:
             self.hidden += 1
+        if idx >= 0:
+            self.open_kept += 1
         entry = [tag, idx]
         if tag in VOID_TAGS:
             self._close(entry)
@@ -146,7 +150,7 @@ class _DigestParser(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.hidden:
+        if not self.hidden and self.open_kept:
             self.pending.append(data)
 
     def handle_comment(self, data):
@@ -201,9 +205,10 @@ class _FastDigest(_DigestParser):
         self.stack = []
         self.pending = []
         self.hidden = 0
+        self.open_kept = 0
 
     def _text(self, raw):
-        if raw and not self.hidden:
+        if raw and not self.hidden and self.open_kept:
             self.pending.append(unescape(raw) if "&" in raw else raw)
 
     def run(self, html):

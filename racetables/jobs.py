@@ -358,7 +358,7 @@ def incremental_load(spark, data_dir):
     return L.incremental_load(
         spark, store, TB.race_pages(spark, data_dir), TB.listing_pages(spark, data_dir),
         TB.stored_manifest(spark, data_dir), _ledger(spark, data_dir),
-        _manifest_months(spark, data_dir), collection_as_of(spark, data_dir), resume=True,
+        None, collection_as_of(spark, data_dir), resume=True,
     )
 
 

@@ -53,26 +53,19 @@ def table_rows_expr(d: Column, table: Column) -> Column:
 
 
 def card_rows_expr(d: Column) -> Column:
-    """Every ``tr`` of a card page: its position among all rows, cells and texts."""
-    texts, els = d["texts"], d["els"]
+    """Every ``tr`` of a card page: its position among all rows and its cells."""
+    els = d["els"]
     trs = F.filter(els, lambda e: dom.is_tag(e, "tr"))
-    return F.transform(trs, lambda r, k: dom.let(
-        _tds(els, r),
-        lambda tds: F.struct(
-            k.alias("row_idx"),
-            tds.alias("tds"),
-            dom.cell_texts(texts, tds).alias("cells"),
-        ),
-    ))
+    return F.transform(trs, lambda r, k: F.struct(k.alias("row_idx"), _tds(els, r).alias("tds")))
 
 
 def accepted_card_rows_expr(d: Column, rows: Column) -> Column:
     """Card rows that carry a racer: 8+ cells, full-width lane, a div in cell 2."""
-    els = d["els"]
+    texts, els = d["texts"], d["els"]
     return F.filter(
         rows,
         lambda r: (F.size(r["tds"]) >= 8)
-        & F.get(r["cells"], 0).isin(*T.FULL_WIDTH_LANES)
+        & dom.text(texts, F.get(r["tds"], 0)).isin(*T.FULL_WIDTH_LANES)
         & F.exists(dom.descendants(els, F.get(r["tds"], 2)), lambda e: dom.is_tag(e, "div")),
     )
 
@@ -85,7 +78,7 @@ def card_entries_expr(d: Column, accepted: Column) -> Column:
     texts, els = d["texts"], d["els"]
 
     def entry(r):
-        tds, cells = r["tds"], r["cells"]
+        tds = r["tds"]
         divs = dom.find_all(els, F.get(tds, 2), lambda e: dom.is_tag(e, "div"))
 
         def fields(dv):
@@ -93,14 +86,14 @@ def card_entries_expr(d: Column, accepted: Column) -> Column:
             d2 = dom.text(texts, F.get(dv, 2), " ")
             return F.struct(
                 r["row_idx"].alias("row_idx"),
-                T.z2h(F.get(cells, 0)).alias("waku"),
+                T.z2h(dom.text(texts, F.get(tds, 0))).alias("waku"),
                 T.capture(d0, r"(\d{4})").alias("reg_no"),
                 dom.text(texts, F.get(dv, 1)).alias("player_name"),
                 T.capture(d2, _BRANCH_AGE, 1).alias("branch"),
                 T.capture(d2, _BRANCH_AGE, 2).alias("age"),
                 F.upper(T.capture(d0, r"([A-Ba-b]\d)")).alias("grade"),
-                T.lead_digits(F.get(cells, 6)).alias("motor_no"),
-                T.lead_digits(F.get(cells, 7)).alias("boat_no"),
+                T.lead_digits(dom.text(texts, F.get(tds, 6))).alias("motor_no"),
+                T.lead_digits(dom.text(texts, F.get(tds, 7))).alias("boat_no"),
                 T.lead_digits(F.coalesce(F.get(dom.nodes(texts, F.get(tds, 6)), 0), F.lit(""))).alias("motor_first"),
                 T.lead_digits(F.coalesce(F.get(dom.nodes(texts, F.get(tds, 7)), 0), F.lit(""))).alias("boat_first"),
             )
@@ -222,21 +215,25 @@ def _div_with_class(cls: str):
 def conditions_expr(d: Column) -> Column:
     """Raw weather texts and the winning technique of a result page."""
     texts, els = d["texts"], d["els"]
-    fields = []
-    for name, cls in WEATHER_CLASSES:
-        div = F.get(F.filter(els, _div_with_class(cls)), 0)
-        fields.append(dom.text(texts, div).alias(name + "_raw"))
-
-    def technique(b):
-        th = dom.find(els, b, lambda e: dom.is_tag(e, "th"))
-        td = dom.find(els, b, lambda e: dom.is_tag(e, "td"))
-        return F.when(th.isNotNull() & dom.text(texts, th).contains("決まり手") & td.isNotNull(),
-                      dom.text(texts, td))
-
-    blocks = F.filter(els, lambda e: dom.is_tag(e, "div") & dom.has_class(e, "table1"))
-    values = F.filter(F.transform(blocks, technique), lambda v: v.isNotNull())
-    fields.append(F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit("")).alias("kimari_te"))
-    return F.struct(*fields)
+
+    def from_divs(divs):
+        fields = []
+        for name, cls in WEATHER_CLASSES:
+            div = F.get(F.filter(divs, _div_with_class(cls)), 0)
+            fields.append(dom.text(texts, div).alias(name + "_raw"))
+
+        def technique(b):
+            th = dom.find(els, b, lambda e: dom.is_tag(e, "th"))
+            td = dom.find(els, b, lambda e: dom.is_tag(e, "td"))
+            return F.when(th.isNotNull() & dom.text(texts, th).contains("決まり手") & td.isNotNull(),
+                          dom.text(texts, td))
+
+        blocks = F.filter(divs, lambda e: dom.has_class(e, "table1"))
+        values = F.filter(F.transform(blocks, technique), lambda v: v.isNotNull())
+        fields.append(F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit("")).alias("kimari_te"))
+        return F.struct(*fields)
+
+    return dom.let(F.filter(els, lambda e: dom.is_tag(e, "div")), from_divs)
 
 
 def weather_text(raw: Column, field: str) -> Column:

@@ -149,10 +149,13 @@ def incremental_load(spark: SparkSession, store: Store, race_pages: DataFrame,
                      listing_pages: DataFrame, seed_manifest: DataFrame, seed_ledger: DataFrame,
                      months, as_of: _dt.date, resume: bool = True,
                      saved_at: _dt.datetime | None = None) -> DataFrame:
-    """Load the pending races of ``months`` and report progress per month:
+    """Load the pending races of ``months`` (every month of the extended manifest when
+    ``months`` is None) and report progress per month:
     (month, total, done, remaining, is_complete)."""
     saved_at = saved_at or S.as_timestamp(as_of)
     manifest = extend_manifest(spark, store, listing_pages, seed_manifest, saved_at)
+    if months is None:
+        months = [r[0] for r in manifest.select(T.month_of_hd(F.col("hd"))).distinct().collect()]
     in_scope = manifest.where(D.in_months(F.col("hd"), months)).select(*KEY).distinct()
     ledger = stored_ledger(spark, store, seed_ledger)
     done = C.done_keys(ledger) if resume else spark.createDataFrame([], "jcd string, hd string, rno int")

@@ -12,7 +12,9 @@ def test_void_and_stray_end_tags():
     div = d["els"][0]
     assert div["end"] == 2  # the img is inside the div
     assert texts_of(d, 0) == ["a", "b", "c"]
-    assert d["texts"] == ["a", "b", "c", "d"]
+    # text outside every kept element is not recorded
+    assert d["texts"] == ["a", "b", "c"]
+    assert digest_html("<div>a</div><p>d", keep=None)["texts"] == ["a", "d"]
 
 
 def test_end_tag_closes_back_to_open_match():
