@@ -130,17 +130,21 @@ def race_invariant_check(race_table: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.first(_month()).alias("month")
     )
     dup = per_key.groupBy("month").agg(F.count_if(F.col("n") > 1).alias("duplicate_keys"))
+    # Aggregates only (no per-race lists), so a race with any number of stored copies
+    # stays a bounded partial aggregate.
+    lanes = [str(w) for w in range(1, 7)]
     per_race = race_table.groupBy("race_id").agg(
         F.first(_month()).alias("month"),
         F.count("*").alias("rows"),
-        F.sort_array(F.collect_list("waku")).alias("lanes"),
-        F.count_distinct(F.to_json(level)).alias("levels"),
+        F.count_if(F.col("waku").isin(*lanes)).alias("good_rows"),
+        F.count_distinct("waku").alias("lanes"),
+        F.count_distinct(F.xxhash64(F.to_json(level))).alias("levels"),
     )
-    ok_lanes = F.array(*[F.lit(str(w)) for w in range(1, 7)])
+    exact = (F.col("rows") == 6) & (F.col("good_rows") == 6) & (F.col("lanes") == 6)
     races = per_race.groupBy("month").agg(
         F.count("*").alias("races"),
         F.sum("rows").cast("long").alias("row_count"),
-        F.count_if(F.col("lanes") != ok_lanes).alias("bad_lanes"),
+        F.count_if(~exact).alias("bad_lanes"),
         F.count_if(F.col("levels") > 1).alias("inconsistent"),
     )
     return races.join(dup, "month", "left").select(

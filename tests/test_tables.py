@@ -52,3 +52,19 @@ def test_result_independent_of_partitioning(spark, race_pages):
     a = sorted(A.race_table(race_pages).collect())
     b = sorted(A.race_table(race_pages.repartition(7)).collect())
     assert a == b
+
+
+def test_invariant_check_counts_violations(spark):
+    from racetables import schema as SC
+
+    # made-up rows: race A correct, race B with a repeated lane, race C with a differing payout
+    def row(rid, waku, pay="100"):
+        vals = {c: "" for c in SC.RACE_COLUMNS}
+        vals.update(race_id=rid, date="2024-01-05", jcd="01", race_no=1, waku=waku, sanrentan_payout=pay)
+        return tuple(vals[c] for c in SC.RACE_COLUMNS)
+
+    rows = [row("A", str(w)) for w in range(1, 7)]
+    rows += [row("B", str(w)) for w in range(1, 7)] + [row("B", "3")]
+    rows += [row("C", str(w), "100" if w < 6 else "200") for w in range(1, 7)]
+    rep = AN.race_invariant_check(spark.createDataFrame(rows, SC.RACE_TABLE)).collect()[0]
+    assert (rep["races"], rep["row_count"], rep["bad_lanes"], rep["duplicate_keys"], rep["inconsistent"]) == (3, 19, 1, 1, 1)
