@@ -47,6 +47,9 @@ HIDDEN_TEXT_TAGS = frozenset(("script", "style", "template", "rt", "rp"))
 # Tags kept by default: everything the race and listing rules look at.
 DEFAULT_TAGS = ("a", "table", "tr", "td", "th", "div", "span", "img")
 
+# Pages digested together in one step of the Python pass.
+CHUNK_PAGES = 500
+
 # Cell-like elements whose joined text is also recorded (``txt``), so rules read it
 # as a field instead of rebuilding it from ``texts``.
 TEXT_TAGS = frozenset(("td", "th", "span"))
@@ -288,6 +291,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
     texts, text_lens = [], []
     ids, tags, clss, hrefs, srcs, ends, t0s, t1s, txts, el_lens = ([] for _ in range(10))
     errors, valid = [], []
+    seen = {}  # stored copies of a page in one batch are parsed once
     for html in htmls:
         if html is None:
             valid.append(False)
@@ -295,8 +299,12 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
             el_lens.append(0)
             errors.append(None)
             continue
-        p = _FastDigest(keep)
-        errors.append(p.run(html))
+        p = seen.get(html)
+        if p is None:
+            p = _FastDigest(keep)
+            p.error = p.run(html)
+            seen[html] = p
+        errors.append(p.error)
         valid.append(True)
         texts.extend(p.texts)
         text_lens.append(len(p.texts))
@@ -343,26 +351,35 @@ def digest_batches(batches, html_col="html", out_col="digest", keep=DEFAULT_TAGS
 
     With ``kind_col`` and ``keep_by_kind``, each page keeps only the tags its kind's
     rules read (``keep`` for other kinds)."""
-    for batch in batches:
-        names = batch.schema.names
-        pos = names.index(html_col)
-        htmls = batch.column(pos).to_pylist()
-        if kind_col is not None and keep_by_kind:
-            kinds = batch.column(names.index(kind_col)).to_pylist()
-            parts = {}
-            for j, k in enumerate(kinds):
-                parts.setdefault(k, []).append(j)
-            order, arrays = [], []
-            for k, idx in parts.items():
-                arrays.append(digest_array([htmls[j] for j in idx], keep_by_kind.get(k, keep)))
-                order.extend(idx)
-            merged = pa.concat_arrays(arrays) if arrays else digest_array([], keep)
-            inverse = [0] * len(order)
-            for new_pos, old_pos in enumerate(order):
-                inverse[old_pos] = new_pos
-            digests = merged.take(pa.array(inverse, type=pa.int64()))
-        else:
-            digests = digest_array(htmls, keep)
-        cols = [batch.column(j) for j in range(len(names)) if j != pos] + [digests]
-        out_names = [n for j, n in enumerate(names) if j != pos] + [out_col]
-        yield pa.RecordBatch.from_arrays(cols, names=out_names)
+    for whole in batches:
+        # Digest at most CHUNK_PAGES pages at a time, so the Python objects of one
+        # chunk bound the worker's memory whatever the Arrow batch size.
+        for start in range(0, whole.num_rows, CHUNK_PAGES):
+            yield _digest_batch(whole.slice(start, CHUNK_PAGES), html_col, out_col, keep,
+                                kind_col, keep_by_kind)
+
+
+def _digest_batch(batch, html_col, out_col, keep, kind_col, keep_by_kind):
+    """One chunk of pages: the html column replaced by its digest."""
+    names = batch.schema.names
+    pos = names.index(html_col)
+    htmls = batch.column(pos).to_pylist()
+    if kind_col is not None and keep_by_kind:
+        kinds = batch.column(names.index(kind_col)).to_pylist()
+        parts = {}
+        for j, k in enumerate(kinds):
+            parts.setdefault(k, []).append(j)
+        order, arrays = [], []
+        for k, idx in parts.items():
+            arrays.append(digest_array([htmls[j] for j in idx], keep_by_kind.get(k, keep)))
+            order.extend(idx)
+        merged = pa.concat_arrays(arrays) if arrays else digest_array([], keep)
+        inverse = [0] * len(order)
+        for new_pos, old_pos in enumerate(order):
+            inverse[old_pos] = new_pos
+        digests = merged.take(pa.array(inverse, type=pa.int64()))
+    else:
+        digests = digest_array(htmls, keep)
+    cols = [batch.column(j) for j in range(len(names)) if j != pos] + [digests]
+    out_names = [n for j, n in enumerate(names) if j != pos] + [out_col]
+    return pa.RecordBatch.from_arrays(cols, names=out_names)

@@ -70,3 +70,10 @@ def test_fast_tokenizer_agrees_with_html_parser():
 
     for html in pages:
         assert run(_FastDigest, html) == run(_DigestParser, html)
+
+
+def test_copies_in_a_batch_give_identical_digests():
+    page = "<table><tr><td>1</td><td class='x'>2</td></tr></table>"
+    arr = digest_array([page, None, page, "<div>z</div>", page]).to_pylist()
+    assert arr[0] == arr[2] == arr[4] == digest_html(page)
+    assert arr[1] is None and arr[3] == digest_html("<div>z</div>")
