@@ -108,3 +108,32 @@ def test_month_status_states(spark):
     assert st == {"2023-12": ("complete", False), "2024-01": ("complete", False),
                   "2024-02": ("partial", True), "2024-03": ("missing", False), "2024-04": ("missing", False)}
     assert C.month_status(spark, man, led, dt.date(2022, 1, 1), "2023-12").count() == 0
+
+
+def test_full_rebuild_puts_invalid_dates_in_their_own_partition(spark, workdir):
+    import golden
+
+    # made-up second race on a date that does not exist
+    bad = [(u.replace("hd=20241001", "hd=20241399"), s, t, h) for u, s, t, h in golden.page_rows() if "race" in u]
+    pages = golden.pages(spark, golden.page_rows() + bad)
+    out = {(r["year"], r["month"]): (r["races"], r["row_count"])
+           for r in L.full_rebuild(spark, L.Store(workdir), pages).collect()}
+    assert out == {(2024, 10): (1, 6), (None, None): (1, 6)}
+    stored = S.read_store(spark, L.Store(workdir).typed, schema.TYPED_RACE_TABLE)
+    assert stored.where(F.col("date").isNull()).count() == 6
+
+
+def test_checkpoint_json_is_read_as_ledger_state(spark, workdir):
+    import json
+
+    os.makedirs(workdir, exist_ok=True)
+    # a made-up checkpoint of an earlier single-machine load
+    cp = {"year": 2024, "month": 1, "done_items": [["01", "20240105", "1"], ["01", "20240105", "2"]],
+          "saved_at": "2024-01-06T10:00:00", "all_races": [["01", "20240105", "1"], ["01", "20240105", "2"],
+                                                           ["01", "20240105", "3"]]}
+    path = os.path.join(workdir, "2024_01_checkpoint.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(cp, f, indent=2)
+    state = sorted((r["rno"], r["done"]) for r in S.ledger_state(S.read_checkpoint_json(spark, path)).collect())
+    assert state == [(1, True), (2, True), (3, False)]
+    assert S.ledger_state(S.read_ledger(spark, os.path.join(workdir, "absent"))).count() == 0
