@@ -146,9 +146,10 @@ def result_fields(root):
             ts = blk.find("span", lambda n: "table1_boatImage1TimeInner" in n.classes())
             lane = first(r"img_boat2_(\d)", img.attrs.get("src") or "") if img is not None else ""
             course = cs.text() if cs is not None else ""
-            st = first(r"\.(\d+)", ts.text()) if ts is not None else ""
+            raw = ts.text() if ts is not None else ""
+            st = first(r"\.(\d+)", raw)
             if lane and course:
-                starts[lane] = (course, "." + st if st else "")
+                starts[lane] = (course, "." + st if st else "", raw)
     if len(tables) > 2:
         cur = ""
         for tr in tables[2].find_all("tr"):
@@ -194,7 +195,7 @@ def race_rows(jcd, hd, rno, card_html, result_html):
     for w in "123456":
         p = players.get(w, {})
         f = finish.get(w, ("", ""))
-        s = starts.get(w, ("", ""))
+        s = starts.get(w, ("", "", ""))
         out.append((
             f"{hd}{jcd}{rno:02d}", f"{hd[:4]}-{hd[4:6]}-{hd[6:8]}", jcd, venue, rno, w,
             p.get("reg_no", ""), p.get("player_name", ""), p.get("branch", ""), p.get("age", ""),
@@ -250,7 +251,8 @@ def latest_race_pages(page_rows):
 
 def long_tables(page_rows):
     """entries, finishes, starts, payouts, weather and technique rows."""
-    out = {"entries": [], "finishes": [], "starts": [], "payouts": [], "weather": [], "winning_technique": []}
+    out = {"entries": [], "finishes": [], "starts": [], "payouts": [], "weather": [], "winning_technique": [],
+           "start_raw": []}
     for key, slot in latest_race_pages(page_rows).items():
         if "racelist" in slot:
             for w, p in card_players(parse(slot["racelist"])).items():
@@ -259,7 +261,8 @@ def long_tables(page_rows):
         if "raceresult" in slot:
             finish, starts, pay, wx = result_fields(parse(slot["raceresult"]))
             out["finishes"] += [key + (w, r, t) for w, (r, t) in finish.items()]
-            out["starts"] += [key + (w, c, s) for w, (c, s) in starts.items()]
+            out["starts"] += [key + (w, c, s) for w, (c, s, _) in starts.items()]
+            out["start_raw"] += [(c, raw) for w, (c, _, raw) in starts.items()]
             for bet, items in pay.items():
                 out["payouts"] += [key + (bet, i, c, a) for i, (c, a) in enumerate(items)]
             out["weather"].append(key + tuple(wx[n] for n in ("temp", "weather", "wind_speed", "water_temp", "wave_height")))
