@@ -296,3 +296,77 @@ PENDING_QUOTA_SQL = "with " + D._DISCOVERY_CTES + r"""
 select jcd, hd, rno, substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month from manifest
 where (jcd, hd, rno) not in (select (jcd, hd, rno) from race_ledger where done)
 """
+
+
+# Reference SQL (DuckDB) for the crawl worklist of every month of the manifest:
+# page_requests and missing_pages as the registered jobs run them.
+_REQUEST_CTES = r""", req_months as (
+  select distinct substr(hd, 1, 4) || '-' || substr(hd, 5, 2) as month from manifest
+), days as (
+  select strftime(d, '%Y%m%d') as hd
+  from req_months, generate_series(strptime(month || '-01', '%Y-%m-%d'),
+       last_day(strptime(month || '-01', '%Y-%m-%d')), interval 1 day) t(d)
+), requests as (
+  select 'index' as kind, 'https://www.wakeline-results.example/owpc/pc/race/index?hd=' || hd as url from days
+  union select 'resultlist', 'https://www.wakeline-results.example/owpc/pc/race/resultlist?jcd=' || jcd || '&hd=' || hd
+    from meetings where substr(hd, 1, 4) || '-' || substr(hd, 5, 2) in (select month from req_months)
+  union select 'racelist', 'https://www.wakeline-results.example/owpc/pc/race/racelist?rno=' || rno || '&jcd=' || jcd || '&hd=' || hd
+    from manifest
+  union select 'raceresult', 'https://www.wakeline-results.example/owpc/pc/race/raceresult?rno=' || rno || '&jcd=' || jcd || '&hd=' || hd
+    from manifest
+)"""
+
+PAGE_REQUESTS_SQL = "with " + D._DISCOVERY_CTES + _REQUEST_CTES + " select kind, url from requests"
+
+MISSING_PAGES_SQL = "with " + D._DISCOVERY_CTES + _REQUEST_CTES + r""", stored as (
+  select url, fetched_at, status, html from race_pages union all select url, fetched_at, status, html from listing_pages
+), stats as (
+  select url, count(distinct fetched_at) as attempts, max(fetched_at) as last_fetched_at,
+    bool_or((status is null or status = 200) and html is not null) as usable
+  from stored group by url
+)
+select r.kind, r.url, coalesce(s.attempts, 0) as attempts, s.last_fetched_at
+from requests r left join stats s using (url)
+where not coalesce(s.usable, false)
+"""
+
+COVERAGE_REPORT_SQL = "with " + D._DISCOVERY_CTES + _MONTH_STATE_CTES + r""", rp as (
+  select url, fetched_at, html, regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
+    '&' || regexp_extract(url, '\?([^#]*)', 1) as qs
+  from race_pages where (status is null or status = 200) and html is not null
+), keyed as (
+  select url, fetched_at, html, kind, regexp_extract(qs, '&jcd=([^&]*)', 1) as jcd,
+    regexp_extract(qs, '&hd=([^&]*)', 1) as hd, cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno
+  from rp where kind in ('racelist', 'raceresult') and contains(qs, '&jcd=') and contains(qs, '&hd=')
+    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+), pres as (
+  select jcd, hd, rno, bool_or(kind = 'racelist') as c, bool_or(kind = 'raceresult') as r from keyed group by all
+), latest_result as (
+  select k.jcd, k.hd, k.rno, k.url, k.html from keyed k
+  join (select url, max(fetched_at) as f from keyed where kind = 'raceresult' group by url) l
+    on k.url = l.url and k.fetched_at = l.f
+), unposted as (
+  select distinct jcd, hd, rno from latest_result
+  where not regexp_matches(
+    regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<!--.*?-->', '', 'gs'),
+    '<table\s[^>]*class="(?:[^"]*\s)?is-w495(?:\s[^"]*)?"')
+), rows as (
+  select substr(m.hd, 1, 4) || '-' || substr(m.hd, 5, 2) as month,
+    (m.jcd, m.hd, m.rno) in (select (jcd, hd, rno) from race_ledger where done) as is_done,
+    (m.jcd, m.hd, m.rno) in (select (jcd, hd, rno) from race_ledger) as in_ledger,
+    coalesce(p.c, false) as c, coalesce(p.r, false) as r,
+    (m.jcd, m.hd, m.rno) in (select (jcd, hd, rno) from unposted) as u
+  from manifest m left join pres p using (jcd, hd, rno)
+), agg as (
+  select month, count(*) as total_races, count(*) filter (where is_done) as done_races,
+    count(*) filter (where c and r) as with_both, count(*) filter (where c and not r) as card_only,
+    count(*) filter (where r and not c) as result_only, count(*) filter (where not c and not r) as no_pages,
+    count(*) filter (where u) as unposted, count(*) filter (where in_ledger) as seen
+  from rows group by month
+)
+select month, total_races, done_races, total_races - done_races as pending_races, with_both, card_only,
+  result_only, no_pages, unposted,
+  case when total_races = done_races and last_day(strptime(month || '-01', '%Y-%m-%d'))::date < (select d from as_of)
+       then 'complete' when seen = 0 then 'missing' else 'partial' end as state
+from agg
+"""
