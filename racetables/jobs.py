@@ -204,6 +204,17 @@ def missing_pages(spark, data_dir):
     return C.missing_pages(req, TB.all_pages(spark, data_dir))
 
 
+def month_spine(spark, data_dir):
+    """Months a backfill covers: 2023-01 through the month of the collection date."""
+    as_of = collection_as_of(spark, data_dir)
+    return D.month_spine(spark, FIRST_MONTH, f"{as_of.year:04d}-{as_of.month:02d}")
+
+
+def day_spine(spark, data_dir):
+    """Every calendar day of every month that has a manifest race."""
+    return D.day_spine(D.months_spine(spark, _manifest_months(spark, data_dir)))
+
+
 # --- load state ---------------------------------------------------------------
 
 def pending_races(spark, data_dir):

@@ -196,15 +196,17 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def read_checkpoint_json(spark: SparkSession, path: str) -> DataFrame:
+def read_checkpoint_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Ledger rows from checkpoint JSON files of earlier single-machine loads
     (``year, month, done_items, saved_at, all_races``; items are ``[jcd, hd, rno]``):
-    done items are done, other listed races are not."""
+    done items are done, other listed races are not.  Files hold one pretty-printed
+    document each (``multi_line``), or one document per line as
+    :func:`write_checkpoint_json` writes them."""
     cp_schema = (
         "year int, month int, done_items array<array<string>>, saved_at string, "
         "all_races array<array<string>>"
     )
-    cp = spark.read.schema(cp_schema).option("multiLine", True).json(path)
+    cp = spark.read.schema(cp_schema).option("multiLine", multi_line).json(path)
     saved = F.to_timestamp("saved_at")
     done = cp.select(saved.alias("saved_at"), F.explode("done_items").alias("k")).select(
         F.col("k")[0].alias("jcd"), F.col("k")[1].alias("hd"),
@@ -217,6 +219,28 @@ def read_checkpoint_json(spark: SparkSession, path: str) -> DataFrame:
     return done.unionByName(listed.join(done.select(*KEY), KEY, "left_anti"))
 
 
+def write_checkpoint_json(ledger: DataFrame, manifest: DataFrame, path: str, saved_at: _dt.datetime) -> None:
+    """Export load state per race month as checkpoint JSON documents (``year, month,
+    done_items, saved_at, all_races``; items are ``[jcd, hd, rno]`` with ``rno`` as
+    text), one JSON line per month, for tools that resume from that layout."""
+    keys = manifest.select(*KEY).distinct()
+    done = ledger_state(ledger).where(F.col("done")).select(*KEY)
+    item = F.array(F.col("jcd"), F.col("hd"), F.col("rno").cast("string"))
+    month = [F.substring("hd", 1, 4).cast("int").alias("year"), F.substring("hd", 5, 2).cast("int").alias("month")]
+    listed = keys.select(*month, F.struct(F.col("hd"), F.col("jcd"), F.col("rno"), item.alias("i")).alias("k"))
+    finished = keys.join(done, KEY, "left_semi").select(
+        *month, F.struct(F.col("hd"), F.col("jcd"), F.col("rno"), item.alias("i")).alias("k"))
+    all_races = listed.groupBy("year", "month").agg(F.sort_array(F.collect_list("k")).alias("a"))
+    done_items = finished.groupBy("year", "month").agg(F.sort_array(F.collect_list("k")).alias("d"))
+    doc = all_races.join(done_items, ["year", "month"], "left").select(
+        "year", "month",
+        F.coalesce(F.transform("d", lambda k: k["i"]), F.array()).alias("done_items"),
+        F.lit(saved_at.isoformat()).alias("saved_at"),
+        F.transform("a", lambda k: k["i"]).alias("all_races"),
+    )
+    doc.write.mode("overwrite").json(path)
+
+
 def commit_load(rows: DataFrame, ledger_rows: DataFrame, store_path: str, ledger_path: str,
                 manifest: DataFrame | None = None, manifest_path: str | None = None) -> None:
     """Commit a load: race rows first, then the ledger (so a replay after a crash finds

@@ -137,3 +137,27 @@ def test_checkpoint_json_is_read_as_ledger_state(spark, workdir):
     state = sorted((r["rno"], r["done"]) for r in S.ledger_state(S.read_checkpoint_json(spark, path)).collect())
     assert state == [(1, True), (2, True), (3, False)]
     assert S.ledger_state(S.read_ledger(spark, os.path.join(workdir, "absent"))).count() == 0
+
+
+def test_checkpoint_json_round_trip(spark, workdir):
+    # made-up manifest and ledger of two months
+    man = spark.createDataFrame([("01", "20240105", 1, dt.datetime(2024, 1, 1)),
+                                 ("01", "20240105", 2, dt.datetime(2024, 1, 1)),
+                                 ("02", "20240210", 11, dt.datetime(2024, 2, 1))], schema.MANIFEST)
+    led = spark.createDataFrame([("01", "20240105", 1, True, dt.datetime(2024, 1, 6)),
+                                 ("01", "20240105", 2, False, dt.datetime(2024, 1, 6))], schema.LEDGER)
+    S.write_checkpoint_json(led, man, workdir, dt.datetime(2024, 2, 11, 9, 30))
+    back = sorted((r["jcd"], r["hd"], r["rno"], r["done"])
+                  for r in S.read_checkpoint_json(spark, workdir, multi_line=False).collect())
+    assert back == [("01", "20240105", 1, True), ("01", "20240105", 2, False), ("02", "20240210", 11, False)]
+
+
+def test_spines(spark):
+    from racetables.operators import discovery as D
+
+    months = [r[0].isoformat() for r in D.month_spine(spark, "2023-11", "2024-02").collect()]
+    assert months == ["2023-11-01", "2023-12-01", "2024-01-01", "2024-02-01"]
+    assert D.month_spine(spark, "2024-03", "2024-02").count() == 0
+    days = D.day_spine(D.months_spine(spark, ["2024-02", "2023-12"]))
+    assert days.count() == 29 + 31
+    assert sorted(r["hd"] for r in days.collect())[0] == "20231201"
