@@ -268,3 +268,51 @@ def long_tables(page_rows):
             out["weather"].append(key + tuple(wx[n] for n in ("temp", "weather", "wind_speed", "water_temp", "wave_height")))
             out["winning_technique"].append(key + (wx["kimari_te"],))
     return out
+
+
+def latest_pages(page_rows):
+    """{url: html} of the latest usable version of every URL."""
+    best = {}
+    for url, status, fetched_at, html in set(page_rows):
+        if status in (None, 200) and html is not None and (url not in best or fetched_at > best[url][0]):
+            best[url] = (fetched_at, html)
+    return {u: h for u, (_, h) in best.items()}
+
+
+def html_links(page_rows):
+    out = []
+    for url, html in latest_pages(page_rows).items():
+        hrefs = [a.attrs["href"] for a in parse(html).find_all("a", lambda n: "href" in n.attrs)]
+        out += [(url, i, h) for i, h in enumerate(hrefs)]
+    return out
+
+
+def html_table_rows(page_rows, table_class=None):
+    out = []
+    for url, html in latest_pages(page_rows).items():
+        tables = parse(html).find_all("table", lambda n: table_class is None or table_class in n.classes())
+        for ti, t in enumerate(tables):
+            for ri, tr in enumerate(t.find_all("tr")):
+                out.append((url, ti, ri, [td.text() for td in tr.find_all("td")]))
+    return out
+
+
+def html_class_text(page_rows, tag, cls):
+    def match(n):
+        return " ".join(n.classes()) == cls if " " in cls else cls in n.classes()
+
+    out = []
+    for url, html in latest_pages(page_rows).items():
+        out += [(url, i, n.text()) for i, n in enumerate(parse(html).find_all(tag, match))]
+    return out
+
+
+def field_cleaning(page_rows):
+    results = [r for r in page_rows if first(r"^[^?#]*/([^/?#]*)", r[0]) == "raceresult"]
+    out = []
+    for url, ti, ri, cells in html_table_rows(results, "is-w495"):
+        for ci, raw in enumerate(cells):
+            st = first(r"\.(\d+)", raw)
+            out.append((url, ti, ri, ci, raw, raw.translate(FW), re.sub("[¥,￥]", "", raw).strip(),
+                        "." + st if st else "", first(r"([\d.]+)", raw), first(r"^(\d+)", raw)))
+    return out
