@@ -100,6 +100,13 @@ def extend_manifest(spark: SparkSession, store: Store, listing_pages: DataFrame,
     return spark.read.schema(schema.MANIFEST).parquet(store.manifest)
 
 
+def loadable(race_pages: DataFrame, races: DataFrame) -> DataFrame:
+    """The given race keys that have a usable card or result page, i.e. the races a
+    load turns into rows."""
+    with_pages = P.race_page_keys(race_pages).select(*KEY).distinct()
+    return races.select(*KEY).distinct().join(with_pages, KEY, "left_semi")
+
+
 def rows_for(race_pages: DataFrame, races: DataFrame) -> DataFrame:
     """Race-table rows of the given races only: pages are reduced to those races by a
     semi join on the race key before any HTML is parsed.  The key set is broadcast
@@ -162,9 +169,7 @@ def incremental_load(spark: SparkSession, store: Store, race_pages: DataFrame,
     pending = in_scope.join(done, KEY, "left_anti")
     rows = S.materialize(rows_for(race_pages, pending))
     merge_rows(spark, store, rows, None if resume else sorted(set(months)))
-    loaded = rows.select(
-        F.col("jcd"), F.substring("race_id", 1, 8).alias("hd"), F.col("race_no").alias("rno")
-    ).distinct()
+    loaded = loadable(race_pages, pending)
     updates = loaded.select(*KEY, F.lit(True).alias("done"), F.lit(saved_at).cast("timestamp").alias("saved_at"))
     if not resume:
         # A rebuilt month forgets earlier done state of races it could not load.
@@ -196,7 +201,7 @@ def ledger_write(spark: SparkSession, store: Store, race_pages: DataFrame, listi
     manifest = D.race_discovery(listing_pages, seed_manifest).where(D.in_months(F.col("hd"), months))
     keys = manifest.select(*KEY).distinct()
     rows = S.materialize(rows_for(race_pages, keys))
-    loaded = rows.select("jcd", F.substring("race_id", 1, 8).alias("hd"), F.col("race_no").alias("rno")).distinct()
+    loaded = loadable(race_pages, keys)
     ledger_rows = keys.join(loaded.withColumn("_l", F.lit(True)), KEY, "left").select(
         *KEY, F.coalesce("_l", F.lit(False)).alias("done"), F.lit(saved_at).cast("timestamp").alias("saved_at")
     )
@@ -212,7 +217,7 @@ def full_rebuild(spark: SparkSession, store: Store, race_pages: DataFrame) -> Da
     parts = typed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     S.write_partitions(parts, store.typed)
     stored = S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE)
-    keys = stored.select("jcd", F.substring("race_id", 1, 8).alias("hd"), F.col("race_no").alias("rno")).distinct()
+    keys = P.race_page_keys(race_pages).select(*KEY).distinct()
     led = keys.select(*KEY, F.lit(True).alias("done"), F.current_timestamp().alias("saved_at"))
     led.withColumn("ym", F.substring("hd", 1, 6)).write.mode("overwrite").partitionBy("ym").parquet(store.ledger)
     return stored.groupBy("year", "month").agg(

@@ -74,8 +74,7 @@ def stream_load(spark: SparkSession, landing: str, store: L.Store, checkpoint: s
         touched = S.materialize(touched)
         rows = S.materialize(L.rows_for(_stored_pages(spark, pages_path, months), touched))
         L.merge_rows(spark, store, rows)
-        loaded = rows.select("jcd", F.substring("race_id", 1, 8).alias("hd"), F.col("race_no").alias("rno")).distinct()
-        updates = loaded.select(*KEY, F.lit(True).alias("done"), F.lit(stamp).cast("timestamp").alias("saved_at"))
+        updates = touched.select(*KEY, F.lit(True).alias("done"), F.lit(stamp).cast("timestamp").alias("saved_at"))
         L.merge_ledger(spark, store, S.read_ledger_store(spark, store.ledger), updates)
 
     query = (
