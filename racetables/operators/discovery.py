@@ -69,6 +69,59 @@ def race_discovery(listing_pages: DataFrame, stored_manifest: DataFrame) -> Data
     )
 
 
+def link_rows(listing_pages: DataFrame) -> DataFrame:
+    """Discovery facts of every usable listing page version, one row per fact, plus one
+    marker row per version (null facts) so a version without facts still counts:
+    (url, fetched_at, kind, jcd, hd, rno) where index pages give meetings (rno null)
+    and result-list pages give race numbers of their own meeting."""
+    usable = P.usable_pages(listing_pages).where(P.url_kind(F.col("url")).isin("index", "resultlist"))
+    from racetables.functions import dom
+
+    dig = dom.digest_pages(usable.select("url", "fetched_at", "html"), keep=("a",))
+    hrefs = dig.select("url", "fetched_at", H.links_expr(F.col("digest")).alias("hrefs"))
+    kind = P.url_kind(F.col("url"))
+    first, second = ("(?U)" + p for p in MEETING_PATTERNS)
+    race = "(?U)" + RACE_LINK_PATTERN
+    href = F.col("href")
+
+    def fact(h):
+        meet_jcd = F.when(h.rlike(first), F.regexp_extract(h, first, 1)).when(h.rlike(second), F.regexp_extract(h, second, 1))
+        meet_hd = F.when(h.rlike(first), F.regexp_extract(h, first, 2)).when(h.rlike(second), F.regexp_extract(h, second, 2))
+        rno = F.when(h.rlike(race), T.to_int(F.regexp_extract(h, race, 1)))
+        return F.when(kind == "index", F.struct(meet_jcd.alias("jcd"), meet_hd.alias("hd"), F.lit(None).cast("int").alias("rno"))) \
+            .otherwise(F.struct(P.query_param(F.col("url"), "jcd").alias("jcd"),
+                                P.query_param(F.col("url"), "hd").alias("hd"), rno.alias("rno")))
+
+    facts = F.filter(F.transform("hrefs", fact), lambda x: x["jcd"].isNotNull() & (
+        (kind == "index") | (x["hd"].isNotNull() & x["rno"].isNotNull())))
+    marker = F.struct(F.lit(None).cast("string").alias("jcd"), F.lit(None).cast("string").alias("hd"),
+                      F.lit(None).cast("int").alias("rno"))
+    rows = hrefs.select("url", "fetched_at", kind.alias("kind"),
+                        F.explode(F.concat(F.array(marker), facts)).alias("x"))
+    return rows.select("url", "fetched_at", "kind", "x.jcd", "x.hd", "x.rno").distinct()
+
+
+def latest_link_rows(rows: DataFrame) -> DataFrame:
+    """Only the rows of each URL's latest version."""
+    latest = rows.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(latest, ["url", "fetched_at"], "left_semi")
+
+
+def discovery_from_links(latest_rows: DataFrame, stored_manifest: DataFrame) -> DataFrame:
+    """race_discovery computed from latest link rows instead of pages."""
+    facts = latest_rows.where(F.col("jcd").isNotNull())
+    meets = facts.where(F.col("kind") == "index").select("jcd", "hd").distinct()
+    races = facts.where(F.col("kind") == "resultlist").select(*KEY).distinct()
+    found = races.join(meets, ["jcd", "hd"], "left_semi").select(*KEY, F.lit(False).alias("stored"))
+    stored = stored_manifest.select(*KEY, F.lit(True).alias("stored"))
+    return (
+        found.unionByName(stored)
+        .groupBy(*KEY)
+        .agg(F.max("stored").alias("stored"))
+        .select(*KEY, F.when(F.col("stored"), "stored").otherwise("discovered").alias("source"))
+    )
+
+
 def manifest_drift(listing_pages: DataFrame, stored_manifest: DataFrame) -> DataFrame:
     """Keys only in the stored manifest or only in a fresh discovery."""
     fresh = race_manifest(listing_pages).select(*KEY, F.lit(1).alias("f"))

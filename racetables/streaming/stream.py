@@ -93,14 +93,26 @@ def stream_load(spark: SparkSession, landing: str, store: L.Store, checkpoint: s
 def stream_discovery(spark: SparkSession, landing: str, store: L.Store, checkpoint: str,
                      seed_manifest: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Keep the stored manifest equal to race discovery over every delivered listing
-    page plus the seed manifest; returns (jcd, hd, rno, source)."""
-    pages_path = os.path.join(store.root, "listing_pages")
+    page plus the seed manifest; returns (jcd, hd, rno, source).
+
+    A batch parses only its own pages into discovery facts (links naming meetings and
+    race numbers, one row per fact, per page version); the store keeps the facts of
+    each URL's latest version, so the manifest is recomputed from that compact table
+    and no earlier page is parsed again."""
+    links_path = os.path.join(store.root, "listing_links")
     manifest_path = os.path.join(store.root, "discovered_manifest")
+    link_schema = "url string, fetched_at timestamp, kind string, jcd string, hd string, rno int"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _store_batch(df, pages_path, batch_id)
-        found = D.race_discovery(_stored_pages(spark, pages_path), seed_manifest)
-        S.materialize(found).write.mode("overwrite").parquet(manifest_path)
+        new = D.link_rows(df)
+        if S._exists(spark, links_path):
+            old = spark.read.schema(link_schema).parquet(links_path)
+            latest = S.materialize(D.latest_link_rows(old.unionByName(new)))
+        else:
+            latest = D.latest_link_rows(new)
+        latest.write.mode("overwrite").parquet(links_path)
+        stored = spark.read.schema(link_schema).parquet(links_path)
+        D.discovery_from_links(stored, seed_manifest).write.mode("overwrite").parquet(manifest_path)
 
     query = (
         spark.readStream.schema(schema.PAGES)

@@ -161,3 +161,13 @@ def test_spines(spark):
     days = D.day_spine(D.months_spine(spark, ["2024-02", "2023-12"]))
     assert days.count() == 29 + 31
     assert sorted(r["hd"] for r in days.collect())[0] == "20231201"
+
+
+def test_discovery_from_link_rows_equals_page_discovery(spark, data_root):
+    from racetables.operators import discovery as D
+
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, scale)
+        lp, man = TB.listing_pages(spark, folder), TB.stored_manifest(spark, folder)
+        via_links = D.discovery_from_links(D.latest_link_rows(D.link_rows(lp)), man)
+        assert sorted(via_links.collect()) == sorted(D.race_discovery(lp, man).collect())
