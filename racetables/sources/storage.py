@@ -258,10 +258,6 @@ def read_ledger_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).select(*[f.name for f in schema.LEDGER.fields])
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a table is rewritten from itself."""
     return df.checkpoint(eager=True)
