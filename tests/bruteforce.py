@@ -316,3 +316,69 @@ def field_cleaning(page_rows):
             out.append((url, ti, ri, ci, raw, raw.translate(FW), re.sub("[¥,￥]", "", raw).strip(),
                         "." + st if st else "", first(r"([\d.]+)", raw), first(r"^(\d+)", raw)))
     return out
+
+
+def _dec(text, scale):
+    import decimal
+
+    t = text.translate(FW)
+    if not re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    q = decimal.Decimal(1).scaleb(-scale)
+    v = decimal.Decimal(t).quantize(q, rounding=decimal.ROUND_HALF_UP)
+    return v if abs(v) < decimal.Decimal(10) ** (4 - scale) else None
+
+
+def typed_facts(page_rows):
+    """Per (race, lane): motor and boat from the first text node, timing value and
+    flag, finish code; per race: signed air temperature and payout arrays."""
+    lanes, races = {}, {}
+    for key, slot in latest_race_pages(page_rows).items():
+        if "racelist" in slot:
+            for tr in parse(slot["racelist"]).find_all("tr"):
+                tds = tr.find_all("td")
+                if len(tds) < 8 or tds[0].text() not in ("１", "２", "３", "４", "５", "６") or not tds[2].find_all("div"):
+                    continue
+
+                def first_node(td):
+                    nodes = [x.strip() for x in td.strings() if x.strip()]
+                    d = first(r"^(\d+)", nodes[0]) if nodes else ""
+                    return int(d.translate(FW)) if d else None
+
+                lanes.setdefault(key + (tds[0].text().translate(FW),), {}).update(
+                    motor=first_node(tds[6]), boat=first_node(tds[7]))
+        if "raceresult" in slot:
+            root = parse(slot["raceresult"])
+            tables = root.find_all("table", lambda n: "is-w495" in n.classes())
+            ok, rejected = {}, {}
+            if tables:
+                for tr in tables[0].find_all("tr"):
+                    tds = tr.find_all("td")
+                    if len(tds) >= 4:
+                        target = ok if re.fullmatch(r"[1-6]", tds[0].text().translate(FW)) else rejected
+                        target[tds[1].text()] = tds[0].text()
+            for w in "123456":
+                if w not in ok and rejected.get(w):
+                    lanes.setdefault(key + (w,), {})["finish_code"] = rejected[w]
+            if len(tables) > 1:
+                for tr in tables[1].find_all("tr"):
+                    blk = tr.find("div", lambda n: any("table1_boatImage1" in c for c in n.classes()))
+                    if blk is None:
+                        continue
+                    cs = blk.find("span", lambda n: any("table1_boatImage1Number" in c for c in n.classes()))
+                    img = blk.find("img")
+                    ts = blk.find("span", lambda n: "table1_boatImage1TimeInner" in n.classes())
+                    lane = first(r"img_boat2_(\d)", img.attrs.get("src") or "") if img is not None else ""
+                    if lane and cs is not None and cs.text():
+                        raw = ts.text() if ts is not None else ""
+                        token = raw.split()[0] if raw.split() else ""
+                        flag = "F" if token.startswith("F") else "L" if token.startswith("L") else None
+                        lanes.setdefault(key + (lane,), {}).update(st=_dec(first(r"(\d*\.\d+)", raw), 2), flag=flag)
+            d = root.find("div", lambda n: " ".join(n.classes()) == "weather1_bodyUnit is-direction")
+            _, _, pay, _ = result_fields(root)
+            races[key] = {
+                "temp": _dec(first(r"(-?[\d.]+)", d.text() if d is not None else ""), 1),
+                "kakuren": [int(a) if a.isdigit() else None for _, a in pay.get("拡連複", [])],
+                "fukusho": [int(c) if c.isdigit() else None for c, _ in pay.get("複勝", [])],
+            }
+    return lanes, races

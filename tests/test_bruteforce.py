@@ -50,3 +50,24 @@ def test_long_tables_equal_plain_python_build(spark, data_root, scale):
             continue
         got = sorted(tuple(r) for r in getattr(FD, name)(rp).collect())
         assert got == sorted(want), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_table_equals_plain_python_facts(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = con.execute(
+        f"select url, status, fetched_at::timestamp, html from read_parquet('{folder}/race_pages.parquet')"
+    ).fetchall()
+    lanes, races = bruteforce.typed_facts(rows)
+    typed = A.typed_race_table(TB.race_pages(spark, folder)).collect()
+    for r in typed:
+        key = (r["jcd"], r["race_id"][:8], r["race_no"])
+        lane = lanes.get(key + (str(r["waku"]),), {})
+        assert (r["motor_no"], r["boat_no"]) == (lane.get("motor"), lane.get("boat")), r["race_id"]
+        assert (r["st"], r["st_flag"]) == (lane.get("st"), lane.get("flag")), r["race_id"]
+        assert r["finish_code"] == lane.get("finish_code"), r["race_id"]
+        race = races.get(key, {"temp": None, "kakuren": [], "fukusho": []})
+        assert r["temp"] == race["temp"], r["race_id"]
+        assert list(r["kakuren_payouts"]) == race["kakuren"] and list(r["fukusho_wakus"]) == race["fukusho"]
