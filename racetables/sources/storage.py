@@ -259,7 +259,11 @@ def read_ledger_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before a table is rewritten from itself."""
+    """Cut lineage before a table is rewritten from itself (a reliable checkpoint in
+    the session's ``spark.checkpoint.dir``)."""
+    from racetables import session
+
+    session.shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
