@@ -261,7 +261,7 @@ def ledger_read(spark, data_dir):
 # --- reports ------------------------------------------------------------------
 
 def month_summary(spark, data_dir):
-    return AN.month_summary(race_table(spark, data_dir))
+    return AN.month_summary_from_pages(TB.race_pages(spark, data_dir))
 
 
 def venue_month_summary(spark, data_dir):

@@ -22,6 +22,19 @@ def month_summary(race_table: DataFrame) -> DataFrame:
     )
 
 
+def month_summary_from_pages(race_pages: DataFrame) -> DataFrame:
+    """month_summary of the race table built from ``race_pages``, without building it:
+    that table has exactly six rows for every race key with a usable page, so the
+    counts follow from the keys and no HTML is parsed."""
+    from racetables.operators import pages as P
+
+    keys = P.race_page_keys(race_pages).select("jcd", "hd", "rno").distinct()
+    return keys.groupBy(F.substring(T.iso_date(F.col("hd")), 1, 7).alias("month")).agg(
+        F.count_distinct(T.race_id(F.col("hd"), F.col("jcd"), F.col("rno"))).alias("race_count"),
+        (F.count("*") * 6).alias("row_count"),
+    )
+
+
 def venue_month_summary(race_table: DataFrame) -> DataFrame:
     """Per venue and month: meetings (distinct dates), races and finishers."""
     return race_table.groupBy("jcd", _month().alias("month")).agg(

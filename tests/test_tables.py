@@ -68,3 +68,8 @@ def test_invariant_check_counts_violations(spark):
     rows += [row("C", str(w), "100" if w < 6 else "200") for w in range(1, 7)]
     rep = AN.race_invariant_check(spark.createDataFrame(rows, SC.RACE_TABLE)).collect()[0]
     assert (rep["races"], rep["row_count"], rep["bad_lanes"], rep["duplicate_keys"], rep["inconsistent"]) == (3, 19, 1, 1, 1)
+
+
+def test_month_summary_from_keys_equals_summary_of_the_table(race_pages):
+    assert sorted(AN.month_summary_from_pages(race_pages).collect()) == sorted(
+        AN.month_summary(A.race_table(race_pages)).collect())
