@@ -382,3 +382,37 @@ def typed_facts(page_rows):
                 "fukusho": [int(c) if c.isdigit() else None for c, _ in pay.get("複勝", [])],
             }
     return lanes, races
+
+
+def card_row_wins(page_rows):
+    """(jcd, hd, rno, waku, winner_row_idx, accepted_rows) of each card."""
+    out = []
+    for key, slot in latest_race_pages(page_rows).items():
+        if "racelist" not in slot:
+            continue
+        seen = {}
+        for i, tr in enumerate(parse(slot["racelist"]).find_all("tr")):
+            tds = tr.find_all("td")
+            if len(tds) >= 8 and tds[0].text() in ("１", "２", "３", "４", "５", "６") and tds[2].find_all("div"):
+                w = tds[0].text().translate(FW)
+                seen[w] = (i, seen.get(w, (0, 0))[1] + 1)
+        out += [key + (w, i, n) for w, (i, n) in seen.items()]
+    return out
+
+
+def payout_rows_filled(page_rows):
+    """(jcd, hd, rno, row_idx, n_cells, bet_type) of every row of result table 2."""
+    out = []
+    for key, slot in latest_race_pages(page_rows).items():
+        if "raceresult" not in slot:
+            continue
+        tables = parse(slot["raceresult"]).find_all("table", lambda n: "is-w495" in n.classes())
+        if len(tables) < 3:
+            continue
+        cur = None
+        for i, tr in enumerate(tables[2].find_all("tr")):
+            cells = tr.find_all("td")
+            if len(cells) == 4 and cells[0].text():
+                cur = cells[0].text()
+            out.append(key + (i, len(cells), cur))
+    return out

@@ -71,3 +71,30 @@ def test_typed_table_equals_plain_python_facts(spark, data_root, scale):
         race = races.get(key, {"temp": None, "kakuren": [], "fukusho": []})
         assert r["temp"] == race["temp"], r["race_id"]
         assert list(r["kakuren_payouts"]) == race["kakuren"] and list(r["fukusho_wakus"]) == race["fukusho"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_assembly_steps(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from racetables import schema
+    from racetables.operators import fields as FD
+
+    folder = os.path.join(data_root, scale)
+    rp = TB.race_pages(spark, folder)
+    rt = A.race_table(rp)
+    level = rt.select("jcd", F.col("race_id").substr(1, 8).alias("hd"), F.col("race_no").alias("rno"),
+                      *schema.RACE_LEVEL_COLUMNS).distinct()
+    assert sorted(A.race_attributes(rp).collect()) == sorted(level.collect())
+    pivot = [c for c in A.payout_pivot(rp).columns]
+    assert sorted(A.payout_pivot(rp).collect()) == sorted(level.select(*pivot).collect())
+    lists = A.payout_lists(rp).columns
+    assert sorted(A.payout_lists(rp).collect()) == sorted(level.select(*lists).collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = con.execute(
+        f"select url, status, fetched_at::timestamp, html from read_parquet('{folder}/race_pages.parquet')"
+    ).fetchall()
+    assert sorted(tuple(r) for r in FD.last_row_wins(rp).collect()) == sorted(bruteforce.card_row_wins(rows))
+    assert sorted((tuple(r) for r in FD.bet_type_fill(rp).collect()), key=repr) == sorted(
+        bruteforce.payout_rows_filled(rows), key=repr)
