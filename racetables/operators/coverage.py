@@ -94,17 +94,18 @@ def backlog_summary(spark: SparkSession, manifest: DataFrame, ledger: DataFrame,
                     as_of: _dt.date, start: str = "2023-01",
                     races_per_month: int = 288) -> DataFrame:
     """Months in range, open months, all-done flag, estimated and exact race totals."""
-    status = month_status(spark, manifest, ledger, as_of, start)
-    months = status.agg(
+    status = month_status(spark, manifest, ledger, as_of, start).select(
+        F.date_format("month_start", "yyyy-MM").alias("month"), "state"
+    )
+    per_month = manifest.select(*KEY).distinct().groupBy(T.month_of_hd(F.col("hd")).alias("month")).agg(
+        F.count("*").alias("races")
+    )
+    totals = status.join(per_month, "month", "left").agg(
         F.count("*").alias("total_months"),
         F.count_if(F.col("state") != "complete").alias("remaining_months"),
+        F.coalesce(F.sum("races"), F.lit(0)).cast("long").alias("manifest_races"),
     )
-    in_range = manifest.select(*KEY).distinct().select(
-        T.month_of_hd(F.col("hd")).alias("month")
-    ).join(
-        status.select(F.date_format("month_start", "yyyy-MM").alias("month")), "month", "left_semi"
-    ).agg(F.count("*").alias("manifest_races"))
-    return months.crossJoin(in_range).select(
+    return totals.select(
         "total_months", "remaining_months",
         (F.col("remaining_months") == 0).alias("all_done"),
         (F.col("total_months") * F.lit(races_per_month)).cast("long").alias("est_races"),
