@@ -167,7 +167,7 @@ def incremental_load(spark: SparkSession, store: Store, race_pages: DataFrame,
     ledger = stored_ledger(spark, store, seed_ledger)
     done = C.done_keys(ledger) if resume else spark.createDataFrame([], "jcd string, hd string, rno int")
     pending = in_scope.join(done, KEY, "left_anti")
-    rows = S.materialize(rows_for(race_pages, pending))
+    rows = rows_for(race_pages, pending)
     merge_rows(spark, store, rows, None if resume else sorted(set(months)))
     loaded = loadable(race_pages, pending)
     updates = loaded.select(*KEY, F.lit(True).alias("done"), F.lit(saved_at).cast("timestamp").alias("saved_at"))

@@ -274,9 +274,8 @@ BROADCAST_KEYS_MAX = 2_000_000
 
 
 def bounded_keys(keys: DataFrame, max_rows: int = BROADCAST_KEYS_MAX) -> DataFrame:
-    """Materialize a key set and mark it for broadcast when its row count is within
-    ``max_rows``; above that it is joined by shuffle."""
-    keys = materialize(keys)
+    """Mark a key set for broadcast when its counted rows are within ``max_rows``;
+    above that it is joined by shuffle."""
     if keys.count() <= max_rows:
         return F.broadcast(keys)
     return keys
