@@ -98,3 +98,24 @@ def test_assembly_steps(spark, data_root, scale):
     assert sorted(tuple(r) for r in FD.last_row_wins(rp).collect()) == sorted(bruteforce.card_row_wins(rows))
     assert sorted((tuple(r) for r in FD.bet_type_fill(rp).collect()), key=repr) == sorted(
         bruteforce.payout_rows_filled(rows), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_long_table_operators_agree_with_in_array_rules(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from racetables.operators import fields as FD
+    from racetables.operators import longform as LF
+
+    folder = os.path.join(data_root, scale)
+    rp = TB.race_pages(spark, folder)
+    races = A.race_extracts(rp)
+    key = ["jcd", "hd", "rno"]
+    rows = races.where(F.col("result").isNotNull()).select(*key, F.explode("result.payout_rows").alias("r")).select(
+        *key, "r.row_idx", "r.n_cells", "r.sets_type")
+    filled = LF.fill_down(rows, "sets_type", key, "row_idx", out="bet_type").select(*key, "row_idx", "n_cells", "bet_type")
+    assert sorted(filled.collect(), key=repr) == sorted(FD.bet_type_fill(rp).collect(), key=repr)
+    cards = races.where(F.col("card").isNotNull()).select(*key, F.explode("card.entries").alias("e")).select(
+        *key, "e.waku", "e.row_idx", "e.reg_no", "e.player_name", "e.branch", "e.age", "e.grade", "e.motor_no", "e.boat_no")
+    last = LF.last_per_key(cards, key + ["waku"], "row_idx").drop("row_idx")
+    assert sorted(last.collect()) == sorted(FD.entries(rp).collect())
