@@ -2,8 +2,11 @@
 
 Spark cannot parse real-world HTML (its ``xpath`` functions reject markup that is
 not well formed), so each executor turns a page into a flat, position-addressed
-digest with the standard library's ``html.parser``; every extraction rule is then
-an ordinary Spark column expression over that digest (see ``racetables.functions.dom``).
+digest; every extraction rule is then an ordinary Spark column expression over that
+digest (see ``racetables.functions.dom``).  The digest is built by a single-pattern
+regex tokenizer (:class:`_FastDigest`) that applies the same tree rules as the
+standard library's ``html.parser`` driving :class:`_DigestParser`, which is kept as
+its reference and is about half as fast.
 
 The digest of a page is a struct:
 
