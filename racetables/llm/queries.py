@@ -5,13 +5,14 @@ The folder holds the tables documents, labels, pages and embeddings as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetables.llm import bpe, exact_dups, lines, packing, warc
+from racetables.llm import bpe, exact_dups, html_text, licenses, lines, near_dups, packing, quality, topk, warc
 from racetables.llm.common import tokenizer_file, work_dir
 
 SEQUENCE_TOKENS = 2048
+MIN_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,54 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with their texts, and n_chars, as they are without lines that other documents keep."""
     cleaned = lines.drop_shared_lines(docs).drop("n_lines", "n_dropped")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first of its group of near copies, on shingles of four words."""
+    found = near_dups.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out() -> Column:
+    """A fifth of all documents, by their ids, from which no label is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score."""
+    judged = judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return judged.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with the column score."""
+    return quality.scores(docs.drop("score"), quality.fit(docs, labels, ~held_out()))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products for every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.as_integers(F.col("embedding"), 256).alias("vector"))
+    return topk.largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licenses.find_notices(_table(spark, data_dir, "documents"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` whose quality score is high enough."""
+    judged = quality.scores(docs, quality.fit(docs, labels, ~held_out()), score_col="_quality")
+    return judged.where(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
+
+
+def keep_first_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that have a near copy with a smaller id."""
+    found = near_dups.near_duplicates(docs)
+    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
