@@ -52,7 +52,9 @@ class Window(NamedTuple):
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    if len(words) < size:
+        return np.empty(0, np.uint64)
+    runs = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         runs = (runs ^ (runs >> np.uint64(29))) * _MULTIPLY[63] + words[k:len(words) - size + 1 + k]
     return (runs ^ (runs >> np.uint64(32))) * _MULTIPLY[62]
