@@ -31,13 +31,12 @@ def on_workers(df: DataFrame) -> DataFrame:
     return df
 
 
-
-
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task holds does not follow Spark's batch size."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()  # workers stay for later tasks
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

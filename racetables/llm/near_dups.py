@@ -53,9 +53,9 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes:
-    """64-bit hashes of words, remembered up to a fixed number."""
+    """64-bit hashes of words, remembered up to a fixed number for the length of a task."""
 
-    def __init__(self, room: int = 500_000):
+    def __init__(self, room: int = 200_000):
         self._known, self._room = {}, room
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
@@ -73,12 +73,9 @@ class WordHashes:
         return np.array(out, np.uint64)
 
 
-_words = WordHashes()
-
-
-def shingles(text: str, size: int) -> np.ndarray:
+def shingles(text: str, size: int, hashed: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; fewer words are one run."""
-    words = _words(_WORD.findall(text.encode().lower()))
+    words = hashed(_WORD.findall(text.encode().lower()))
     if not len(words):
         return words
     size = min(size, len(words))
@@ -109,10 +106,11 @@ def similarity(larger: np.ndarray, smaller: np.ndarray, size: np.ndarray, other:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = WordHashes()
         for batch in slices(batches):
             n, content, bands = [], [], []
             for text in batch.column(1).to_pylist():
-                found = shingles(text, size)
+                found = shingles(text, size, hashed)
                 n.append(len(found))
                 if len(found):
                     registers = sketch(found)[:BANDS * ROWS].astype(np.uint64).reshape(BANDS, ROWS)
@@ -129,8 +127,9 @@ def _sketches(size: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = WordHashes()
         for batch in slices(batches):
-            found = [shingles(t, size) for t in batch.column(1).to_pylist()]
+            found = [shingles(t, size, hashed) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sketch(f).tobytes() for f in found], pa.binary()),
                  pa.array([(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in found], pa.binary()), batch.column(2)], ["id", "sketch", "shingles", "buckets"])
