@@ -38,19 +38,6 @@ DIGEST_TYPE = StructType([
 ])
 
 
-def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Give the CPU-bound parse every core.
-
-    A large scan already has a task per file split and is returned unchanged, so no
-    HTML is shuffled; only a scan with fewer splits than the cluster has cores (a small
-    table in a few row groups) is spread round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def digest_pages(df: DataFrame, html_col: str = "html", out_col: str = "digest",
                  keep=markup.DEFAULT_TAGS, kind_col: str | None = None,
                  keep_by_kind: dict | None = None) -> DataFrame:
@@ -60,7 +47,7 @@ def digest_pages(df: DataFrame, html_col: str = "html", out_col: str = "digest",
     out = StructType(fields + [StructField(out_col, DIGEST_TYPE)])
     fn = functools.partial(markup.digest_batches, html_col=html_col, out_col=out_col, keep=keep,
                            kind_col=kind_col, keep_by_kind=keep_by_kind)
-    return spread_for_parse(df).mapInArrow(fn, out)
+    return df.mapInArrow(fn, out)
 
 
 def is_tag(e: Column, tag: str) -> Column:

@@ -3,10 +3,9 @@
 Spark cannot parse real-world HTML (its ``xpath`` functions reject markup that is
 not well formed), so each executor turns a page into a flat, position-addressed
 digest; every extraction rule is then an ordinary Spark column expression over that
-digest (see ``racetables.functions.dom``).  The digest is built by a single-pattern
-regex tokenizer (:class:`_FastDigest`) that applies the same tree rules as the
-standard library's ``html.parser`` driving :class:`_DigestParser`, which is kept as
-its reference and is about half as fast.
+digest (see ``racetables.functions.dom``).  The standard library's ``html.parser``
+drives :class:`_DigestParser`.  Pages with nothing but plainly well-formed markup, as
+nearly all are, take a faster way to the same digest (:class:`_PlainDigest`).
 
 The digest of a page is a struct:
 
@@ -185,100 +184,109 @@ class _DigestParser(HTMLParser):
         return error
 
 
-# One pass of a single compiled pattern over the page: comments, tags (attributes may
-# quote '>'), declarations and processing instructions; the gaps are text.
-_TOKEN = re.compile(
-    r"<!--.*?(?:--!?>|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<![^>]*>|<\?[^>]*>",
-    re.S,
+# Markup that every reader takes the same way.  An attribute value may be quoted; unquoted
+# values have no slash, which could also close the tag.
+_TAG = re.compile(
+    r"<(?:!--(?!-?>)(?:(?!--).)*-->"
+    r"|!doctype[^<>\[\]\"']*>"
+    r"|/([a-z][a-z0-9]*)[\t\n\r\f ]*>"
+    r"|([a-z][a-z0-9]*)((?:[\t\n\r\f ]+[a-z][a-z0-9:_-]*(?:=(?:\"[^\"]*\"|'[^']*'|[^\s\"'<>=`/]+))?)*)[\t\n\r\f ]*(/?)>)",
+    re.S | re.I,
 )
-_ATTR = re.compile(
-    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
-)
-_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in ("script", "style")}
-
-
-class _FastDigest(_DigestParser):
-    """The same tree rules as :class:`_DigestParser`, fed by one regex scan instead of
-    ``html.parser``'s character loop (several times faster on large pages)."""
+_ATTRIBUTE = re.compile(r"[\t\n\r\f ]([a-z][a-z0-9:_-]*)(?:=(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'<>=`/]+)))?", re.I)
+_RAW_END = {t: re.compile(rf"</{t}[\t\n\r\f />]", re.I) for t in ("script", "style")}
+# Elements in which some readers take markup for text.
+_TEXT_ONLY = frozenset("title textarea xmp iframe noembed noframes noscript plaintext svg math".split())
 
-    def __init__(self, keep):
-        self.keep = keep
-        self.texts = []
-        self.tag, self.cls, self.href, self.src = [], [], [], []
-        self.end, self.t0, self.t1, self.txt = [], [], [], []
-        self.stack = []
-        self.pending = []
-        self.hidden = 0
-        self.open_kept = 0
 
-    def _text(self, raw):
-        if raw and not self.hidden and self.open_kept:
-            self.pending.append(unescape(raw) if "&" in raw else raw)
+class _PlainDigest(_DigestParser):
+    """The digest of a page with plainly well-formed markup, several times faster than
+    ``html.parser`` reads it.  ``run`` gives up (False) at the first construct that is
+    anything else; the page then belongs to :class:`_DigestParser`."""
 
     def run(self, html):
-        pos, n = 0, len(html)
-        search = _TOKEN.search
-        while pos < n:
-            m = search(html, pos)
-            if m is None:
-                self._text(html[pos:])
-                break
-            if m.start() > pos:
-                self._text(html[pos:m.start()])
-            pos = m.end()
-            name = m.group(2)
-            if name is None:
-                self._flush()
-                continue
-            name = name.lower()
-            if m.group(1):
-                self.handle_endtag(name)
-                continue
-            rest = m.group(3)
-            attrs = []
-            closing = False
-            keep = self.keep is None or name in self.keep
-            if rest and (keep or rest.rstrip().endswith("/")):
-                body = " " + rest + ">"
-                last = 0
-                for a in _ATTR.finditer(body):
-                    if a.end() == a.start():
-                        continue
-                    last = a.end()
-                    k, v = a.group(1), a.group(3) or ""
-                    if v[:1] in ("'", '"') and v[-1:] == v[:1] and len(v) > 1:
-                        v = v[1:-1]
-                    attrs.append((k.lower(), unescape(v) if "&" in v else v))
-                closing = body[last:].lstrip().startswith("/>")
-            if closing:
-                self.handle_startendtag(name, attrs)
+        pos, size = 0, len(html)
+        while pos < size:
+            at = html.find("<", pos)
+            if at != pos:
+                self._text(html[pos:at] if at >= 0 else html[pos:])
+                if at < 0:
+                    break
+            found = _TAG.match(html, at)
+            if found is None:
+                return False
+            pos = found.end()
+            closed, opened, attributes, slash = found.groups()
+            if closed:
+                self.handle_endtag(closed.lower())
+            elif opened:
+                pos = self._open(html, pos, opened.lower(), attributes, slash)
+                if pos < 0:
+                    return False
             else:
-                self.handle_starttag(name, attrs)
-                if name in _RAW_END:
-                    e = _RAW_END[name].search(html, pos)
-                    stop = e.start() if e else n
-                    self._text(html[pos:stop])
-                    pos = stop
+                self._flush()
         self._flush()
         while self.stack:
             self._close(self.stack.pop())
-        return None
+        return True
+
+    def _open(self, html, pos, tag, attributes, slash):
+        """Take a start tag; returns where to read on, or -1 to give up."""
+        if tag in _TEXT_ONLY:
+            end = html.find("<", pos)
+            if slash or html[end:end + len(tag) + 3].lower() != f"</{tag}>":
+                return -1
+        if slash and attributes and html[pos - 3] not in "\t\n\r\f \"'":
+            return -1  # the slash may belong to an unquoted value
+        attrs = []
+        if attributes and (self.keep is None or tag in self.keep):
+            for name, double, single, bare in _ATTRIBUTE.findall(attributes):
+                value = double or single or bare
+                attrs.append((name.lower(), unescape(value) if "&" in value else value))
+        if slash:
+            if tag in _RAW_END:
+                return -1
+            self.handle_startendtag(tag, attrs)
+            return pos
+        self.handle_starttag(tag, attrs)
+        if tag in _RAW_END:
+            end = _RAW_END[tag].search(html, pos)
+            if end is None or "<!--" in html[pos:end.start()]:
+                return -1
+            self._text(html[pos:end.start()])
+            return end.start()
+        return pos
+
+    def _text(self, raw):
+        if raw and not self.hidden and self.open_kept:
+            self.pending.append(unescape(raw) if "&" in raw else raw)
+
+
+def digest_page(html, keep):
+    """The filled builder of one page, with ``error`` set to the fault that ended it early."""
+    plain = _PlainDigest(keep)
+    plain.error = None
+    try:
+        if plain.run(html):
+            return plain
+    except (ValueError, RecursionError):  # such as a character reference of thousands of digits
+        pass
+    full = _DigestParser(keep)
+    full.error = full.run(html)
+    return full
 
 
 def digest_html(html, keep=DEFAULT_TAGS):
     """Digest one page as a plain dict (``None`` for a missing page)."""
     if html is None:
         return None
-    p = _FastDigest(frozenset(keep) if keep is not None else None)
-    error = p.run(html)
+    p = digest_page(html, frozenset(keep) if keep is not None else None)
     els = [
         {"i": j, "tag": p.tag[j], "cls": p.cls[j], "href": p.href[j], "src": p.src[j],
          "end": p.end[j], "t0": p.t0[j], "t1": p.t1[j], "txt": p.txt[j]}
         for j in range(len(p.tag))
     ]
-    return {"texts": p.texts, "els": els, "error": error}
+    return {"texts": p.texts, "els": els, "error": p.error}
 
 
 def _offsets(lengths):
@@ -304,9 +312,7 @@ def digest_array(htmls, keep=DEFAULT_TAGS):
             continue
         p = seen.get(html)
         if p is None:
-            p = _FastDigest(keep)
-            p.error = p.run(html)
-            seen[html] = p
+            p = seen[html] = digest_page(html, keep)
         errors.append(p.error)
         valid.append(True)
         texts.extend(p.texts)

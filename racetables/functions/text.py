@@ -66,12 +66,12 @@ def iso_date(hd: Column) -> Column:
 def to_int(c: Column) -> Column:
     """Whole number of ASCII or full-width digits, else null."""
     folded = z2h(c)
-    return F.when(folded.rlike("^[0-9]{1,9}$"), folded.cast("int"))
+    return F.when(folded.rlike("^[0-9]+$"), folded.try_cast("int"))
 
 
 def to_long(c: Column) -> Column:
     folded = z2h(c)
-    return F.when(folded.rlike("^[0-9]{1,18}$"), folded.cast("long"))
+    return F.when(folded.rlike("^[0-9]+$"), folded.try_cast("long"))
 
 
 def to_decimal(c: Column, precision: int, scale: int) -> Column:

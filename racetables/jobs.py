@@ -89,7 +89,17 @@ def unposted_results(spark, data_dir):
 
 
 def layout_drift_report(spark, data_dir):
-    return Q.layout_drift_report(TB.race_pages(spark, data_dir))
+    return Q.layout_drift_report(TB.race_pages(spark, data_dir), TB.listing_pages(spark, data_dir))
+
+
+def page_parse_failures(spark, data_dir):
+    return Q.page_parse_failures(TB.all_pages(spark, data_dir).unionByName(TB.damaged_pages(spark, data_dir)))
+
+
+def page_index(spark, data_dir):
+    path = session.fresh_dir(spark, "page-index")
+    P.page_index(TB.all_pages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- race tables and their parts --------------------------------------------
@@ -333,8 +343,8 @@ def _complete_months(spark, data_dir) -> list[str]:
 
 
 def _busiest_year(spark, data_dir) -> int:
-    rt = race_table(spark, data_dir)
-    row = rt.groupBy(F.substring("date", 1, 4).alias("y")).count().orderBy(F.desc("count"), "y").first()
+    races = P.race_page_keys(TB.race_pages(spark, data_dir)).select("jcd", "hd", "rno").distinct()
+    row = races.groupBy(F.substring("hd", 1, 4).alias("y")).count().orderBy(F.desc("count"), "y").first()
     return int(row["y"]) if row else 2024
 
 

@@ -73,9 +73,9 @@ def lane_win_share(finishes: DataFrame) -> DataFrame:
 
 def payout_quantiles(payouts: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile payout per bet type."""
-    amounts = payouts.where(F.col("amount").rlike("^[0-9]{1,18}$")).select(
-        "bet_type", F.col("amount").cast("long").alias("a")
-    )
+    amounts = payouts.where(F.col("amount").rlike("^[0-9]+$")).select(
+        "bet_type", F.col("amount").try_cast("long").alias("a")
+    ).where(F.col("a").isNotNull())
     q = F.percentile_approx("a", [0.5, 0.9, 0.99], 10000)
     return amounts.groupBy("bet_type").agg(F.count("*").alias("n"), q.alias("q")).select(
         "bet_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

@@ -249,7 +249,8 @@ def race_table(race_pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _typed_payouts(payouts: Column, bet_type: str, field: str, kind: str) -> Column:
-    vals = F.transform(_of_type(payouts, bet_type), lambda p: p[field])
+    entries = _of_type(payouts, bet_type)
+    vals = F.when(F.size(entries) > 0, F.transform(entries, lambda p: p[field]))
     if kind == "long":
         return F.transform(vals, lambda v: T.to_long(v))
     if kind == "int":

@@ -25,7 +25,7 @@ def query_param(url: Column, name: str) -> Column:
 
 
 def whole_number(c: Column) -> Column:
-    return F.when(c.rlike("^[0-9]{1,9}$"), c.cast("int"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
 
 
 def is_usable(status: Column, html: Column) -> Column:
@@ -62,6 +62,12 @@ def latest_by_url(df: DataFrame, value_cols) -> DataFrame:
     )
 
 
+def page_index(pages: DataFrame) -> DataFrame:
+    """Every stored page row without its content, so that key-only jobs can skip the html."""
+    keyed = with_page_key(pages.withColumn("has_html", F.col("html").isNotNull()).drop("html"))
+    return keyed.select("url", "kind", "jcd", "hd", "rno", "fetched_at", "status", "has_html").distinct()
+
+
 def page_scan(pages: DataFrame) -> DataFrame:
     """One row per URL with a usable version: kind, race key and the latest html."""
     latest = latest_by_url(usable_pages(pages), ["html"])
@@ -95,8 +101,8 @@ select distinct url,
   regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind,
   case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
   case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
-  case when regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$') and contains(qs, '&rno=')
-       then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno,
+  case when regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]+$') and contains(qs, '&rno=')
+       then try_cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno,
   fetched_at, html
 from q
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from racetables.functions import dom
 from racetables.operators import assemble as A
+from racetables.operators import discovery as D
 from racetables.operators import extract as X
 from racetables.operators import pages as P
 
@@ -96,9 +97,27 @@ def unposted_results(race_pages: DataFrame) -> DataFrame:
     return latest.where(~F.col("v.posted")).select("url", "v.jcd", "v.hd", "v.rno", "fetched_at")
 
 
-def layout_drift_report(race_pages: DataFrame) -> DataFrame:
-    """Latest card and result pages whose markup departs from what the rules expect:
-    (url, kind, jcd, hd, rno, issue, observed, expected), one row per issue."""
+def page_parse_failures(pages: DataFrame) -> DataFrame:
+    """Usable page rows whose reading stopped early, with the fault and the race they belong to."""
+    keyed = P.with_page_key(P.usable_pages(pages)).select("url", "kind", "jcd", "hd", "rno", "fetched_at", "html")
+    failed = dom.digest_pages(keyed, keep=("table",)).where(F.col("digest.error").isNotNull())
+    return failed.select("url", "kind", "jcd", "hd", "rno", "fetched_at", F.col("digest.error").alias("fault")).distinct()
+
+
+def _lists_without_links(listing_pages: DataFrame) -> DataFrame:
+    """Latest day-index pages that link no meeting and result lists that link no race."""
+    latest = D.latest_link_rows(D.link_rows(listing_pages)).groupBy("url").agg(F.count("jcd").alias("links"))
+    usable = P.with_page_key(P.usable_pages(listing_pages)).where(F.col("kind").isin("index", "resultlist"))
+    pages = usable.select("url", "kind", "jcd", "hd", "rno").distinct().join(latest, "url", "left")
+    return pages.where(F.coalesce("links", F.lit(0)) == 0).select(
+        "url", "kind", "jcd", "hd", "rno", F.when(F.col("kind") == "index", "meeting_links").otherwise("race_links").alias("issue"),
+        F.lit(0).alias("observed"), F.lit(1).alias("expected"))
+
+
+def layout_drift_report(race_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Latest stored pages whose markup departs from what the rules expect:
+    (url, kind, jcd, hd, rno, issue, observed, expected), one row per issue.  For links of
+    listing pages, ``expected`` is the least number."""
     races = A.race_extracts(race_pages)
     card_checks = [
         ("card_rows", F.size("card.entries"), 6),
@@ -129,9 +148,8 @@ def layout_drift_report(race_pages: DataFrame) -> DataFrame:
         F.col("result.url").alias("url"), F.lit("raceresult").alias("kind"), "jcd", "hd", "rno",
         F.explode(issues("result", result_checks)).alias("x"),
     )
-    return card.unionByName(result).select(
-        "url", "kind", "jcd", "hd", "rno", "x.issue", "x.observed", "x.expected"
-    )
+    races = card.unionByName(result).select("url", "kind", "jcd", "hd", "rno", "x.issue", "x.observed", "x.expected")
+    return races.unionByName(_lists_without_links(listing_pages))
 
 
 # Reference SQL (DuckDB) for fetch_status_report over views race_pages, listing_pages.

@@ -66,6 +66,10 @@ class Store:
     def typed(self) -> str:
         return os.path.join(self.root, "typed")
 
+    @property
+    def typed_ledger(self) -> str:
+        return os.path.join(self.root, "typed_ledger")
+
 
 def stored_rows(spark: SparkSession, store: Store) -> DataFrame:
     return S.read_store(spark, store.races).select(*schema.RACE_COLUMNS)
@@ -81,7 +85,7 @@ def stored_ledger(spark: SparkSession, store: Store, seed: DataFrame | None = No
 
 def stored_manifest(spark: SparkSession, store: Store, seed: DataFrame) -> DataFrame:
     if S._exists(spark, store.manifest):
-        return spark.read.schema(schema.MANIFEST).parquet(store.manifest)
+        return S.read_manifest(spark, store.manifest)
     return seed
 
 
@@ -96,8 +100,8 @@ def extend_manifest(spark: SparkSession, store: Store, listing_pages: DataFrame,
     )
     if S._exists(spark, store.manifest):
         merged = S.materialize(merged)  # rewritten from itself: cut the lineage first
-    merged.write.mode("overwrite").parquet(store.manifest)
-    return spark.read.schema(schema.MANIFEST).parquet(store.manifest)
+    S.write_manifest(merged, store.manifest)
+    return S.read_manifest(spark, store.manifest)
 
 
 def loadable(race_pages: DataFrame, races: DataFrame) -> DataFrame:
@@ -121,7 +125,8 @@ def merge_rows(spark: SparkSession, store: Store, new_rows: DataFrame, replace_m
     """Merge rows into their month partitions: a stored row is replaced by a new row
     with the same race_id and waku; other stored rows of those months stay.  With
     ``replace_months`` (yyyy-MM), those months are rebuilt from ``new_rows`` alone."""
-    new = S.with_year_month(new_rows.select(*schema.RACE_COLUMNS))
+    # The pages behind the new rows are parsed once.
+    new = S.materialize(S.with_year_month(new_rows.select(*schema.RACE_COLUMNS)))
     months = new.select("year", "month").distinct()
     if replace_months:
         rebuilt = spark.createDataFrame(
@@ -131,24 +136,36 @@ def merge_rows(spark: SparkSession, store: Store, new_rows: DataFrame, replace_m
     if not S._exists(spark, store.races):
         S.write_partitions(new, store.races)
         return
-    old = S.read_store(spark, store.races).join(months, ["year", "month"], "left_semi")
+    old, touched = S.read_store(spark, store.races), months.toDF("y", "m")
+    # Races without a valid date are in a partition of their own, whose year and month are null.
+    old = old.join(touched, old.year.eqNullSafe(touched.y) & old.month.eqNullSafe(touched.m), "left_semi")
     if replace_months:
         old = old.where(~F.format_string("%04d-%02d", "year", "month").isin(*replace_months))
     kept = old.join(new.select("race_id", "waku"), ["race_id", "waku"], "left_anti")
     # The store is rewritten from itself: cut the lineage first.
     merged = S.materialize(kept.unionByName(new))
-    if merged.take(1) or replace_months:
+    if merged.take(1):
         S.write_partitions(merged, store.races)
+    if replace_months:
+        left = {(r["year"], r["month"]) for r in merged.select("year", "month").distinct().collect()}
+        nothing = spark.createDataFrame([], schema.RACE_TABLE)
+        for year, month in sorted({(int(m[:4]), int(m[5:7])) for m in replace_months} - left):
+            nothing.write.mode("overwrite").parquet(os.path.join(store.races, f"year={year}", f"month={month}"))
 
 
 def merge_ledger(spark: SparkSession, store: Store, current: DataFrame, updates: DataFrame) -> DataFrame:
-    """New ledger state: ``updates`` replace the rows of their keys."""
+    """New ledger state: ``updates`` replace the rows of their keys.  Only the race months of
+    the updates are written again."""
+    month = F.substring("hd", 1, 6)
+    updates = updates.select(*[f.name for f in schema.LEDGER.fields])
+    stored = S._exists(spark, store.ledger)
+    if stored:
+        current = current.withColumn("ym", month).join(updates.select(month.alias("ym")).distinct(), "ym", "left_semi").drop("ym")
     keep = current.join(updates.select(*KEY), KEY, "left_anti")
-    merged = S.ledger_state(keep.unionByName(updates.select(*[f.name for f in schema.LEDGER.fields])))
-    if S._exists(spark, store.ledger):
+    merged = S.ledger_state(keep.unionByName(updates))
+    if stored:
         merged = S.materialize(merged)  # rewritten from itself: cut the lineage first
-    led = merged.withColumn("ym", F.substring("hd", 1, 6))
-    led.write.mode("overwrite").partitionBy("ym").parquet(store.ledger)
+    S.write_partitions(merged.withColumn("ym", month), store.ledger, ("ym",))
     return S.read_ledger_store(spark, store.ledger)
 
 
@@ -198,7 +215,8 @@ def ledger_write(spark: SparkSession, store: Store, race_pages: DataFrame, listi
                  seed_manifest: DataFrame, months, saved_at: _dt.datetime) -> DataFrame:
     """Commit the state of a load of ``months``: race rows first, then the ledger
     (one row per manifest race, done when it has rows), and the manifest."""
-    manifest = D.race_discovery(listing_pages, seed_manifest).where(D.in_months(F.col("hd"), months))
+    found = D.race_discovery(listing_pages, seed_manifest).where(D.in_months(F.col("hd"), months))
+    manifest = S.materialize(found.withColumn("listed_at", F.lit(saved_at).cast("timestamp")))
     keys = manifest.select(*KEY).distinct()
     rows = S.materialize(rows_for(race_pages, keys))
     loaded = loadable(race_pages, keys)
@@ -209,17 +227,32 @@ def ledger_write(spark: SparkSession, store: Store, race_pages: DataFrame, listi
     return S.read_ledger_store(spark, store.ledger).join(keys, KEY, "left_semi")
 
 
+def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` in place of everything stored at ``path``."""
+    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_cols).parquet(path)
+
+
+def restore_rows(spark: SparkSession, store: Store, race_pages: DataFrame, ledger: DataFrame, months) -> None:
+    """Add the rows of races of ``months`` that an earlier load did and the store lacks."""
+    done = C.done_keys(ledger).where(D.in_months(F.col("hd"), months))
+    named = done.withColumn("race_id", T.race_id(F.col("hd"), F.col("jcd"), F.col("rno")))
+    missing = S.materialize(named.join(stored_rows(spark, store).select("race_id").distinct(), "race_id", "left_anti"))
+    if not missing.isEmpty():
+        merge_rows(spark, store, rows_for(race_pages, missing))
+
+
 def full_rebuild(spark: SparkSession, store: Store, race_pages: DataFrame) -> DataFrame:
     """Typed race store from every stored page, partitioned by year and month (null
     for race dates that are not valid dates), with a ledger marking every race done.
     Returns (year, month, races, row_count) read back from the store."""
     typed = A.typed_race_table(race_pages)
     parts = typed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    S.write_partitions(parts, store.typed)
+    _replace(parts, store.typed, ["year", "month"])
     stored = S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE)
-    keys = P.race_page_keys(race_pages).select(*KEY).distinct()
-    led = keys.select(*KEY, F.lit(True).alias("done"), F.current_timestamp().alias("saved_at"))
-    led.withColumn("ym", F.substring("hd", 1, 6)).write.mode("overwrite").partitionBy("ym").parquet(store.ledger)
+    loaded = P.race_page_keys(race_pages).groupBy(*KEY).agg(F.max("fetched_at").alias("saved_at"))
+    led = loaded.select(*KEY, F.lit(True).alias("done"), "saved_at", F.substring("hd", 1, 6).alias("ym"))
+    _replace(led, store.typed_ledger, ["ym"])
     return stored.groupBy("year", "month").agg(
         F.count_distinct("race_id").alias("races"), F.count("*").alias("row_count")
     )
@@ -271,6 +304,7 @@ def backfill_step(spark: SparkSession, store: Store, race_pages: DataFrame, list
     try:
         prog = incremental_load(spark, store, race_pages, listing_pages, seed_manifest, seed_ledger,
                                 [target], as_of, resume=resume).collect()
+        restore_rows(spark, store, race_pages, stored_ledger(spark, store), [target])
         complete = bool(prog and prog[0]["is_complete"])
         outcome, exit_code, error = ("complete" if complete else "partial"), (0 if complete else 2), None
     except Exception as exc:  # the step reports a failed load instead of raising
@@ -334,6 +368,7 @@ def collect_months(spark: SparkSession, store: Store, race_pages: DataFrame, lis
     prog = {r["month"]: bool(r["is_complete"]) for r in incremental_load(
         spark, store, race_pages, listing_pages, seed_manifest, seed_ledger, process, as_of,
         resume=resume).collect()}
+    restore_rows(spark, store, race_pages, stored_ledger(spark, store), process)
     written = {r["month"]: int(r["row_count"]) for r in
                S.csv_month_sink(stored_rows(spark, store), store.csv, process).collect()}
     stopped = len(process) < len(labels)

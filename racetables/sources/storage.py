@@ -57,6 +57,7 @@ def csv_month_sink(race_table: DataFrame, path: str, months=None) -> DataFrame:
     rows = race_table.select(*schema.RACE_COLUMNS).withColumn("month", _month_col())
     if months is not None:
         rows = rows.where(F.col("month").isin(*months))
+    rows = materialize(rows)  # the pages behind the rows are parsed once
     present = {r[0] for r in rows.select("month").distinct().collect()}
     wanted = sorted(set(months) if months is not None else present)
     # A month is small (a few thousand races), so each month is one task and one file.
@@ -121,6 +122,7 @@ def csv_year_sink(race_table: DataFrame, path: str, year: int, months, complete_
     rows = race_table.select(*schema.RACE_COLUMNS).withColumn("month", _month_col()).where(
         F.col("month").isin(*labels)
     )
+    rows = materialize(rows)  # the pages behind the rows are parsed once
     n = rows.count()
     write = len(labels) > 1 and set(labels) <= set(complete_months) and n > 0
     if write:
@@ -144,9 +146,10 @@ def with_year_month(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols=("year", "month")) -> None:
-    """Replace exactly the partitions present in ``df``."""
+    """Replace exactly the partitions present in ``df``.  Large partitions are written by
+    several tasks."""
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -249,7 +252,17 @@ def commit_load(rows: DataFrame, ledger_rows: DataFrame, store_path: str, ledger
     led = ledger_rows.withColumn("ym", F.substring("hd", 1, 6))
     write_partitions(led, ledger_path, ("ym",))
     if manifest is not None and manifest_path is not None:
-        manifest.write.mode("overwrite").parquet(manifest_path)
+        write_manifest(manifest, manifest_path)
+
+
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    """Replace the race months that ``manifest`` has keys of."""
+    rows = manifest.select(*[f.name for f in schema.MANIFEST.fields])
+    write_partitions(rows.withColumn("ym", F.substring("hd", 1, 6)), path, ("ym",))
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(path).select(*[f.name for f in schema.MANIFEST.fields])
 
 
 def read_ledger_store(spark: SparkSession, path: str) -> DataFrame:

@@ -14,8 +14,14 @@ def _path(base: str, name: str) -> str:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Stored pages ``(url, status, fetched_at, html)`` from one Parquet path."""
-    return spark.read.schema(schema.PAGES).parquet(path)
+    """Stored pages ``(url, status, fetched_at, html)`` from one Parquet path.
+
+    Parsing them takes much longer than reading them, so a table with fewer file splits
+    than the cluster has cores is dealt over all cores.  The splits of the bare scan are
+    known without running a job."""
+    pages = spark.read.schema(schema.PAGES).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
 
 
 def race_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +32,11 @@ def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, _path(data_dir, "listing_pages"))
 
 
+def damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race cards and results that arrived damaged."""
+    return read_pages(spark, _path(data_dir, "damaged_pages"))
+
+
 def all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_pages(spark, data_dir).unionByName(listing_pages(spark, data_dir))
 

@@ -63,19 +63,22 @@ def stream_load(spark: SparkSession, landing: str, store: L.Store, checkpoint: s
     """Drain the page files in ``landing`` into the race store; returns the stored
     race table."""
     pages_path = os.path.join(store.root, "pages")
-    stamp = saved_at or _dt.datetime(1970, 1, 1)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _store_batch(df, pages_path, batch_id)
-        touched = P.race_page_keys(df).select(*KEY).distinct()
+        # A race is as fresh as its newest page.
+        touched = P.race_page_keys(df).groupBy(*KEY).agg(F.max("fetched_at").alias("saved_at"))
         months = [r[0] for r in touched.select(F.substring("hd", 1, 6)).distinct().collect()]
         if not months:
             return
         touched = S.materialize(touched)
         rows = S.materialize(L.rows_for(_stored_pages(spark, pages_path, months), touched))
         L.merge_rows(spark, store, rows)
-        updates = touched.select(*KEY, F.lit(True).alias("done"), F.lit(stamp).cast("timestamp").alias("saved_at"))
-        L.merge_ledger(spark, store, S.read_ledger_store(spark, store.ledger), updates)
+        stamp = F.lit(saved_at).cast("timestamp") if saved_at else F.col("saved_at")
+        ledger = S.read_ledger_store(spark, store.ledger)
+        updates = touched.select(*KEY, F.lit(True).alias("done"), stamp.alias("saved_at"))
+        earlier = ledger.join(touched.select(*KEY), KEY, "left_semi")
+        L.merge_ledger(spark, store, ledger, S.ledger_state(updates.unionByName(earlier)))
 
     query = (
         spark.readStream.schema(schema.PAGES)
@@ -96,23 +99,16 @@ def stream_discovery(spark: SparkSession, landing: str, store: L.Store, checkpoi
     page plus the seed manifest; returns (jcd, hd, rno, source).
 
     A batch parses only its own pages into discovery facts (links naming meetings and
-    race numbers, one row per fact, per page version); the store keeps the facts of
-    each URL's latest version, so the manifest is recomputed from that compact table
-    and no earlier page is parsed again."""
+    race numbers, one row per fact, per page version) and stores them as its own
+    partition.  The manifest is computed from the facts of each URL's latest version, so
+    no earlier page is parsed again and a stop at any point loses nothing."""
     links_path = os.path.join(store.root, "listing_links")
     manifest_path = os.path.join(store.root, "discovered_manifest")
     link_schema = "url string, fetched_at timestamp, kind string, jcd string, hd string, rno int"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = D.link_rows(df)
-        if S._exists(spark, links_path):
-            old = spark.read.schema(link_schema).parquet(links_path)
-            latest = S.materialize(D.latest_link_rows(old.unionByName(new)))
-        else:
-            latest = D.latest_link_rows(new)
-        latest.write.mode("overwrite").parquet(links_path)
-        stored = spark.read.schema(link_schema).parquet(links_path)
-        D.discovery_from_links(stored, seed_manifest).write.mode("overwrite").parquet(manifest_path)
+        # A batch that is run again after a stop replaces its own facts only.
+        S.write_partitions(D.link_rows(df).withColumn("batch", F.lit(batch_id)), links_path, ("batch",))
 
     query = (
         spark.readStream.schema(schema.PAGES)
@@ -124,6 +120,8 @@ def stream_discovery(spark: SparkSession, landing: str, store: L.Store, checkpoi
         .start()
     )
     query.awaitTermination()
-    if not S._exists(spark, manifest_path):
+    if not S._exists(spark, links_path):
         return D.race_discovery(spark.createDataFrame([], schema.PAGES), seed_manifest)
+    facts = spark.read.schema(link_schema + ", batch int").option("basePath", links_path).parquet(links_path).drop("batch")
+    D.discovery_from_links(D.latest_link_rows(facts), seed_manifest).write.mode("overwrite").parquet(manifest_path)
     return spark.read.parquet(manifest_path)

@@ -111,12 +111,12 @@ def test_layout_drift_flags_departing_pages(spark, race):
 
     pages, _ = race
     issues = {(r["kind"], r["issue"]): (r["observed"], r["expected"])
-              for r in Q.layout_drift_report(golden.pages(spark, pages)).collect()}
+              for r in Q.layout_drift_report(golden.pages(spark, pages), golden.pages(spark, [])).collect()}
     # the made-up card has accepted rows for lanes 1 and 4 (twice) only
     assert issues[("racelist", "card_rows")] == (3, 6)
     assert issues[("racelist", "card_lanes")] == (2, 6)
     assert issues[("raceresult", "finish_rows")] == (2, 6)
     assert issues[("raceresult", "weather_fields")] == (1, 5)
     assert ("raceresult", "result_tables") not in issues
-    clean = Q.layout_drift_report(golden.pages(spark)).where("kind = 'racelist'").count()
+    clean = Q.layout_drift_report(golden.pages(spark), golden.pages(spark, [])).where("kind = 'racelist'").count()
     assert clean == 2  # the golden card has one accepted row of one lane

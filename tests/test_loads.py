@@ -171,3 +171,71 @@ def test_discovery_from_link_rows_equals_page_discovery(spark, data_root):
         lp, man = TB.listing_pages(spark, folder), TB.stored_manifest(spark, folder)
         via_links = D.discovery_from_links(D.latest_link_rows(D.link_rows(lp)), man)
         assert sorted(via_links.collect()) == sorted(D.race_discovery(lp, man).collect())
+
+
+def _as_of():
+    return dt.date(2027, 1, 9)
+
+
+def _moved(pages, race, hd):
+    """Made up: the pages of one race again, under another date."""
+    own = pages.where(F.col("url").contains(f"hd={race['hd']}") & F.col("url").contains(f"jcd={race['jcd']}&"))
+    return own.withColumn("url", F.regexp_replace("url", r"hd=\d+", f"hd={hd}"))
+
+
+def test_merge_keeps_races_with_other_invalid_dates(spark, sf, workdir):
+    rp, store = TB.race_pages(spark, sf), L.Store(workdir)
+    race = L.loadable(rp, A.race_keys(rp)).orderBy("hd", "jcd").first()
+    one, two = (A.race_table(_moved(rp, race, hd)) for hd in ("20240230", "20240231"))
+    L.merge_rows(spark, store, one)
+    L.merge_rows(spark, store, two)
+    assert {r["date"] for r in L.stored_rows(spark, store).select("date").distinct().collect()} == {"2024-02-30", "2024-02-31"}
+
+
+def test_rebuilt_month_without_rows_is_empty_and_others_stay(spark, sf, workdir):
+    rp, store = TB.race_pages(spark, sf), L.Store(workdir)
+    table = A.race_table(rp)
+    L.merge_rows(spark, store, table)
+    months = [r[0] for r in table.select(F.substring("date", 1, 7)).distinct().orderBy(F.col("substring(date, 1, 7)")).collect()]
+    L.merge_rows(spark, store, table.limit(0), replace_months=months[:1])
+    left = L.stored_rows(spark, store).select(F.substring("date", 1, 7)).distinct().collect()
+    assert sorted(r[0] for r in left) == months[1:]
+
+
+def test_collected_month_holds_races_done_earlier(spark, sf, workdir):
+    rp, lp = TB.race_pages(spark, sf), TB.listing_pages(spark, sf)
+    man, led = TB.stored_manifest(spark, sf), TB.race_ledger(spark, sf)
+    best = C.done_keys(led).join(L.loadable(rp, C.done_keys(led)), L.KEY, "left_semi").groupBy(F.substring("hd", 1, 6).alias("m")).count().orderBy(F.desc("count"), "m").first()["m"]
+    label = f"{best[:4]}-{best[4:]}"
+    store = L.Store(workdir)
+    got = L.collect_months(spark, store, rp, lp, man, led, int(best[:4]), [int(best[4:])], _as_of()).collect()
+    known = L.stored_manifest(spark, store, man).select(*L.KEY).unionByName(C.done_keys(led)).distinct()
+    want = L.loadable(rp, known).where(F.substring("hd", 1, 6) == best).count() * 6
+    assert [(r["month"], r["row_count"]) for r in got] == [(label, want)]
+
+
+def test_ledger_write_of_one_month_keeps_the_others(spark, sf, workdir):
+    rp, lp, man = TB.race_pages(spark, sf), TB.listing_pages(spark, sf), TB.stored_manifest(spark, sf)
+    store, months = L.Store(workdir), [r[0] for r in man.select(F.substring("hd", 1, 6)).distinct().orderBy("substring(hd, 1, 6)").limit(2).collect()]
+    for m in months:
+        L.ledger_write(spark, store, rp, lp, man, [f"{m[:4]}-{m[4:]}"], dt.datetime(2027, 1, 9)).collect()
+    for table in (L.stored_manifest(spark, store, man), S.read_ledger_store(spark, store.ledger)):
+        assert sorted(r[0] for r in table.select(F.substring("hd", 1, 6)).distinct().collect()) == months
+
+
+def test_full_rebuild_leaves_the_text_store_to_its_loads(spark, sf, workdir):
+    rp, store = TB.race_pages(spark, sf), L.Store(workdir)
+    first = sorted(L.full_rebuild(spark, store, rp).collect(), key=str)
+    newest = rp.agg(F.max("fetched_at")).first()[0]
+    assert spark.read.parquet(store.typed_ledger).agg(F.max("saved_at")).first()[0] <= newest
+    assert not S._exists(spark, store.ledger)
+    half = rp.where(F.col("url").contains("jcd=12"))
+    assert len(L.full_rebuild(spark, store, half).collect()) < len(first)
+
+
+def test_streamed_races_are_not_stale(spark, sf, workdir):
+    rp, store = TB.race_pages(spark, sf), L.Store(os.path.join(workdir, "store"))
+    landing = os.path.join(workdir, "landing")
+    rp.write.parquet(landing)
+    ST.stream_load(spark, landing, store, os.path.join(workdir, "cp"), files_per_batch=100)
+    assert L.late_page_upsert(spark, store, rp, TB.race_ledger(spark, sf)).count() == 0

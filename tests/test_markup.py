@@ -52,7 +52,7 @@ def test_digest_array_matches_per_page_digest():
 
 
 def test_fast_tokenizer_agrees_with_html_parser():
-    from racetables.functions.markup import _DigestParser, _FastDigest
+    from racetables.functions.markup import DEFAULT_TAGS, _DigestParser, digest_page
 
     # made-up fragments with awkward markup
     pages = [
@@ -63,13 +63,24 @@ def test_fast_tokenizer_agrees_with_html_parser():
         "<!DOCTYPE html><?xml v?><div>t<a href>1</a><a href=''>2</a><div\nclass=\"a\"\n>x</div></span >",
     ]
 
-    def run(cls, html):
-        p = cls(None)
-        p.run(html)
-        return (p.texts, p.tag, p.cls, p.href, p.src, p.end, p.t0, p.t1)
+    # made-up damage: stray and unclosed quotes, marked sections, endless references
+    pages += [
+        "<table><tr><td title=it's>A</td><td>B</td></tr></table>",
+        '<table><tr><td class="a"">A</td><td class="b>B</td></tr></table><td>C',
+        "<div>a<![CDATA[<td>x</td>]]>b</div>",
+        "<div>ok</div><div>&#" + "9" * 5000 + ";</div>",
+        "<script>never closed <td>x</td>",
+    ]
+
+    def facts(p):
+        return (p.texts, p.tag, p.cls, p.href, p.src, p.end, p.t0, p.t1, p.error)
 
     for html in pages:
-        assert run(_FastDigest, html) == run(_DigestParser, html)
+        for keep in (None, frozenset(DEFAULT_TAGS)):
+            full = _DigestParser(keep)
+            full.error = full.run(html)
+            assert facts(digest_page(html, keep)) == facts(full)
+    assert digest_page(pages[-2], None).error and digest_page(pages[-2], None).texts == ["ok"]
 
 
 def test_copies_in_a_batch_give_identical_digests():
