@@ -68,9 +68,10 @@ def test_typed_table_equals_plain_python_facts(spark, data_root, scale):
         assert (r["motor_no"], r["boat_no"]) == (lane.get("motor"), lane.get("boat")), r["race_id"]
         assert (r["st"], r["st_flag"]) == (lane.get("st"), lane.get("flag")), r["race_id"]
         assert r["finish_code"] == lane.get("finish_code"), r["race_id"]
-        race = races.get(key, {"temp": None, "kakuren": None, "fukusho": None})
+        race = races.get(key, {"temp": None, "kakuren": [], "fukusho": []})
         assert r["temp"] == race["temp"], r["race_id"]
-        assert list(r["kakuren_payouts"]) == race["kakuren"] and list(r["fukusho_wakus"]) == race["fukusho"]
+        # A race without such payouts has a null, not an empty list.
+        assert r["kakuren_payouts"] == (race["kakuren"] or None) and r["fukusho_wakus"] == (race["fukusho"] or None)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
