@@ -397,6 +397,15 @@ def backfill_step(spark, data_dir):
     )
 
 
+def half_month_load(spark, data_dir):
+    store = L.Store(session.fresh_dir(spark, "store"))
+    return L.half_month_load(
+        spark, store, TB.race_pages(spark, data_dir), TB.listing_pages(spark, data_dir),
+        TB.stored_manifest(spark, data_dir), _ledger(spark, data_dir),
+        None, S.as_timestamp(collection_as_of(spark, data_dir)),
+    )
+
+
 def collect_months(spark, data_dir):
     store = L.Store(session.fresh_dir(spark, "store"))
     year = _busiest_year(spark, data_dir)

@@ -227,6 +227,32 @@ def ledger_write(spark: SparkSession, store: Store, race_pages: DataFrame, listi
     return S.read_ledger_store(spark, store.ledger).join(keys, KEY, "left_semi")
 
 
+def half_month_load(spark: SparkSession, store: Store, race_pages: DataFrame, listing_pages: DataFrame,
+                    seed_manifest: DataFrame, seed_ledger: DataFrame, months, saved_at: _dt.datetime) -> DataFrame:
+    """Load each month's pending races up to its halfway point, restore the rows of races done
+    earlier, and export the months whole.  ``months`` None means every month of the manifest.
+    Returns (month, total, taken, loaded, done, remaining, row_count)."""
+    keys = extend_manifest(spark, store, listing_pages, seed_manifest, saved_at).select(*KEY).distinct()
+    if months is None:
+        months = [r[0] for r in keys.select(T.month_of_hd(F.col("hd"))).distinct().collect()]
+    keys = S.materialize(keys.where(D.in_months(F.col("hd"), months)))
+    ledger = S.materialize(stored_ledger(spark, store, seed_ledger))
+    taken = S.materialize(C.pending_quota(keys, ledger, half=True).select(*KEY))
+    loaded = S.materialize(loadable(race_pages, taken))
+    merge_rows(spark, store, rows_for(race_pages, loaded))
+    restore_rows(spark, store, race_pages, ledger.join(keys, KEY, "left_semi"), months)
+    updates = loaded.select(*KEY, F.lit(True).alias("done"), F.lit(saved_at).cast("timestamp").alias("saved_at"))
+    done = C.done_keys(merge_ledger(spark, store, ledger, updates))
+    state = keys
+    for name, part in (("taken", taken), ("loaded", loaded), ("done", done)):
+        state = state.join(part.select(*KEY).distinct().withColumn(name, F.lit(1)), KEY, "left")
+    counts = state.groupBy(T.month_of_hd(F.col("hd")).alias("month")).agg(
+        F.count("*").alias("total"), *[F.count(c).alias(c) for c in ("taken", "loaded", "done")])
+    written = S.csv_month_sink(stored_rows(spark, store), store.csv, sorted(set(months))).select("month", "row_count")
+    return written.join(counts, "month", "left").fillna(0).select(
+        "month", "total", "taken", "loaded", "done", (F.col("total") - F.col("done")).alias("remaining"), "row_count")
+
+
 def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` in place of everything stored at ``path``."""
     writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -239,3 +239,22 @@ def test_streamed_races_are_not_stale(spark, sf, workdir):
     rp.write.parquet(landing)
     ST.stream_load(spark, landing, store, os.path.join(workdir, "cp"), files_per_batch=100)
     assert L.late_page_upsert(spark, store, rp, TB.race_ledger(spark, sf)).count() == 0
+
+
+def test_half_load_takes_the_quota_and_exports_whole_months(spark, sf, workdir):
+    rp, lp = TB.race_pages(spark, sf), TB.listing_pages(spark, sf)
+    man, led = TB.stored_manifest(spark, sf), TB.race_ledger(spark, sf)
+    store = L.Store(workdir)
+    got = {r["month"]: r for r in L.half_month_load(spark, store, rp, lp, man, led, None, dt.datetime(2027, 1, 9)).collect()}
+    known = L.stored_manifest(spark, store, man).select(*L.KEY).distinct().cache()
+    month = F.concat_ws("-", F.substring("hd", 1, 4), F.substring("hd", 5, 2)).alias("m")
+    count = lambda df: {r["m"]: r["count"] for r in df.groupBy(month).count().collect()}
+    quota, total = C.pending_quota(known, led, half=True), count(known)
+    taken, loaded = count(quota), count(L.loadable(rp, quota))
+    before = C.done_keys(led).join(known, L.KEY, "left_semi")
+    done = before.unionByName(L.loadable(rp, quota)).distinct()
+    rows, finished = count(L.loadable(rp, done)), count(done)
+    assert set(got) == set(total)
+    for m, r in got.items():
+        want = (total[m], taken.get(m, 0), loaded.get(m, 0), finished.get(m, 0), total[m] - finished.get(m, 0), 6 * rows.get(m, 0))
+        assert (r["total"], r["taken"], r["loaded"], r["done"], r["remaining"], r["row_count"]) == want, m
