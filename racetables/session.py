@@ -25,10 +25,11 @@ def apply_recommended(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: the one that ``spark.checkpoint.dir`` names, else one in
+    the warehouse, which a cluster also keeps on shared storage."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
