@@ -12,6 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from racetables.session import shared_dir
+
 SLICE_ROWS = 256
 _SHIPPED: set[str] = set()  # applications whose workers have the package
 
@@ -40,11 +42,8 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run, under the shared folder that ``spark.checkpoint.dir`` names."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise RuntimeError("spark.checkpoint.dir is not set; this operator stores intermediate tables there")
-    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run, under the shared folder of the session."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
