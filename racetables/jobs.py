@@ -21,6 +21,7 @@ from racetables.operators import analytics as AN
 from racetables.operators import assemble as A
 from racetables.operators import coverage as C
 from racetables.operators import discovery as D
+from racetables.operators import extract as X
 from racetables.operators import fields as FD
 from racetables.operators import html as H
 from racetables.operators import pages as P
@@ -290,14 +291,24 @@ def payout_quantiles(spark, data_dir):
     return AN.payout_quantiles(payouts(spark, data_dir))
 
 
+def payout_returns(spark, data_dir):
+    return AN.payout_returns(payouts(spark, data_dir))
+
+
+def racer_form(spark, data_dir):
+    return AN.racer_form(FD.start_records(TB.race_pages(spark, data_dir)))
+
+
+def race_preview(spark, data_dir):
+    return AN.race_preview(typed_race_table(spark, data_dir))
+
+
 def racer_count_approx(spark, data_dir):
     return AN.racer_count_approx(entries(spark, data_dir))
 
 
 def start_timing_summary(spark, data_dir):
     races = A.race_extracts(TB.race_pages(spark, data_dir), FD.RESULT).where(F.col("result").isNotNull())
-    from racetables.operators import extract as X
-
     lanes = races.select(F.explode(X.lanes_last_wins(F.col("result.starts"))).alias("s"))
     return AN.start_timing_summary(lanes.select("s.course", "s.st_raw"))
 
@@ -388,6 +399,10 @@ def late_page_upsert(spark, data_dir):
     return L.late_page_upsert(spark, store, TB.race_pages(spark, data_dir), _ledger(spark, data_dir))
 
 
+def load_corrections(spark, data_dir):
+    return L.load_corrections(TB.race_pages(spark, data_dir), _ledger(spark, data_dir))
+
+
 def backfill_step(spark, data_dir):
     store = L.Store(session.fresh_dir(spark, "store"))
     return L.backfill_step(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racetables import schema
@@ -82,6 +82,53 @@ def payout_quantiles(payouts: DataFrame) -> DataFrame:
     )
 
 
+def payout_returns(payouts: DataFrame) -> DataFrame:
+    """Per venue, bet type and combination: how often it paid, and what a 100 yen bet on it in
+    every race with such a payout would have returned for each yen."""
+    paid = payouts.where(F.col("amount").rlike("^[0-9]+$")).withColumn("a", F.col("amount").try_cast("long")).where(F.col("a").isNotNull())
+    group = ["jcd", "bet_type"]
+    # One pass counts the races of each combination and of its whole bet type.
+    counted = paid.groupingSets([[*group, "combo"], group], *group, "combo").agg(
+        F.grouping("combo").alias("whole"), F.count_distinct("hd", "rno").alias("hits"), F.try_sum("a").alias("paid"))
+    races = F.max(F.when(F.col("whole") == 1, F.col("hits"))).over(Window.partitionBy(*group))
+    return counted.withColumn("races", races).where(F.col("whole") == 0).select(
+        *group, "combo", "races", "hits", "paid", (F.col("paid") / (100 * F.col("races"))).alias("return_rate"))
+
+
+def racer_form(start_rows: DataFrame, n: int = 10) -> DataFrame:
+    """Per start: the ranks and mean timing of the racer's last ``n`` starts at that venue, this
+    one included.
+
+    ``start_rows`` has jcd, hd, rno, waku, reg_no, rank (whole number or null) and ``st_raw``."""
+    recent = Window.partitionBy("reg_no", "jcd").orderBy("hd", "rno", "waku").rowsBetween(1 - n, 0)
+    return start_rows.where(F.col("reg_no") != "").select(
+        "reg_no", "jcd", "hd", "rno", "waku",
+        F.count("*").over(recent).cast("int").alias("window_starts"),
+        # Structs keep the places of missing ranks, which a list of plain values would drop.
+        F.collect_list(F.struct("rank")).over(recent)["rank"].alias("ranks"),
+        F.avg("rank").over(recent).alias("mean_rank"),
+        F.avg(start_seconds(F.col("st_raw"))).over(recent).alias("mean_st"))
+
+
+def race_preview(typed_races: DataFrame, days: int = 365) -> DataFrame:
+    """For every racer on a card: starts and top-two finishes of the ``days`` days before the race,
+    overall, from the same lane, and of the motor drawn at that venue."""
+    rows = typed_races.where(F.col("date").isNotNull()).withColumns({
+        "day": F.unix_date("date"), "started": F.col("course").isNotNull(),
+        "top": F.col("course").isNotNull() & F.col("rank").isin(1, 2)})
+
+    def record(prefix: str, *keys) -> dict[str, Column]:
+        before = Window.partitionBy(*keys).orderBy("day").rangeBetween(-days, -1)
+        return {f"{prefix}_starts": F.count_if("started").over(before), f"{prefix}_top_two": F.count_if("top").over(before)}
+
+    # Rows without a motor number need no history; by their race they stay spread out.
+    motor = record("motor", "jcd", "motor_no", F.when(F.col("motor_no").isNull(), F.col("race_id")))
+    rows = rows.withColumns({name: F.when(F.col("motor_no").isNotNull(), c) for name, c in motor.items()})
+    rows = rows.where(F.col("reg_no").isNotNull()).withColumns(record("racer", "reg_no")).withColumns(record("lane", "reg_no", "waku"))
+    return rows.select("race_id", "date", "waku", "reg_no", "racer_starts", "racer_top_two", "lane_starts", "lane_top_two",
+                       "motor_starts", "motor_top_two")
+
+
 def racer_count_approx(entries: DataFrame) -> DataFrame:
     """Approximate distinct racers entered per month (HyperLogLog++, 1% rsd)."""
     rows = entries.where(F.col("reg_no") != "")
@@ -90,13 +137,21 @@ def racer_count_approx(entries: DataFrame) -> DataFrame:
     )
 
 
+def _start_token(st_raw: Column) -> Column:
+    return F.regexp_extract(st_raw, r"(?U)^\s*(\S*)", 1)
+
+
+def start_seconds(st_raw: Column) -> Column:
+    """Timing of a regular start; null for flying and late starts and for other text."""
+    token = _start_token(st_raw)
+    return F.when(token.rlike(r"^([0-9]*\.[0-9]+|[0-9]+)$"), token.cast("double"))
+
+
 def start_timing_summary(start_rows: DataFrame) -> DataFrame:
     """Per course: starts, flying and late starts, mean timing of the others.
 
     ``start_rows`` has ``course`` and ``st_raw`` (the timing span's text) per lane."""
-    token = F.regexp_extract(F.col("st_raw"), r"(?U)^\s*(\S*)", 1)
-    numeric = token.rlike(r"^[0-9]*\.[0-9]+$") | token.rlike(r"^[0-9]+$")
-    value = F.when(~token.startswith("F") & ~token.startswith("L") & numeric, token.cast("double"))
+    token, value = _start_token(F.col("st_raw")), start_seconds(F.col("st_raw"))
     return start_rows.groupBy("course").agg(
         F.count("*").alias("starts"),
         F.count_if(token.startswith("F")).alias("flying"),

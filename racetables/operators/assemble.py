@@ -105,7 +105,11 @@ def page_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
 def race_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
     """One row per race with a usable card or result page: the latest version of each,
     as structs ``card`` and ``result`` (null when absent)."""
-    pe = page_extracts(race_pages, kinds)
+    return pair_pages(page_extracts(race_pages, kinds))
+
+
+def pair_pages(extracts: DataFrame, *more_keys: str) -> DataFrame:
+    """The latest card and result of each race, and of each value of ``more_keys``."""
     is_card = F.col("kind") == "racelist"
     is_result = F.col("kind") == "raceresult"
     version = F.struct("fetched_at", "url")
@@ -114,7 +118,7 @@ def race_extracts(race_pages: DataFrame, kinds=P.RACE_KINDS) -> DataFrame:
         "url", "fetched_at", "finish_rows", "starts", "payout_rows", "payouts",
         "conditions", "n_result_tables", "parse_error",
     )
-    return pe.groupBy("jcd", "hd", "rno").agg(
+    return extracts.groupBy("jcd", "hd", "rno", *more_keys).agg(
         F.max_by(card, F.when(is_card, version)).alias("card"),
         F.max_by(result, F.when(is_result, version)).alias("result"),
     )
@@ -221,10 +225,10 @@ LANE_TEXT_FIELDS = [
 ]
 
 
-def race_table_from(races: DataFrame) -> DataFrame:
-    """The 37-column text race table from per-race extracts."""
+def race_table_from(races: DataFrame, *more_columns: str) -> DataFrame:
+    """The 37-column text race table from per-race extracts, with ``more_columns`` of theirs."""
     with_attrs = races.select(
-        "jcd", "hd", "rno", "card", "result", *race_level_cols()
+        "jcd", "hd", "rno", "card", "result", *more_columns, *race_level_cols()
     )
     lanes = race_lanes(with_attrs)
     return lanes.select(
@@ -236,6 +240,7 @@ def race_table_from(races: DataFrame) -> DataFrame:
         F.col("waku"),
         *[_s(F.col(src)[name]).alias(name) for name, src in LANE_TEXT_FIELDS],
         *[F.col(c) for c in schema.RACE_LEVEL_COLUMNS],
+        *more_columns,
     )
 
 

@@ -47,6 +47,16 @@ def starts(race_pages: DataFrame) -> DataFrame:
     return _lanes(races, F.col("result.starts")).select(*KEY, "x.waku", "x.course", "x.st")
 
 
+def start_records(race_pages: DataFrame) -> DataFrame:
+    """Every start as printed, with the racer's number from the card and the rank, if any."""
+    races = A.race_extracts(race_pages).where(F.col("result").isNotNull())
+    lanes = races.select(*KEY, "card.entries", F.filter("result.finish_rows", lambda f: f["ok"]).alias("finishes"),
+                         F.explode(X.lanes_last_wins(F.col("result.starts"))).alias("s"))
+    return lanes.select(
+        *KEY, "s.waku", "s.course", "s.st_raw", X.last_per_lane(F.col("entries"), F.col("s.waku"))["reg_no"].alias("reg_no"),
+        T.to_int(X.last_per_lane(F.col("finishes"), F.col("s.waku"))["rank"]).alias("rank"))
+
+
 def payouts(race_pages: DataFrame) -> DataFrame:
     """Every accepted payout: bet type, position within the type, combination, amount."""
     races = A.race_extracts(race_pages, RESULT).where(F.col("result").isNotNull())

@@ -284,20 +284,22 @@ def full_rebuild(spark: SparkSession, store: Store, race_pages: DataFrame) -> Da
     )
 
 
+def refetched_races(race_pages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Done races with a page fetched after they were loaded:
+    (race_id, jcd, hd, rno, loaded_at, newest_page_at).  No HTML is parsed."""
+    loaded = ledger.where(F.col("done")).groupBy(*KEY).agg(F.max("saved_at").alias("loaded_at"))
+    newest = P.race_page_keys(race_pages).groupBy(*KEY).agg(F.max("fetched_at").alias("newest_page_at"))
+    return loaded.join(newest, KEY).where(F.col("newest_page_at") > F.col("loaded_at")).select(
+        T.race_id(F.col("hd"), F.col("jcd"), F.col("rno")).alias("race_id"), *KEY, "loaded_at", "newest_page_at")
+
+
 def late_page_upsert(spark: SparkSession, store: Store, race_pages: DataFrame,
                      seed_ledger: DataFrame) -> DataFrame:
     """Re-extract done races whose pages were fetched again after they were loaded and
     replace their rows; the ledger's save time advances to the newest page's.
     Returns (race_id, jcd, hd, rno, loaded_at, newest_page_at) per stale race."""
     ledger = stored_ledger(spark, store, seed_ledger)
-    loaded = ledger.where(F.col("done")).groupBy(*KEY).agg(F.max("saved_at").alias("loaded_at"))
-    newest = P.race_page_keys(race_pages).groupBy(*KEY).agg(F.max("fetched_at").alias("newest_page_at"))
-    stale = S.materialize(
-        loaded.join(newest, KEY).where(F.col("newest_page_at") > F.col("loaded_at")).select(
-            T.race_id(F.col("hd"), F.col("jcd"), F.col("rno")).alias("race_id"),
-            *KEY, "loaded_at", "newest_page_at",
-        )
-    )
+    stale = S.materialize(refetched_races(race_pages, ledger))
     rows = rows_for(race_pages, stale)
     merge_rows(spark, store, rows)
     updates = stale.select(*KEY, F.lit(True).alias("done"), F.col("newest_page_at").alias("saved_at"))
@@ -305,6 +307,44 @@ def late_page_upsert(spark: SparkSession, store: Store, race_pages: DataFrame,
     return stale
 
 
+def load_corrections(race_pages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every race-table value of a done race that pages fetched after its load changed:
+    (race_id, waku, column_name, loaded_value, current_value, loaded_at)."""
+    stale = S.materialize(refetched_races(race_pages, ledger).select(*KEY, "loaded_at"))
+    keys = S.bounded_keys(stale)
+    pages = P.race_page_keys(race_pages).join(keys, KEY, "left_semi").select("url", "status", "fetched_at", "html")
+    # A version that the load already had counts for both states of its race.
+    states = F.when(F.col("fetched_at") <= F.col("loaded_at"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    versions = A.page_extracts(pages).join(keys, KEY).withColumn("as_loaded", F.explode(states))
+    rows = A.race_table_from(A.pair_pages(versions, "as_loaded", "loaded_at"), "as_loaded", "loaded_at")
+    compared = schema.RACE_COLUMNS[schema.RACE_COLUMNS.index("reg_no"):]
+    values = F.struct(*compared)
+    both = rows.groupBy("race_id", "waku").agg(
+        F.max(F.when(F.col("as_loaded"), values)).alias("old"), F.max(F.when(~F.col("as_loaded"), values)).alias("new"),
+        F.max("loaded_at").alias("loaded_at"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col("old")[c], F.lit("")).alias("loaded_value"),
+                               F.col("new")[c].alias("current_value")) for c in compared])
+    changed = F.filter(pairs, lambda p: p["loaded_value"] != p["current_value"])
+    return both.select("race_id", "waku", "loaded_at", F.inline(changed)).select(
+        "race_id", "waku", "column_name", "loaded_value", "current_value", "loaded_at")
+
+
+def import_archive(spark: SparkSession, store: Store, csv_path: str, saved_at: _dt.datetime) -> DataFrame:
+    """Bring a folder of month CSVs into the store: values that an earlier tool wrote back with
+    guessed types get their text form again, rows go to their months, and the races are marked
+    done.  Of rows that repeat a race and lane, the greatest stays.  Returns the imported rows."""
+    found = S.restore_text(S.csv_scan(spark, csv_path))
+    row = F.max(F.struct(*schema.RACE_COLUMNS)).alias("r")
+    rows = S.materialize(found.groupBy("race_id", "waku").agg(row).select("r.*"))
+    merge_rows(spark, store, rows)
+    hd = F.expr("left(race_id, length(race_id) - length(jcd) - length(format_string('%02d', race_no)))")
+    races = rows.select("jcd", hd.alias("hd"), F.col("race_no").alias("rno")).distinct()
+    done = races.select(*KEY, F.lit(True).alias("done"), F.lit(saved_at).cast("timestamp").alias("saved_at"))
+    merge_ledger(spark, store, stored_ledger(spark, store), done)
+    imported = stored_rows(spark, store).join(rows.select("race_id", "waku"), ["race_id", "waku"], "left_semi")
+    return imported.select(*schema.RACE_COLUMNS)
+
+
 def backfill_step(spark: SparkSession, store: Store, race_pages: DataFrame, listing_pages: DataFrame,
                   seed_manifest: DataFrame, seed_ledger: DataFrame, run_history: DataFrame | None,
                   as_of: _dt.date, start: str = "2023-01", forced_year: int | None = None,

@@ -113,6 +113,25 @@ def csv_scan(spark: SparkSession, path: str, with_month: bool = False) -> DataFr
     return df if with_month else df.select(*schema.RACE_COLUMNS)
 
 
+# Columns whose whole numbers come back as '12.0' from a tool that guesses column types.
+WHOLE_NUMBERS = [
+    "reg_no", "age", "motor_no", "boat_no", "rank", "course", "wind_speed", "wave_height", "tansho_waku",
+    "sanrentan_payout", "sanrenpuku_payout", "niren_tan_payout", "niren_puku_payout", "tansho_payout",
+]
+
+
+def restore_text(rows: DataFrame) -> DataFrame:
+    """Race-table rows with the text form of values that were read with guessed types and written
+    back: venue '1' is '01' again where the race_id says so, timing '0.1' is '.10', and whole
+    numbers lose their '.0'.  Intact values stay as they are."""
+    date, number = F.replace(F.col("date"), F.lit("-"), F.lit("")), F.format_string("%02d", "race_no")
+    named = F.col("race_id").substr(F.length(date) + 1, F.length("race_id") - F.length(date) - F.length(number))
+    jcd = F.when(F.regexp_replace(named, "^0+(?=.)", "") == F.col("jcd"), named).otherwise(F.col("jcd"))
+    st = F.when(F.col("st").rlike(r"^0\.[0-9]{1,2}$"), F.rpad(F.col("st").substr(2, 3), 3, "0")).otherwise(F.col("st"))
+    whole = {c: F.regexp_replace(c, r"^(0|[1-9][0-9]*)\.0$", "$1") for c in WHOLE_NUMBERS}
+    return rows.withColumns({"jcd": jcd, "st": st, **whole})
+
+
 def csv_year_sink(race_table: DataFrame, path: str, year: int, months, complete_months) -> DataFrame:
     """Write the requested months of ``year`` as one CSV (``path/year=yyyy/``), only when
     more than one month is requested, all are complete and rows exist.  Returns

@@ -252,7 +252,7 @@ def latest_race_pages(page_rows):
 def long_tables(page_rows):
     """entries, finishes, starts, payouts, weather and technique rows."""
     out = {"entries": [], "finishes": [], "starts": [], "payouts": [], "weather": [], "winning_technique": [],
-           "start_raw": []}
+           "start_raw": [], "start_blocks": []}
     for key, slot in latest_race_pages(page_rows).items():
         if "racelist" in slot:
             for w, p in card_players(parse(slot["racelist"])).items():
@@ -263,6 +263,7 @@ def long_tables(page_rows):
             out["finishes"] += [key + (w, r, t) for w, (r, t) in finish.items()]
             out["starts"] += [key + (w, c, s) for w, (c, s, _) in starts.items()]
             out["start_raw"] += [(c, raw) for w, (c, _, raw) in starts.items()]
+            out["start_blocks"] += [key + (w, raw) for w, (_, _, raw) in starts.items()]
             for bet, items in pay.items():
                 out["payouts"] += [key + (bet, i, c, a) for i, (c, a) in enumerate(items)]
             out["weather"].append(key + tuple(wx[n] for n in ("temp", "weather", "wind_speed", "water_temp", "wave_height")))

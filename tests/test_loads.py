@@ -258,3 +258,21 @@ def test_half_load_takes_the_quota_and_exports_whole_months(spark, sf, workdir):
     for m, r in got.items():
         want = (total[m], taken.get(m, 0), loaded.get(m, 0), finished.get(m, 0), total[m] - finished.get(m, 0), 6 * rows.get(m, 0))
         assert (r["total"], r["taken"], r["loaded"], r["done"], r["remaining"], r["row_count"]) == want, m
+
+
+def test_import_archive_restores_text(spark, workdir):
+    # Made-up rows: the first race was written back with guessed types, the others are intact.
+    def row(race_id, jcd, number, **values):
+        known = {"race_id": race_id, "date": "2024-01-05", "jcd": jcd, "race_no": number, "waku": "1", **values}
+        return tuple(known.get(c, "") for c in schema.RACE_COLUMNS)
+
+    rows = [row("202401050103", "1", 3, reg_no="4012.0", st="0.1", rank="1.0", temp="12.0", tansho_payout="250.0"),
+            row("202401051204", "12", 4, reg_no="4013", st=".05", age="", wave_height="0"),
+            row("20240105105", "1", 5, reg_no="0042", st=".1")]
+    S.csv_month_sink(spark.createDataFrame(rows + rows[1:2], schema.RACE_TABLE), f"{workdir}/csv")
+    store = L.Store(f"{workdir}/store")
+    found = L.import_archive(spark, store, f"{workdir}/csv", dt.datetime(2024, 2, 1))
+    want = [row("202401050103", "01", 3, reg_no="4012", st=".10", rank="1", temp="12.0", tansho_payout="250"), *rows[1:]]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    done = L.stored_ledger(spark, store).where("done").select("jcd", "hd", "rno").collect()
+    assert sorted(map(tuple, done)) == [("01", "20240105", 3), ("1", "20240105", 5), ("12", "20240105", 4)]

@@ -7,7 +7,7 @@ import re
 import duckdb
 import pytest
 
-from racetables import jobs
+from racetables import jobs, schema
 
 import bruteforce
 
@@ -132,3 +132,88 @@ def test_approximate_reports_within_their_error(spark, folder, plain):
     assert est.keys() == racers.keys()
     for m, s in racers.items():
         assert abs(est[m] - len(s)) <= max(0.03 * len(s), 2)
+
+
+def timing(raw):
+    token = (raw.split() or [""])[0]
+    return float(token) if re.fullmatch(r"[0-9]*\.[0-9]+|[0-9]+", token) else None
+
+
+def mean(values):
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+def rounded(rows):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+
+def test_payout_returns(spark, folder, plain):
+    _, long = plain
+    races, hits, paid = (collections.defaultdict(set), collections.defaultdict(set), collections.Counter())
+    for jcd, hd, rno, bet, _, combo, amount in long["payouts"]:
+        if re.fullmatch(r"[0-9]+", amount):
+            races[jcd, bet].add((hd, rno))
+            hits[jcd, bet, combo].add((hd, rno))
+            paid[jcd, bet, combo] += int(amount)
+    want = [(*k, len(races[k[:2]]), len(h), paid[k], paid[k] / (100 * len(races[k[:2]]))) for k, h in hits.items()]
+    assert rounded(jobs.payout_returns(spark, folder).collect()) == rounded(want)
+
+
+def test_racer_form(spark, folder, plain):
+    _, long = plain
+    reg = {e[:4]: e[4] for e in long["entries"]}
+    rank = {f[:4]: int(f[4]) for f in long["finishes"]}
+    starts, want = collections.defaultdict(list), []
+    for s in sorted(long["start_blocks"]):
+        if reg.get(s[:4]):
+            last = starts[reg[s[:4]], s[0]]
+            last.append((rank.get(s[:4]), timing(s[4])))
+            ranks, times = zip(*last[-10:])
+            want.append((reg[s[:4]], *s[:4], len(ranks), list(ranks), mean(ranks), mean(times)))
+    assert rounded(jobs.racer_form(spark, folder).collect()) == rounded(want)
+
+
+def test_race_preview_counts_only_earlier_days(spark, folder):
+    rows = jobs.typed_race_table(spark, folder).select("race_id", "date", "waku", "reg_no", "jcd", "motor_no", "course", "rank").collect()
+    rows = [r for r in rows if r.date]
+    by = [collections.defaultdict(list) for _ in range(3)]
+
+    def keys(r):
+        return r.reg_no, (r.reg_no, r.waku), (r.jcd, r.motor_no)
+
+    for r in rows:
+        if r.course is not None:
+            for group, key in zip(by, keys(r)):
+                group[key].append((r.date, r["rank"] in (1, 2)))
+    want = []
+    for r in rows:
+        if r.reg_no is not None:
+            counts = []
+            for group, key in zip(by, keys(r)):
+                before = [top for day, top in group[key] if 1 <= (r.date - day).days <= 365]
+                counts += [len(before), sum(before)]
+            want.append((r.race_id, r.date, r.waku, r.reg_no, *counts[:4], *(counts[4:] if r.motor_no is not None else (None, None))))
+    assert rounded(jobs.race_preview(spark, folder).collect()) == rounded(want)
+
+
+def test_load_corrections(spark, folder, plain):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    pages = con.execute(f"select url, status, fetched_at::timestamp, html from read_parquet('{folder}/race_pages.parquet')").fetchall()
+    loaded = {tuple(r[:3]): r[3] for r in con.execute(
+        f"select jcd, hd, rno, max(saved_at)::timestamp from read_parquet('{folder}/race_ledger.parquet') where done group by all").fetchall()}
+
+    def race(url):
+        found = dict(re.findall(r"[?&](\w+)=([^&]*)", url))
+        return found.get("jcd"), found.get("hd"), int(found.get("rno", 0))
+
+    earlier = [p for p in pages if race(p[0]) in loaded and p[2] <= loaded[race(p[0])]]
+    old = {(r[0], r[5]): r for r in bruteforce.race_table(earlier)}
+    names, want = schema.RACE_COLUMNS, []
+    times = {f"{hd}{jcd}{rno:02d}": t for (jcd, hd, rno), t in loaded.items()}
+    for r in plain[0]:
+        if r[0] in times:
+            before = old.get((r[0], r[5]), [""] * len(names))
+            want += [(r[0], r[5], names[i], before[i], r[i], times[r[0]]) for i in range(6, len(names)) if before[i] != r[i]]
+    assert want and got(spark, folder, "load_corrections") == sorted(want)
