@@ -3,15 +3,17 @@
 All texts start in one group.  Each level splits the groups by the next bytes of the texts: a
 text alone in its group has no copy and leaves; texts that end together in a group are equal.
 Later levels read longer slices, since the few texts that are still in play mostly are copies.
-Texts are compared by their bytes throughout, so equality needs no digest.
+Texts are compared by their bytes throughout, so equality needs no digest; the one in the result
+is only carried along.
 
 Results in special cases: a null text equals an empty one; a null id counts as the smallest;
-rows that repeat an id count one by one, and all of them stay if that id stays.
+rows that repeat an id are judged one by one, and rows of one id with equal texts stay together.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,46 +31,35 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _id(name: str) -> Column:
-    return F.when(F.col(name) != _NO_ID, F.col(name))
-
-
-def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           first_bytes: int = FIRST_BYTES, growth: int = GROWTH) -> DataFrame:
-    """(``id_col``, keep_id, group_size) for every id whose text, but for the case of A-Z, another
-    row has too.  keep_id is the largest id of the group."""
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                first_bytes: int = FIRST_BYTES, growth: int = GROWTH) -> DataFrame:
+    """Per row of ``docs``: its id, keep_id (the largest id with the same text, but for the case of
+    A-Z), group_size, kept, and the SHA-256 of its normalised text."""
     folder = work_dir(docs.sparkSession, "exact-dups")
+    text = lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
     live = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.lit(0).cast("long").alias("group"),
-        lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).cast("binary").alias("rest"))
-    width, level, ended = first_bytes, 0, []
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row"),
+        F.sha2(text, 256).alias("text_sha256"), F.lit(0).cast("long").alias("group"), text.alias("rest"))
+    width, level, alone, ended = first_bytes, 0, [], []
+    key = ["group", "slice", "ends"]
     while True:
-        key = ["group", "slice", "ends"]
-        cut = live.select("id", "group", F.substring("rest", 1, width).alias("slice"),
+        cut = live.select("id", "row", "text_sha256", "group", F.substring("rest", 1, width).alias("slice"),
                           (F.octet_length("rest") <= width).alias("ends"),
                           F.expr(f"substring(rest, {width + 1})").alias("rest"))
-        groups = cut.groupBy(*key).agg(F.count("*").alias("n"), F.min("id").alias("into")).where("n > 1")
-        met = stored(cut.join(groups, key).select("id", F.col("into").alias("group"), "ends", "rest"), f"{folder}/level-{level}")
-        ended.append(met.where("ends").select("id", "group"))
-        live = met.where(~F.col("ends")).select("id", "group", "rest")
+        # A group is named by one of its rows, since ids can repeat.
+        groups = cut.groupBy(*key).agg(F.count("*").alias("n"), F.min("row").alias("into")).where("n > 1").select(*key, "into")
+        met = stored(cut.join(groups, key, "left").select(
+            "id", "row", "text_sha256", F.col("into").alias("group"), "ends",
+            F.when(F.col("into").isNotNull() & ~F.col("ends"), F.col("rest")).alias("rest")), f"{folder}/level-{level}")
+        alone.append(met.where("group is null").select("id", "text_sha256"))
+        ended.append(met.where("group is not null and ends").select("id", "text_sha256", F.lit(level).alias("level"), "group"))
+        live = met.where("group is not null and not ends").drop("ends")
         if live.isEmpty():
             break
         width, level = width * growth, level + 1
-    equal = ended[0]
-    for more in ended[1:]:
-        equal = equal.unionByName(more)
-    groups = equal.groupBy("group").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    # An id that repeats gets the largest group that one of its rows is in.
-    found = equal.join(groups, "group").groupBy("id").agg(F.max(F.struct("group_size", "keep_id")).alias("g"))
-    return found.select(_id("id").alias(id_col), _id("g.keep_id").alias("keep_id"), F.col("g.group_size").alias("group_size"))
-
-
-def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, keep_id, group_size, kept, and the SHA-256 of its normalised text."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.sha2(lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).cast("binary"), 256).alias("text_sha256"))
-    found = copies(docs, id_col, text_col).withColumnRenamed(id_col, "other")
-    joined = rows.join(found, rows.id.eqNullSafe(found.other), "left")
-    keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return joined.select(F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                         F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
+    equal = reduce(DataFrame.unionByName, ended)
+    groups = equal.groupBy("level", "group").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    single = reduce(DataFrame.unionByName, alone).withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
+    found = single.unionByName(equal.join(groups, ["level", "group"]).drop("level", "group"))
+    named = [F.when(F.col(c) != _NO_ID, F.col(c)).alias(name) for c, name in (("id", id_col), ("keep_id", "keep_id"))]
+    return found.select(*named, "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")

@@ -100,6 +100,14 @@ def test_exact_copies(spark):
     assert exact_dups.mark_copies(docs(spark, [])).count() == 0
 
 
+def test_rows_of_one_id_are_no_copies_if_their_texts_differ(spark):
+    a, b = "a" * 64, "b" * 64
+    texts = [a + "x", a + "x", b + "x", b + "x", a + "y", b + "y", a + "y", b + "y"]
+    found = exact_dups.mark_copies(docs(spark, texts, [None, None, None, None, 3, 3, 4, 5])).collect()
+    got = sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in found)
+    assert got == [(0, 0, 2, True)] * 4 + [(3, 4, 2, False), (3, 5, 2, False), (4, 4, 2, True), (5, 5, 2, True)]
+
+
 @pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "shard_keys": 2}])
 def test_shared_lines(spark, limits):
     common, other = "A line that many documents share, word for word", "Another of these lines, which only four documents have"
