@@ -46,9 +46,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         cut = live.select("id", "row", "text_sha256", "group", F.substring("rest", 1, width).alias("slice"),
                           (F.octet_length("rest") <= width).alias("ends"),
                           F.expr(f"substring(rest, {width + 1})").alias("rest"))
-        # A group is named by one of its rows, since ids can repeat.
+        # A group is named by one of its rows, since ids can repeat.  Groups are stored before the
+        # join, so that it has a shuffle of its own, in which Spark can split the rows of a large one.
         groups = cut.groupBy(*key).agg(F.count("*").alias("n"), F.min("row").alias("into")).where("n > 1").select(*key, "into")
-        met = stored(cut.join(groups, key, "left").select(
+        groups = stored(groups, f"{folder}/groups-{level}")
+        met = stored(cut.join(groups.hint("merge"), key, "left").select(
             "id", "row", "text_sha256", F.col("into").alias("group"), "ends",
             F.when(F.col("into").isNotNull() & ~F.col("ends"), F.col("rest")).alias("rest")), f"{folder}/level-{level}")
         alone.append(met.where("group is null").select("id", "text_sha256"))
@@ -58,7 +60,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             break
         width, level = width * growth, level + 1
     equal = reduce(DataFrame.unionByName, ended)
-    groups = equal.groupBy("level", "group").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(equal.groupBy("level", "group").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), f"{folder}/equal")
     single = reduce(DataFrame.unionByName, alone).withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
     found = single.unionByName(equal.join(groups, ["level", "group"]).drop("level", "group"))
     named = [F.when(F.col(c) != _NO_ID, F.col(c)).alias(name) for c, name in (("id", id_col), ("keep_id", "keep_id"))]
