@@ -46,7 +46,7 @@ def test_long_tables_equal_plain_python_build(spark, data_root, scale):
     expected = bruteforce.long_tables(rows)
     rp = TB.race_pages(spark, folder)
     for name, want in expected.items():
-        if name == "start_raw":
+        if name in ("start_raw", "start_blocks"):  # not jobs of their own
             continue
         got = sorted(tuple(r) for r in getattr(FD, name)(rp).collect())
         assert got == sorted(want), name
