@@ -6,6 +6,11 @@ windows, sized for each length of template, run over the whole text.  A window a
 that agree in one band of their MinHash signatures are compared: the template is found if the
 stretch around the window holds at least ``PERCENT`` of its shingles.  Every length of template
 gets as many bands as it takes to miss a present template with a probability below ``MISSED``.
+Of notices in the same place, the one of which the text has the largest share is reported, and of
+equal shares the longest.
+
+``SPDX-License-Identifier`` tags are read as such: every licence that the expression names is
+reported as the tag writes it, whether or not there is a template for it.
 
 Results in special cases: null, empty and wordless texts have no notices; rows that repeat an id
 are scanned one by one.
@@ -16,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +36,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MISSED = 1e-5
 _WORD = re.compile(r"[^\W_]+")
+_TAG = "spdx-license-identifier"
+_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+_TAGGED = re.compile(rf"(?i:{_TAG})[ \t]*:[ \t]*((?:\([ \t]*)*{_ID}(?:(?:[ \t]*\))*[ \t]+(?:AND|OR|WITH)[ \t]+(?:\([ \t]*)*{_ID})*)")
+_NAMED = re.compile(rf"(WITH[ \t]+)?({_ID})")
 _random = np.random.default_rng(42)
 _MULTIPLY = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -51,13 +60,15 @@ class Window(NamedTuple):
     least: np.ndarray  # the shingles that have those least hashes
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    if len(words) < size:
-        return np.empty(0, np.uint64)
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        runs = (runs ^ (runs >> np.uint64(29))) * _MULTIPLY[63] + words[k:len(words) - size + 1 + k]
-    return (runs ^ (runs >> np.uint64(32))) * _MULTIPLY[62]
+def _shingles(words: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
+    """By size, the hashes of all runs of so many words; a longer run's hash goes on from a shorter one's."""
+    runs, out = np.zeros(len(words), np.uint64), {}
+    for k in range(max(sizes, default=0)):
+        runs = runs[:max(0, len(words) - k)]
+        runs = (runs ^ (runs >> np.uint64(29))) * _MULTIPLY[63] + words[k:]
+        if k + 1 in sizes:
+            out[k + 1] = (runs ^ (runs >> np.uint64(32))) * _MULTIPLY[62]
+    return out
 
 
 def _hashed(words: list[str], known: dict[str, int]) -> np.ndarray:
@@ -79,7 +90,7 @@ def windows(notices: dict[str, list[str]], shingle_words: int = SHINGLE_WORDS, p
             words = _hashed(_WORD.findall(text.lower()), {})
             size = min(shingle_words, len(words))
             if size:
-                found = np.unique(_shingles(words, size))
+                found = np.unique(_shingles(words, [size])[size])
                 by_shape[size, len(found)].append(Template(name, found))
     out = []
     for (size, length), templates in sorted(by_shape.items()):
@@ -110,17 +121,17 @@ class Gate:
 
     def opens(self, shingles: np.ndarray) -> bool:
         few = shingles[self._seen[shingles >> np.uint64(48)]]
-        return len(few) > 0 and bool(np.isin(few, self._wanted).any())
+        return len(few) > 0 and bool((self._wanted[np.minimum(np.searchsorted(self._wanted, few), len(self._wanted) - 1)] == few).any())
 
 
 def scan(text: str, looked_for: list[Window], gates: dict[int, Gate], known: dict[str, int], percent: int = PERCENT) -> list[tuple[str, float, int, int]]:
     """(name, share of the template's shingles, first and last character position) of every notice."""
-    words = _hashed(_WORD.findall(text.lower()), known)
+    lowered = text.lower()
+    words = _hashed(_WORD.findall(lowered), known)
     shingles, found = {}, []
-    for size, gate in gates.items():
-        own = _shingles(words, size)
+    for size, own in _shingles(words, gates).items():
         # Only a window with one of these shingles can have the least hash of a template.
-        if gate.opens(own):
+        if gates[size].opens(own):
             shingles[size] = own
     for window in looked_for:
         own = shingles.get(window.words)
@@ -144,7 +155,13 @@ def scan(text: str, looked_for: list[Window], gates: dict[int, Gate], known: dic
             share = len(np.unique(region[hits])) / len(template.shingles)
             if 100 * share >= percent:
                 found.append((template.name, share, first + int(hits[0]), first + int(hits[-1]) + window.words - 1))
-    return _merged(text, _best_named(found)) if found else []
+    return (_merged(text, _best_named(found)) if found else []) + (tagged(text) if _TAG in lowered else [])
+
+
+def tagged(text: str) -> list[tuple[str, float, int, int]]:
+    """The licences that SPDX tags name, without the exceptions to them."""
+    return [(name, 1.0, *tag.span()) for tag in _TAGGED.finditer(text)
+            for name in dict.fromkeys(m[2] for m in _NAMED.finditer(tag[1]) if not m[1] and m[2] not in ("AND", "OR"))]
 
 
 def gates_of(looked_for: list[Window]) -> dict[int, Gate]:
@@ -153,8 +170,8 @@ def gates_of(looked_for: list[Window]) -> dict[int, Gate]:
 
 
 def _best_named(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
-    """Without notices of which the text has less than of another one in the same place."""
-    return [f for f in found if not any(o[0] != f[0] and o[1] > f[1] and o[2] <= f[3] and f[2] <= o[3] for o in found)]
+    """Without notices of which the text has less than of another one in the same place, or as much of a shorter one."""
+    return [f for f in found if not any(o[0] != f[0] and (o[1], o[3] - o[2]) > (f[1], f[3] - f[2]) and o[2] <= f[3] and f[2] <= o[3] for o in found)]
 
 
 def _merged(text: str, found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:

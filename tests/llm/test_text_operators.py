@@ -194,3 +194,54 @@ def test_license_notices(spark):
         got[r["doc_id"]].append((r["license"], texts[r["doc_id"]][r["start"]:r["stop"]], r["share"]))
     assert {k: [x[0] for x in v] for k, v in got.items()} == {0: ["MIT"], 1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: ["GPL-3.0"]}
     assert got[0][0][1:] == (mit, 1.0) and 0.8 <= got[1][0][2] < 1
+
+
+OTHER_NOTICES = {  # wordings of real licences around made-up names
+    "AGPL-3.0": "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+                "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+               "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "LGPL-3.0": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "LGPL-2.0": "Licensed under the GNU Library General Public License, version 2.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "BUSL-1.1": "Licensed under the Business Source License 1.1.",
+    "CC0-1.0": "Released under CC0 1.0.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-ND-3.0": "Licensed under CC BY-NC-ND 3.0",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+               "https://www.eclipse.org/legal/epl-2.0/",
+    "EPL-1.0": "Licensed under the Eclipse Public License 1.0",
+    "0BSD": NOTICES["0BSD"][0] + ". The software is provided as is.",
+    "ISC": NOTICES["ISC"][0] + ".",
+    "All-Rights-Reserved": "(c) 2020 Foo. All rights reserved.",
+}
+
+
+def test_near_relatives_are_told_apart():
+    looked_for = licenses.windows(NOTICES)
+    gates = licenses.gates_of(looked_for)
+    for name, notice in OTHER_NOTICES.items():
+        text = f"{prose(1, 80)}\n{notice}\n{prose(2, 80)}"
+        assert [x[0] for x in licenses.scan(text, looked_for, gates, {})] == [name], notice
+
+
+def test_every_template_is_found_under_its_own_name():
+    looked_for = licenses.windows(NOTICES)
+    gates = licenses.gates_of(looked_for)
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            assert {x[0] for x in licenses.scan(f"{prose(3, 30)} {notice} {prose(4, 30)}", looked_for, gates, {})} == {name}, notice
+
+
+def test_license_tags():
+    def found(text):
+        return [(name, text[a:b]) for name, _, a, b in licenses.scan(text, [], {}, {})]
+
+    assert found("# SPDX-License-Identifier: AGPL-3.0-or-later\nimport x") == [("AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-or-later")]
+    assert [n for n, _ in found("/* spdx-license-identifier: (MIT OR Apache-2.0) AND GPL-2.0+ WITH Classpath-exception-2.0 */")] == ["MIT", "Apache-2.0", "GPL-2.0+"]
+    assert [n for n, _ in found("SPDX-License-Identifier: MIT. And more\nSPDX-License-Identifier:\nx")] == ["MIT"]
