@@ -6,7 +6,10 @@ are counted per host, and every page of the host is read again: its text is that
 on the host's winning path.  A page without that path uses its own best one.
 
 Blocks inside menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
-left out wherever they stand, judged by tags, roles and by words in classes and ids.
+left out wherever they stand, judged by tags, roles and by words in classes and ids.  Such words
+also name wrappers around the content (content-sidebar-wrap, elementor-widget); an element stays
+in spite of them if it holds the page's main element or article, most of the text there (of the
+page, if it has neither), or a container on the host's path.
 
 Results in special cases: null html and pages without text give an empty text; a null or
 malformed URL counts as a host of its own; rows that repeat an id are read one by one.
@@ -46,8 +49,10 @@ _UNWANTED = re.compile(
     r"|share|sharing|sidebars?|signup|skip|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
 _UNWANTED_OUTSIDE = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar", "toolbar"}
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?(?![_-](?:open|closed))|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.I)
 OUTER = 0.9  # what a container gets of its inner container's text
 MEANT = {"article": 2.0, "main": 1.5}  # elements that say they hold the content
+_NEVER_NAMED = {"html", "body", "article", "main"}  # their classes and ids tell nothing
 _SPACE = re.compile(r"\s+")
 _NUMBER = re.compile(r"\d+")
 
@@ -64,22 +69,66 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)} if text and not text.isspace() else {}
 
 
+class Doubt:
+    """An element whose class or id has an unwanted word."""
+
+    def __init__(self, comments: bool):
+        self.comments, self.stays = comments, False
+
+
 def _left_out(tag: str, attributes: dict[str, str], within_article: bool) -> bool:
     if tag in _LEFT_OUT or "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _ROLES:
         return True
     if tag == "header":
         return not within_article  # an article's own header has its title
-    if tag in ("html", "body", "article", "main"):
-        return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    return len(names) > 1 and bool(_UNWANTED.search(names) or (not within_article and _UNWANTED_OUTSIDE.search(names)) or re.search(r"display\s*:\s*none", attributes.get("style", "")))
+    return tag not in _NEVER_NAMED and ("class" in attributes or "id" in attributes) and bool(re.search(r"display\s*:\s*none", attributes.get("style", "")))
 
 
-def read_blocks(page: str) -> tuple[list[Block], list[str]]:
-    """A page's blocks in order, and the paths of its containers."""
+def _doubt(tag: str, attributes: dict[str, str], within_article: bool) -> Doubt | None:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    if tag in _NEVER_NAMED or len(names) < 2 or not (_UNWANTED.search(names) or (not within_article and _UNWANTED_OUTSIDE.search(names))):
+        return None
+    return Doubt(bool(_COMMENTS.search(names)))
+
+
+def _settle(blocks: list[Block], paths: list[str], doubts: list[tuple[Doubt, ...]], around: list[tuple[Doubt, ...]], agreed: str | None) -> None:
+    """Decide which doubtful elements stay; ``doubts`` are those around each block, ``around`` those around each container."""
+    def most(scope: set[int]) -> set[Doubt]:
+        """Doubtful elements with most of the text in ``scope``, comments not counted."""
+        total, held = 0, defaultdict(int)
+        for block, held_by in zip(blocks, doubts):
+            if not any(d.comments for d in held_by) and (not scope or not scope.isdisjoint(block.within)):
+                total += len(block.text) - block.linked
+                for d in held_by:
+                    held[d] += len(block.text) - block.linked
+        return {d for d, size in held.items() if 2 * size > total}
+
+    sizes = defaultdict(int)
+    for block in blocks:
+        for c in block.within:
+            sizes[c] += len(block.text) - block.linked
+    tags = [p.rpartition(">")[2].partition(".")[0] for p in paths]
+    content = {c for c in sizes if tags[c] == "main"}
+    articles = [c for c in sizes if tags[c] == "article"]
+    # Comments and teasers can be articles too.
+    article = {max(articles, key=lambda c: (not around[c], not any(d.comments for d in around[c]), sizes[c], -c))} if articles else set()
+    if any(around[c] and most(set()) - set(around[c]) for c in article):
+        article = set()
+    for c in content | article | {c for c in sizes if paths[c] == agreed}:
+        for d in around[c]:
+            d.stays = True
+    # An advert may be longer than the article beside it, so only what is in the content counts, if the page says where that is.
+    for d in most(content or article):
+        d.stays = True
+
+
+def read_blocks(page: str, agreed: str | None = None) -> tuple[list[Block], list[str]]:
+    """A page's blocks in order, and the paths of its containers, empty for those left out.
+    ``agreed`` is the path of the host's content, if known."""
     blocks, paths = [], []
-    stack = []  # tag, number of containers and path length before it, whether left out
+    stack = []  # tag, number of containers, path length and doubts before it, whether left out
     within, path, out, links, text, linked = [], [], 0, 0, [], 0
+    held_by, doubts, around = (), [], []  # doubtful elements that are open, and those around each block and container
 
     def flush():
         nonlocal linked
@@ -87,15 +136,17 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
             if joined:
                 blocks.append(Block(joined, linked, tuple(within)))
+                doubts.append(held_by)
             text.clear()
         linked = 0
 
     def close(depth: int):
-        nonlocal out, links
+        nonlocal out, links, held_by
         while len(stack) > depth:
-            tag, containers, length, dropped = stack.pop()
-            if tag in _BLOCK:
+            tag, containers, length, before, dropped = stack.pop()
+            if tag in _BLOCK or before is not held_by:
                 flush()
+            held_by = before
             del within[containers:], path[length:]
             out -= dropped
             links -= tag == "a"
@@ -143,19 +194,30 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             at = ends.end() if ends else end
             continue
         attributes = _attributes(found[3])
-        dropped = not out and _left_out(tag, attributes, "article" in (s[0] for s in stack) or "main" in (s[0] for s in stack))
-        if tag in _BLOCK:
+        within_article = not out and any(s[0] in MEANT for s in stack)
+        dropped = not out and _left_out(tag, attributes, within_article)
+        doubt = None if out or dropped or not attributes else _doubt(tag, attributes, within_article)
+        if doubt and tag not in _BLOCK and "-" not in tag:
+            dropped, doubt = True, None  # inline elements wrap no content, and the text around them is one block
+        if tag in _BLOCK or doubt:
             flush()
         if not found[3].endswith("/") or tag in _BLOCK:
-            stack.append((tag, len(within), len(path), int(dropped or out > 0)))
+            stack.append((tag, len(within), len(path), held_by, int(dropped or out > 0)))
+            if doubt:
+                held_by = (*held_by, doubt)
             out += int(dropped or out > 0)
             links += tag == "a"
             if tag in _CONTAINER and not out:
                 path.append(".".join([tag, *sorted({_NUMBER.sub("#", c) for c in attributes.get("class", "").split()})]))
                 within.append(len(paths))
                 paths.append(">".join(path))
+                around.append(held_by)
     close(0)
     flush()
+    if any(doubts):
+        _settle(blocks, paths, doubts, around, agreed)
+        blocks = [b for b, held in zip(blocks, doubts) if all(d.stays for d in held)]
+        paths = [p if all(d.stays for d in held) else "" for p, held in zip(paths, around)]
     return blocks, paths
 
 
@@ -194,7 +256,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = [text_at(*read_blocks(page), path) for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+        texts = [text_at(*read_blocks(page, path), path) for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 

@@ -29,6 +29,36 @@ def test_main_text(spark):
     assert html_text.main_text(table.limit(0)).count() == 0
 
 
+def own_text(page):
+    return html_text.text_at(*html_text.read_blocks(page), None)
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap"><main>', "</main></div>"), ('<div class="elementor-widget"><article>', "</article></div>"),
+    ('<main><div class="content-sidebar-wrap"><article>', "</article></div></main>"), ('<div class="elementor-widget share">', "</div>"),
+    ('<div class="post comments-open">', "</div>")])
+def test_unwanted_words_on_wrappers_of_the_content(start, end):
+    aside = '<div class="widget"><article>A teaser</article></div><div class="sidebar">About us</div>'
+    comments = '<div id="comments"><article>%s</article></div>' % ("A long comment on it. " * 20)
+    page = f"<body>{aside}{start}<h1>Title</h1><p>{'Words of the text. ' * 9}</p>{comments}{end}{aside}</body>"
+    assert own_text(page) == "Title\n" + ("Words of the text. " * 9).strip()
+
+
+def test_advert_that_is_longer_than_the_article():
+    assert own_text(f'<div class="ad">{"Buy now! " * 50}</div><article><p>Short text</p></article>') == "Short text"
+
+
+def test_unwanted_words_inside_a_paragraph():
+    assert own_text('<p>One <span class="share">Share!</span> paragraph</p>') == "One paragraph"
+
+
+def test_short_page_keeps_the_wrapper_of_its_host(spark):
+    page = '<body><div class="elementor-widget text">{}</div><div class="sidebar">Nothing but the same words about us on every page</div></body>'
+    texts = ["Many words of a long text. " * 20, "Many words of another text. " * 20, "A short one"]
+    table = spark.createDataFrame([(i, f"http://c.example/{i}", page.format(t)) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.main_text(table).collect()} == {i: t.strip() for i, t in enumerate(texts)}
+
+
 def test_archive_gives_back_every_record(spark, workdir):
     pages = [(3, "http://x/3\r\nEvil: 1", "<p>é"), (1, "http://x/1", "<p>é"), (2, None, None), (4, "u", ""), (5, "u", "Own"), (5, "u", "Own"), (None, "u", "<p>é")]
     warc.write_archive(spark.createDataFrame([(*p, "s") for p in pages], "page_id long, url string, html string, sha1 string"), workdir)
