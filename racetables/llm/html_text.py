@@ -1,7 +1,8 @@
 """Main text of web pages by paths on which the pages of a host agree.
 
-A page's containers are scored by the text in their own blocks, less what is linked.  The path of
-the best one, tags and classes without numbers, is the page's vote, weighted by its score.  Votes
+A page's containers are scored by the text in their own blocks, less what is linked.  The best one
+is widened to those around it while they add mostly unlinked text, such as a title or a lead.  Its
+path, tags and classes without numbers, is the page's vote, weighted by its score.  Votes
 are counted per host, and every page of the host is read again: its text is that of the containers
 on the host's winning path.  A page without that path uses its own best one.
 
@@ -238,7 +239,26 @@ def score_containers(blocks: list[Block], paths: list[str]) -> dict[int, float]:
 def best_path(blocks: list[Block], paths: list[str]) -> tuple[str | None, float]:
     scores = score_containers(blocks, paths)
     best = max(scores, key=lambda c: (scores[c], -c), default=None)
-    return (paths[best], max(scores[best], 0.0)) if best is not None else (None, 0.0)
+    return (paths[widened(best, blocks, paths)], max(scores[best], 0.0)) if best is not None else (None, 0.0)
+
+
+def widened(best: int, blocks: list[Block], paths: list[str]) -> int:
+    """The outermost container up to which each one around ``best`` adds mostly unlinked text.
+
+    An article or main element is the whole content.  The body counts only if it has text of its
+    own, since other containers in it may belong to the site.
+    """
+    around = next(b.within[:b.within.index(best) + 1] for b in blocks if best in b.within)
+    for outer in reversed(around):
+        tag = paths[outer].rpartition(">")[2].partition(".")[0]
+        added = [b for b in blocks if outer in b.within and best not in b.within]
+        if added:
+            if sum(len(b.text) - 2 * b.linked for b in added) <= 0 or (tag == "body" and not any(b.within[-1] == outer for b in added)):
+                break
+            best = outer
+        if tag in MEANT:
+            break
+    return best
 
 
 def text_at(blocks: list[Block], paths: list[str], path: str | None) -> str:

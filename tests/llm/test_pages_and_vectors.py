@@ -44,6 +44,15 @@ def test_unwanted_words_on_wrappers_of_the_content(start, end):
     assert own_text(page) == "Title\n" + ("Words of the text. " * 9).strip()
 
 
+def test_title_and_lead_outside_the_container_of_the_text():
+    text = "Words of the text. " * 40
+    post = f'<div class="post"><h1>Title</h1><p>lead</p><div class="entry"><p>{text}</p></div></div>'
+    menu = '<div class="top"><a href="a">One page</a> <a href="b">Another page</a></div>'
+    assert own_text(f"<body>{menu}{post}</body>") == f"Title\nlead\n{text.strip()}"
+    assert own_text(f"<body><h1>Title</h1><div>{text}</div></body>") == f"Title\n{text.strip()}"
+    assert own_text(f"<body><div>My site</div><article>{text}</article></body>") == text.strip()
+
+
 def test_advert_that_is_longer_than_the_article():
     assert own_text(f'<div class="ad">{"Buy now! " * 50}</div><article><p>Short text</p></article>') == "Short text"
 
