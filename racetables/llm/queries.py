@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racetables.llm import bpe, exact_dups, html_text, licenses, lines, near_dups, packing, quality, topk, warc
-from racetables.llm.common import tokenizer_file, work_dir
+from racetables.llm.common import stored, tokenizer_file, work_dir
 
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY = 0.3
@@ -110,7 +110,12 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have a near copy with a smaller id."""
-    found = near_dups.near_duplicates(docs)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies in ``docs``, one with the smallest id; ids may be null or repeat."""
+    folder = work_dir(docs.sparkSession, "first-copies")
+    # Stored, because a row may get another number when it is computed again.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    found = near_dups.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    groups = stored(found.join(rows.select("_row", "doc_id"), "_row"), f"{folder}/groups")
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count("*").alias("held")).where("held > 1")
+    copies = groups.join(firsts, "component_id").where(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)

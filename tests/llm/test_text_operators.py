@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from racetables.llm import bpe, exact_dups, licenses, lines, near_dups, packing, quality
+from racetables.llm import bpe, exact_dups, licenses, lines, near_dups, packing, quality, queries
 from racetables.llm.common import tokenizer_file
 from racetables.llm.license_texts import NOTICES
 
@@ -157,6 +157,16 @@ def test_near_duplicates_of_nothing_and_of_repeated_ids(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (5, 5), (5, 5)]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(i, 60) for i in range(20, 24))
+    near = a + " end"
+    rows = [(None, a), (4, near), (3, a), (5, b), (5, b), (6, c), (6, d), (7, d), (None, None), (9, "")]
+    kept = queries.keep_first_copies(docs(spark, [t for _, t in rows], [i for i, _ in rows])).collect()
+    got = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept)
+    assert got == sorted([(0, a), (5, b), (6, c), (6, d), (0, ""), (9, "")])
+    assert queries.keep_first_copies(docs(spark, [near, a, b], [8, 2, 1])).select("doc_id").orderBy("doc_id").collect() == [(1,), (2,)]
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(4)
     errors = []
