@@ -37,7 +37,7 @@ BANDS, ROWS = 16, 3
 REGISTERS = 64
 BASE, RATE = 1.001, 20
 PART_SHINGLES = 2_000_000
-DOUBT = 0.2  # four standard errors of the estimate at the threshold
+DOUBT = 0.3  # six standard errors of the estimate at the threshold, so that it rules out far fewer pairs than the bands miss
 _NO_ID = -(2**63)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _TOP = 2**16 - 1

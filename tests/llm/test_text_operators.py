@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -176,7 +177,13 @@ def test_sketch_estimates_similarity():
         errors.append(near_dups.similarity((one > two).sum(), (one < two).sum(), 700.0, 660.0) - 600 / 760)
         merged = near_dups.sketch(np.unique(np.concatenate([both, a, b])))
         assert (merged == np.maximum(one, two)).all()
-    assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < near_dups.DOUBT
+    assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < 0.2
+
+
+def test_estimate_rules_out_fewer_pairs_than_the_bands_miss():
+    p, n = near_dups.PERCENT / 100, near_dups.REGISTERS
+    ruled_out = sum(math.comb(n, k) * p**k * (1 - p)**(n - k) for k in range(n + 1) if k / n < p - near_dups.DOUBT)
+    assert ruled_out < (1 - p**near_dups.ROWS)**near_dups.BANDS / 10
 
 
 def test_quality_is_learned_from_labels(spark):
