@@ -1,6 +1,6 @@
 """One job per operator: ``(spark, data_dir)`` to a DataFrame, with production parameters.
 
-The folder holds the tables documents, labels, pages and embeddings as Parquet.
+The folder holds the tables documents, labels, pages, embeddings and benchmark as Parquet.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetables.llm import bpe, exact_dups, html_text, licenses, lines, near_dups, packing, quality, topk, warc
+from racetables.llm import alignment, bpe, exact_dups, html_text, licenses, lines, near_dups, packing, passages, quality, topk, warc, whitening
 from racetables.llm.common import stored, tokenizer_file, work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -98,6 +98,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 16 whitened components."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = alignment.align(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.rate_links(aligned)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words that lie in passages of benchmark items."""
+    marked = passages.mark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its place."""
     return licenses.find_notices(_table(spark, data_dir, "documents"))
