@@ -11,10 +11,12 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racetables.session import shared_dir
 
 SLICE_ROWS = 256
+_ROW_BITS = 40  # for places in one file; the rest numbers the files
 _SHIPPED: set[str] = set()  # applications whose workers have the package
 
 
@@ -52,6 +54,26 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from the columns of ``df``."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def numbered_rows(table: DataFrame, folder: str) -> DataFrame:
+    """(row long, doc struct): the rows of ``table``, each with a number that is the same whenever it is
+    read, made of its file's number and its place in the file.  A table that isn't read straight from
+    files is first stored in ``folder``."""
+    if table._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        table = stored(table, folder)
+    placed = table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("doc"),
+                          F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    files = sorted(r["file"] for r in placed.select("file").distinct().collect())
+    numbers = table.sparkSession.createDataFrame([(f, n << _ROW_BITS) for n, f in enumerate(files)], "file string, first long")
+    return placed.join(F.broadcast(numbers), "file").select((F.col("first") + F.col("at")).alias("row"), "doc")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -124,9 +124,15 @@ class Gate:
         return len(few) > 0 and bool((self._wanted[np.minimum(np.searchsorted(self._wanted, few), len(self._wanted) - 1)] == few).any())
 
 
+def _lowered(text: str) -> str:
+    """Lower case, but for characters that would become longer; so places stay the same."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def scan(text: str, looked_for: list[Window], gates: dict[int, Gate], known: dict[str, int], percent: int = PERCENT) -> list[tuple[str, float, int, int]]:
     """(name, share of the template's shingles, first and last character position) of every notice."""
-    lowered = text.lower()
+    lowered = _lowered(text)
     words = _hashed(_WORD.findall(lowered), known)
     shingles, found = {}, []
     for size, own in _shingles(words, gates).items():
@@ -155,7 +161,7 @@ def scan(text: str, looked_for: list[Window], gates: dict[int, Gate], known: dic
             share = len(np.unique(region[hits])) / len(template.shingles)
             if 100 * share >= percent:
                 found.append((template.name, share, first + int(hits[0]), first + int(hits[-1]) + window.words - 1))
-    return (_merged(text, _best_named(found)) if found else []) + (tagged(text) if _TAG in lowered else [])
+    return (_merged(lowered, _best_named(found)) if found else []) + (tagged(text) if _TAG in lowered else [])
 
 
 def tagged(text: str) -> list[tuple[str, float, int, int]]:
@@ -174,16 +180,16 @@ def _best_named(found: list[tuple[str, float, int, int]]) -> list[tuple[str, flo
     return [f for f in found if not any(o[0] != f[0] and (o[1], o[3] - o[2]) > (f[1], f[3] - f[2]) and o[2] <= f[3] and f[2] <= o[3] for o in found)]
 
 
-def _merged(text: str, found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+def _merged(lowered: str, found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
     """One row for what overlaps under one name, with character positions."""
-    spans = [m.span() for m in _WORD.finditer(text.lower())] if len(text.lower()) == len(text) else [m.span() for m in _WORD.finditer(text)]
+    spans = [m.span() for m in _WORD.finditer(lowered)]
     out: list[tuple[str, float, int, int]] = []
     for name, share, first, last in sorted(found, key=lambda f: (f[0], f[2], f[3])):
         if out and out[-1][0] == name and first <= out[-1][3]:
             out[-1] = (name, max(share, out[-1][1]), out[-1][2], max(last, out[-1][3]))
         else:
             out.append((name, share, first, last))
-    return [(name, share, spans[min(a, len(spans) - 1)][0], spans[min(b, len(spans) - 1)][1]) for name, share, a, b in out]
+    return [(name, share, spans[a][0], spans[b][1]) for name, share, a, b in out]
 
 
 def _scan(looked_for: list[Window], percent: int):

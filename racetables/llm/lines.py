@@ -172,8 +172,9 @@ def _answers(hashes: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,
-                      min_docs: int = MIN_DOCS, broadcast_bytes: int = BROADCAST_BYTES, shard_keys: int = SHARD_KEYS) -> DataFrame:
-    """``docs`` with two more columns, n_lines and n_dropped.  A line of at least ``min_chars`` code
+                      min_docs: int = MIN_DOCS, broadcast_bytes: int = BROADCAST_BYTES, shard_keys: int = SHARD_KEYS,
+                      with_counts: bool = True) -> DataFrame:
+    """``docs`` and, ``with_counts``, the columns n_lines and n_dropped, which replace any of these names.  A line of at least ``min_chars`` code
     points that at least ``min_docs`` documents hold stays only in the one with the largest id."""
     spark = docs.sparkSession
     rows = on_workers(docs).select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
@@ -193,4 +194,5 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     else:
         asked = rows.join(_answers(hashes.withColumn("shard", shard), index), "id", "left").select("id", "text", "hashes", "row")
         cleaned = asked.mapInArrow(_clean(min_chars, None), out)
-    return cleaned.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns], "n_lines", "n_dropped")
+    counts = ["n_lines", "n_dropped"] if with_counts else []
+    return cleaned.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c not in counts], *counts)

@@ -26,7 +26,7 @@ from racetables.llm.common import on_workers
 SAMPLE_ROWS = 4000
 TABLE_BITS = 17
 DIMENSIONS = 16
-EPOCHS = 3
+STEPS = 12_000  # at least; fewer documents are seen more often
 RATE = 0.1
 _P = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 _SHIFT = np.uint32(32 - TABLE_BITS)
@@ -56,8 +56,8 @@ def features(text: str) -> np.ndarray:
     return np.concatenate([np.concatenate([three * _P[3], four * _P[2], words * _P[0]]) >> _SHIFT, repeats])
 
 
-def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, rate: float = RATE) -> Model:
-    """Gradient descent over the documents one by one, in a new order each time."""
+def train(texts: list[str], labels: list[int], steps: int = STEPS, rate: float = RATE) -> Model:
+    """Gradient descent over the documents one by one, in a new order each time, until ``steps`` are taken."""
     rng = np.random.default_rng(7)
     table = rng.uniform(-1, 1, (2**TABLE_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     layer, constant = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
@@ -65,8 +65,9 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, rate: float
     for text in texts:
         rows, counts = np.unique(features(text), return_counts=True)
         docs.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
-    for step in range(epochs):
-        now = np.float32(rate * (1 - step / epochs))
+    epochs = -(-steps // max(1, len(docs)))
+    for epoch in range(epochs):
+        now = np.float32(rate * (1 - epoch / epochs))
         for at in rng.permutation(len(docs)):
             rows, share = docs[at]
             vectors = table[rows]

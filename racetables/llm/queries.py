@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racetables.llm import alignment, bpe, exact_dups, html_text, licenses, lines, near_dups, packing, passages, quality, topk, warc, whitening
-from racetables.llm.common import stored, tokenizer_file, work_dir
+from racetables.llm.common import free_name, numbered_rows, stored, tokenizer_file, work_dir
 
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY = 0.3
+BROADCAST_COPIES = 4_000_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,13 +56,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines, how many of them other documents keep, and a digest of the rest."""
-    return lines.drop_shared_lines(_table(spark, data_dir, "documents")).select(
+    return lines.drop_shared_lines(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def without_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with their texts, and n_chars, as they are without lines that other documents keep."""
-    cleaned = lines.drop_shared_lines(docs).drop("n_lines", "n_dropped")
+    cleaned = lines.drop_shared_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -124,17 +125,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` whose quality score is high enough."""
-    judged = quality.scores(docs, quality.fit(docs, labels, ~held_out()), score_col="_quality")
-    return judged.where(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
+    name = free_name(docs, "score")
+    judged = quality.scores(docs, quality.fit(docs, labels, ~held_out()), score_col=name)
+    return judged.where(F.col(name) >= MIN_QUALITY).select(*docs.columns)
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of near copies in ``docs``, one with the smallest id; ids may be null or repeat."""
+    """One row of each group of near copies in ``docs``, one with the smallest id; ids may be null or repeat.
+
+    Texts stay where they are stored: copies are named by file and place, and up to ``BROADCAST_COPIES``
+    of them are sent to all tasks; only more than that are dropped by a join that shuffles the texts."""
     folder = work_dir(docs.sparkSession, "first-copies")
-    # Stored, because a row may get another number when it is computed again.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
-    found = near_dups.near_duplicates(rows, id_col="_row").select("_row", "component_id")
-    groups = stored(found.join(rows.select("_row", "doc_id"), "_row"), f"{folder}/groups")
-    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count("*").alias("held")).where("held > 1")
-    copies = groups.join(firsts, "component_id").where(F.col("_row") != F.col("first._row")).select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = numbered_rows(docs, f"{folder}/rows")
+    found = near_dups.near_duplicates(rows.select("row", "doc.text"), id_col="row").select("row", "component_id")
+    groups = stored(found, f"{folder}/groups")
+    held = groups.groupBy("component_id").agg(F.count("*").alias("held")).where("held > 1").select("component_id")
+    members = groups.join(held, "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    copies = stored(members.join(firsts, "component_id").where(F.col("row") != F.col("first.row")).select("row"), f"{folder}/copies")
+    dropped = F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

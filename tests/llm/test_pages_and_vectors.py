@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -53,6 +54,25 @@ def test_title_and_lead_outside_the_container_of_the_text():
     assert own_text(f"<body><div>My site</div><article>{text}</article></body>") == text.strip()
 
 
+@pytest.mark.parametrize("page", [
+    '<p class="a"">First text</p><p class="b">Second text</p>', "<p title=it's>First text</p><p>it's second</p><p>third</p>",
+    "<p id='x' y\">One</p><p \"z\">two</p>", '<p title="a > b" class=big>One</p><p data-x=a"b>two</p><b title=">">three</b>',
+    "<p title = 'it is'>One</p><p class=>two</p><p x==>three", '<p title="never closed>One</p><p>two words</p>'])
+def test_quotes_in_unexpected_places(page):
+    # Made-up damaged markup; html.parser reads the same text, but for a quote that never closes.
+    class Text(HTMLParser):
+        found = ""
+
+        def handle_data(self, data):
+            self.found += f" {data}"
+
+    parser = Text()
+    parser.feed(page)
+    parser.close()
+    want = "One two words" if "never closed" in page else " ".join(parser.found.split())
+    assert " ".join(own_text(page).split()) == want
+
+
 def test_advert_that_is_longer_than_the_article():
     assert own_text(f'<div class="ad">{"Buy now! " * 50}</div><article><p>Short text</p></article>') == "Short text"
 

@@ -262,3 +262,10 @@ def test_license_tags():
     assert found("# SPDX-License-Identifier: AGPL-3.0-or-later\nimport x") == [("AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-or-later")]
     assert [n for n, _ in found("/* spdx-license-identifier: (MIT OR Apache-2.0) AND GPL-2.0+ WITH Classpath-exception-2.0 */")] == ["MIT", "Apache-2.0", "GPL-2.0+"]
     assert [n for n, _ in found("SPDX-License-Identifier: MIT. And more\nSPDX-License-Identifier:\nx")] == ["MIT"]
+
+
+def test_place_of_a_notice_after_letters_that_lower_case_makes_longer():
+    looked_for = licenses.windows(NOTICES)
+    text = "In İzmir and İstanbul: Released under the MIT License and more"
+    (name, _, start, stop), = licenses.scan(text, looked_for, licenses.gates_of(looked_for), {})
+    assert name == "MIT" and text[start:stop] == "Released under the MIT License"
