@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -35,12 +36,20 @@ def on_workers(df: DataFrame) -> DataFrame:
     return df
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as workers stay for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task holds does not follow Spark's batch size."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
-    pa.default_memory_pool().release_unused()  # workers stay for later tasks
+    release_memory()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racetables.llm.common import on_workers
+from racetables.llm.common import on_workers, release_memory
 
 SAMPLE_ROWS = 4000
 TABLE_BITS = 17
@@ -93,6 +93,8 @@ def score(model: Model, text: str) -> float:
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(batches).sort_by("id").to_pydict() if (batches := list(batches)) else {"text": [], "label": []}
     model = train(rows["text"], rows["label"])
+    del rows
+    release_memory()
     yield pa.RecordBatch.from_arrays([pa.array([model.gains.astype(np.float32).tobytes()], pa.binary()), pa.array([model.constant])], ["gains", "constant"])
 
 
