@@ -4,8 +4,7 @@ Spark cannot parse real-world HTML (its ``xpath`` functions reject markup that i
 not well formed), so each executor turns a page into a flat, position-addressed
 digest; every extraction rule is then an ordinary Spark column expression over that
 digest (see ``racetables.functions.dom``).  The standard library's ``html.parser``
-drives :class:`_DigestParser`.  Pages with nothing but plainly well-formed markup, as
-nearly all are, take a faster way to the same digest (:class:`_PlainDigest`).
+drives :class:`_DigestParser`.
 
 The digest of a page is a struct:
 
@@ -31,8 +30,6 @@ closed implicitly.
 
 from __future__ import annotations
 
-import re
-from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -184,96 +181,11 @@ class _DigestParser(HTMLParser):
         return error
 
 
-# Markup that every reader takes the same way.  An attribute value may be quoted; unquoted
-# values have no slash, which could also close the tag.
-_TAG = re.compile(
-    r"<(?:!--(?!-?>)(?:(?!--).)*-->"
-    r"|!doctype[^<>\[\]\"']*>"
-    r"|/([a-z][a-z0-9]*)[\t\n\r\f ]*>"
-    r"|([a-z][a-z0-9]*)((?:[\t\n\r\f ]+[a-z][a-z0-9:_-]*(?:=(?:\"[^\"]*\"|'[^']*'|[^\s\"'<>=`/]+))?)*)[\t\n\r\f ]*(/?)>)",
-    re.S | re.I,
-)
-_ATTRIBUTE = re.compile(r"[\t\n\r\f ]([a-z][a-z0-9:_-]*)(?:=(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'<>=`/]+)))?", re.I)
-_RAW_END = {t: re.compile(rf"</{t}[\t\n\r\f />]", re.I) for t in ("script", "style")}
-# Elements in which some readers take markup for text.
-_TEXT_ONLY = frozenset("title textarea xmp iframe noembed noframes noscript plaintext svg math".split())
-
-
-class _PlainDigest(_DigestParser):
-    """The digest of a page with plainly well-formed markup, several times faster than
-    ``html.parser`` reads it.  ``run`` gives up (False) at the first construct that is
-    anything else; the page then belongs to :class:`_DigestParser`."""
-
-    def run(self, html):
-        pos, size = 0, len(html)
-        while pos < size:
-            at = html.find("<", pos)
-            if at != pos:
-                self._text(html[pos:at] if at >= 0 else html[pos:])
-                if at < 0:
-                    break
-            found = _TAG.match(html, at)
-            if found is None:
-                return False
-            pos = found.end()
-            closed, opened, attributes, slash = found.groups()
-            if closed:
-                self.handle_endtag(closed.lower())
-            elif opened:
-                pos = self._open(html, pos, opened.lower(), attributes, slash)
-                if pos < 0:
-                    return False
-            else:
-                self._flush()
-        self._flush()
-        while self.stack:
-            self._close(self.stack.pop())
-        return True
-
-    def _open(self, html, pos, tag, attributes, slash):
-        """Take a start tag; returns where to read on, or -1 to give up."""
-        if tag in _TEXT_ONLY:
-            end = html.find("<", pos)
-            if slash or html[end:end + len(tag) + 3].lower() != f"</{tag}>":
-                return -1
-        if slash and attributes and html[pos - 3] not in "\t\n\r\f \"'":
-            return -1  # the slash may belong to an unquoted value
-        attrs = []
-        if attributes and (self.keep is None or tag in self.keep):
-            for name, double, single, bare in _ATTRIBUTE.findall(attributes):
-                value = double or single or bare
-                attrs.append((name.lower(), unescape(value) if "&" in value else value))
-        if slash:
-            if tag in _RAW_END:
-                return -1
-            self.handle_startendtag(tag, attrs)
-            return pos
-        self.handle_starttag(tag, attrs)
-        if tag in _RAW_END:
-            end = _RAW_END[tag].search(html, pos)
-            if end is None or "<!--" in html[pos:end.start()]:
-                return -1
-            self._text(html[pos:end.start()])
-            return end.start()
-        return pos
-
-    def _text(self, raw):
-        if raw and not self.hidden and self.open_kept:
-            self.pending.append(unescape(raw) if "&" in raw else raw)
-
-
 def digest_page(html, keep):
     """The filled builder of one page, with ``error`` set to the fault that ended it early."""
-    plain = _PlainDigest(keep)
-    plain.error = None
-    try:
-        if plain.run(html):
-            return plain
-    except (ValueError, RecursionError):  # such as a character reference of thousands of digits
-        pass
-    full = _DigestParser(keep)
-    full.error = full.run(html)
-    return full
+    page = _DigestParser(keep)
+    page.error = page.run(html)
+    return page
 
 
 def digest_html(html, keep=DEFAULT_TAGS):

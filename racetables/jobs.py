@@ -24,9 +24,12 @@ from racetables.operators import discovery as D
 from racetables.operators import extract as X
 from racetables.operators import fields as FD
 from racetables.operators import html as H
+from racetables.operators import outages as OU
 from racetables.operators import pages as P
 from racetables.operators import quality as Q
+from racetables.operators import racers as RC
 from racetables.operators import runs as R
+from racetables.operators import sketches as SK
 from racetables.plans import load as L
 from racetables.sources import storage as S
 from racetables.sources import tables as TB
@@ -37,7 +40,7 @@ FIRST_MONTH = "2023-01"
 
 def collection_as_of(spark: SparkSession, data_dir: str) -> _dt.date:
     """The day after the latest stored fetch."""
-    latest = TB.all_pages(spark, data_dir).agg(F.max("fetched_at")).collect()[0][0]
+    latest = TB.page_rows(spark, data_dir, "race_pages", "listing_pages").agg(F.max("fetched_at")).collect()[0][0]
     return (latest.date() if latest else _dt.date(1970, 1, 1)) + _dt.timedelta(days=1)
 
 
@@ -57,7 +60,7 @@ def _manifest_months(spark, data_dir) -> list[str]:
 # --- pages and HTML ---------------------------------------------------------
 
 def page_scan(spark, data_dir):
-    return P.page_scan(TB.all_pages(spark, data_dir))
+    return P.page_scan(TB.placed_pages(spark, data_dir))
 
 
 def html_links(spark, data_dir):
@@ -114,15 +117,15 @@ def typed_race_table(spark, data_dir):
 
 
 def lane_spine(spark, data_dir):
-    return A.lane_spine(TB.race_pages(spark, data_dir))
+    return A.lane_spine(TB.page_rows(spark, data_dir, "race_pages"))
 
 
 def venue_lookup(spark, data_dir):
-    return A.venue_lookup(TB.race_pages(spark, data_dir))
+    return A.venue_lookup(TB.page_rows(spark, data_dir, "race_pages"))
 
 
 def page_pairing(spark, data_dir):
-    return A.page_pairing(TB.race_pages(spark, data_dir))
+    return A.page_pairing(TB.page_rows(spark, data_dir, "race_pages"))
 
 
 def lane_assembly(spark, data_dir):
@@ -212,7 +215,7 @@ def missing_pages(spark, data_dir):
     months = _manifest_months(spark, data_dir)
     req = D.page_requests(spark, TB.listing_pages(spark, data_dir), TB.stored_manifest(spark, data_dir),
                           months, BASE_URL)
-    return C.missing_pages(req, TB.all_pages(spark, data_dir))
+    return C.missing_pages(req, TB.page_rows(spark, data_dir, "race_pages", "listing_pages"))
 
 
 def month_spine(spark, data_dir):
@@ -256,13 +259,13 @@ def next_month(spark, data_dir):
 
 
 def races_missing_pages(spark, data_dir):
-    return C.races_missing_pages(_manifest(spark, data_dir), TB.race_pages(spark, data_dir))
+    return C.races_missing_pages(_manifest(spark, data_dir), TB.page_rows(spark, data_dir, "race_pages"))
 
 
 def coverage_report(spark, data_dir):
-    rp = TB.race_pages(spark, data_dir)
-    return C.coverage_report(_manifest(spark, data_dir), _ledger(spark, data_dir), rp,
-                             Q.unposted_results(rp), collection_as_of(spark, data_dir))
+    return C.coverage_report(_manifest(spark, data_dir), _ledger(spark, data_dir),
+                             TB.page_rows(spark, data_dir, "race_pages"),
+                             Q.unposted_results(TB.race_pages(spark, data_dir)), collection_as_of(spark, data_dir))
 
 
 def ledger_read(spark, data_dir):
@@ -272,7 +275,7 @@ def ledger_read(spark, data_dir):
 # --- reports ------------------------------------------------------------------
 
 def month_summary(spark, data_dir):
-    return AN.month_summary_from_pages(TB.race_pages(spark, data_dir))
+    return AN.month_summary_from_pages(TB.page_rows(spark, data_dir, "race_pages"))
 
 
 def venue_month_summary(spark, data_dir):
@@ -307,6 +310,41 @@ def racer_count_approx(spark, data_dir):
     return AN.racer_count_approx(entries(spark, data_dir))
 
 
+def payout_sketches(spark, data_dir):
+    """Payout quantiles of every year, from stored monthly summaries."""
+    path = session.fresh_dir(spark, "payout-sketches")
+    SK.write_payout_sketches(payouts(spark, data_dir), path)
+    found = SK.span_quantiles(SK.read_sketches(spark, path, "bet_type"), F.substring("month", 1, 4))
+    return found.withColumnRenamed("span", "year")
+
+
+def racer_overlap(spark, data_dir):
+    """How many racers two venues share in every year, from stored monthly summaries."""
+    path = session.fresh_dir(spark, "racer-sketches")
+    SK.write_racer_sketches(TB.past_starts(spark, data_dir), path)
+    found = SK.span_overlap(SK.read_sketches(spark, path, "jcd"), F.substring("month", 1, 4))
+    return found.withColumnRenamed("span", "year")
+
+
+def racer_strength(spark, data_dir):
+    return RC.racer_strength(TB.past_starts(spark, data_dir))
+
+
+def grade_history(spark, data_dir):
+    """Periods of grade and branch; every start is written with those valid on its day."""
+    path = session.fresh_dir(spark, "graded-starts")
+    RC.graded_starts(TB.past_starts(spark, data_dir)).write.parquet(path)
+    return RC.grade_history(spark.read.parquet(path))
+
+
+def timing_shifts(spark, data_dir):
+    return RC.timing_shifts(TB.past_starts(spark, data_dir))
+
+
+def collection_outages(spark, data_dir):
+    return OU.outages(TB.fetch_attempts(spark, data_dir))
+
+
 def start_timing_summary(spark, data_dir):
     races = A.race_extracts(TB.race_pages(spark, data_dir), FD.RESULT).where(F.col("result").isNotNull())
     lanes = races.select(F.explode(X.lanes_last_wins(F.col("result.starts"))).alias("s"))
@@ -354,7 +392,7 @@ def _complete_months(spark, data_dir) -> list[str]:
 
 
 def _busiest_year(spark, data_dir) -> int:
-    races = P.race_page_keys(TB.race_pages(spark, data_dir)).select("jcd", "hd", "rno").distinct()
+    races = P.race_page_keys(TB.page_rows(spark, data_dir, "race_pages")).select("jcd", "hd", "rno").distinct()
     row = races.groupBy(F.substring("hd", 1, 4).alias("y")).count().orderBy(F.desc("count"), "y").first()
     return int(row["y"]) if row else 2024
 

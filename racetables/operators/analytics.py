@@ -243,8 +243,8 @@ with k as (
   select distinct
     case when contains(qs, '&jcd=') then regexp_extract(qs, '&jcd=([^&]*)', 1) end as jcd,
     case when contains(qs, '&hd=') then regexp_extract(qs, '&hd=([^&]*)', 1) end as hd,
-    case when contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
-         then cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno
+    case when contains(qs, '&rno=') and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]+$')
+         then try_cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) end as rno
   from (
     select url, '&' || regexp_extract(url, '\?([^#]*)', 1) as qs,
            regexp_extract(url, '^[^?#]*/([^/?#]*)', 1) as kind

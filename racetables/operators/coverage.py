@@ -210,7 +210,7 @@ def missing_pages(requests: DataFrame, all_pages: DataFrame) -> DataFrame:
     stats = all_pages.groupBy("url").agg(
         F.count_distinct("fetched_at").alias("attempts"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.max(P.is_usable(F.col("status"), F.col("html"))).alias("_usable"),
+        F.max(P.is_usable(all_pages)).alias("_usable"),
     )
     joined = requests.join(stats, "url", "left")
     return joined.where(~F.coalesce(F.col("_usable"), F.lit(False))).select(
@@ -242,10 +242,10 @@ RACES_MISSING_PAGES_SQL = "with " + D._DISCOVERY_CTES + r""", rp as (
   from race_pages where (status is null or status = 200) and html is not null
 ), pres as (
   select regexp_extract(qs, '&jcd=([^&]*)', 1) as jcd, regexp_extract(qs, '&hd=([^&]*)', 1) as hd,
-    cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno,
+    try_cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno,
     bool_or(kind = 'racelist') as has_card, bool_or(kind = 'raceresult') as has_result
   from rp where kind in ('racelist', 'raceresult') and contains(qs, '&jcd=') and contains(qs, '&hd=')
-    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]+$')
   group by 1, 2, 3
 )
 select m.jcd, m.hd, m.rno, coalesce(p.has_card, false) as has_card, coalesce(p.has_result, false) as has_result
@@ -337,9 +337,9 @@ COVERAGE_REPORT_SQL = "with " + D._DISCOVERY_CTES + _MONTH_STATE_CTES + r""", rp
   from race_pages where (status is null or status = 200) and html is not null
 ), keyed as (
   select url, fetched_at, html, kind, regexp_extract(qs, '&jcd=([^&]*)', 1) as jcd,
-    regexp_extract(qs, '&hd=([^&]*)', 1) as hd, cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno
+    regexp_extract(qs, '&hd=([^&]*)', 1) as hd, try_cast(regexp_extract(qs, '&rno=([^&]*)', 1) as integer) as rno
   from rp where kind in ('racelist', 'raceresult') and contains(qs, '&jcd=') and contains(qs, '&hd=')
-    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]{1,9}$')
+    and regexp_matches(regexp_extract(qs, '&rno=([^&]*)', 1), '^[0-9]+$')
 ), pres as (
   select jcd, hd, rno, bool_or(kind = 'racelist') as c, bool_or(kind = 'raceresult') as r from keyed group by all
 ), latest_result as (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racetables.sources import storage as S
+
 PAGE_KINDS = ("index", "resultlist", "racelist", "raceresult")
 RACE_KINDS = ("racelist", "raceresult")
 
@@ -28,13 +30,17 @@ def whole_number(c: Column) -> Column:
     return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
 
 
-def is_usable(status: Column, html: Column) -> Column:
-    """A stored page feeds extraction when it was a 200 and kept its html."""
-    return (status.isNull() | (status == 200)) & html.isNotNull()
+def is_usable(pages: DataFrame) -> Column:
+    """A stored page feeds extraction when it was a 200 and kept its html.  ``pages`` may be a
+    page index, which says so without the html."""
+    held = F.col("has_html") if "has_html" in pages.columns else F.col("html").isNotNull()
+    return (F.col("status").isNull() | (F.col("status") == 200)) & held
 
 
 def with_page_key(pages: DataFrame) -> DataFrame:
-    """Add kind, jcd, hd and rno parsed from the URL."""
+    """Add kind, jcd, hd and rno parsed from the URL; a page index has them."""
+    if "has_html" in pages.columns:
+        return pages
     return pages.select(
         "*",
         url_kind(F.col("url")).alias("kind"),
@@ -45,7 +51,7 @@ def with_page_key(pages: DataFrame) -> DataFrame:
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(is_usable(F.col("status"), F.col("html")))
+    return pages.where(is_usable(pages))
 
 
 def latest_by_url(df: DataFrame, value_cols) -> DataFrame:
@@ -64,14 +70,25 @@ def latest_by_url(df: DataFrame, value_cols) -> DataFrame:
 
 def page_index(pages: DataFrame) -> DataFrame:
     """Every stored page row without its content, so that key-only jobs can skip the html."""
-    keyed = with_page_key(pages.withColumn("has_html", F.col("html").isNotNull()).drop("html"))
+    keyed = with_page_key(pages).withColumn("has_html", F.col("html").isNotNull())
     return keyed.select("url", "kind", "jcd", "hd", "rno", "fetched_at", "status", "has_html").distinct()
 
 
 def page_scan(pages: DataFrame) -> DataFrame:
-    """One row per URL with a usable version: kind, race key and the latest html."""
-    latest = latest_by_url(usable_pages(pages), ["html"])
-    keyed = with_page_key(latest)
+    """One row per URL with a usable version: kind, race key and the latest html.
+
+    ``pages`` has a column ``place`` that names each stored row (``sources.tables.placed_pages``).
+    The latest versions are chosen from the other columns alone; then the html is read where it
+    is stored, without the rows of earlier versions.  Those are few and sent to all tasks, so no
+    html is shuffled; only more than ``storage.BROADCAST_KEYS_MAX`` are dropped by a shuffle join."""
+    usable = usable_pages(pages)
+    latest = usable.groupBy("url").agg(F.max(F.struct("fetched_at", "place"))["place"].alias("latest"))
+    earlier = pages.select("url", "place").join(latest, "url").where(F.col("place") != F.col("latest")).select("place")
+    if pages.count() > S.BROADCAST_KEYS_MAX:  # known without reading the pages
+        earlier = S.bounded_keys(earlier)
+    else:
+        earlier = F.broadcast(earlier)
+    keyed = with_page_key(usable.join(earlier, "place", "left_anti"))
     return keyed.select("url", "kind", "jcd", "hd", "rno", "fetched_at", "html")
 
 

@@ -112,13 +112,16 @@ def loadable(race_pages: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def rows_for(race_pages: DataFrame, races: DataFrame) -> DataFrame:
-    """Race-table rows of the given races only: pages are reduced to those races by a
-    semi join on the race key before any HTML is parsed.  The key set is broadcast
-    when its checked size allows, so the pages are not shuffled for the join."""
+    """Race-table rows of the given races only.  Pages are reduced to those races before any HTML
+    is parsed, and never shuffled for it: up to ``storage.BROADCAST_KEYS_MAX`` race keys are
+    broadcast; of more, a bitmap of fixed size is, and the few other races that pass it are dropped
+    after extraction."""
     keyed = P.race_page_keys(race_pages)
-    keys = S.bounded_keys(races.select(*KEY).distinct())
-    wanted = keyed.join(keys, KEY, "left_semi")
-    return A.race_table(wanted.select("url", "status", "fetched_at", "html"))
+    keys = races.select(*KEY).distinct()
+    few = keys.count() <= S.BROADCAST_KEYS_MAX
+    wanted = keyed.join(F.broadcast(keys), KEY, "left_semi") if few else S.possible_keys(keyed, keys)
+    found = A.race_extracts(wanted.select("url", "status", "fetched_at", "html"))
+    return A.race_table_from(found if few else found.join(keys, KEY, "left_semi"))
 
 
 def merge_rows(spark: SparkSession, store: Store, new_rows: DataFrame, replace_months=None) -> None:
@@ -253,10 +256,19 @@ def half_month_load(spark: SparkSession, store: Store, race_pages: DataFrame, li
         "month", "total", "taken", "loaded", "done", (F.col("total") - F.col("done")).alias("remaining"), "row_count")
 
 
-def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` in place of everything stored at ``path``."""
-    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_cols).parquet(path)
+def _replace(df: DataFrame, path: str, partitions: DataFrame) -> None:
+    """Write ``df`` in place of everything stored at ``path``, partition by partition.  ``partitions``
+    are the values of the partition columns that ``df`` has; others are emptied once all of ``df`` is
+    written, so a stop at any point leaves every partition either old or new."""
+    spark, columns = df.sparkSession, partitions.columns
+    before = []
+    if S._exists(spark, path):
+        before = spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*columns).distinct().collect()
+    S.write_partitions(df, path, columns)
+    nothing = spark.createDataFrame([], df.drop(*columns).schema)
+    for row in sorted(set(before) - set(partitions.distinct().collect()), key=str):
+        names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in columns]
+        nothing.write.mode("overwrite").parquet(os.path.join(path, *names))
 
 
 def restore_rows(spark: SparkSession, store: Store, race_pages: DataFrame, ledger: DataFrame, months) -> None:
@@ -274,11 +286,13 @@ def full_rebuild(spark: SparkSession, store: Store, race_pages: DataFrame) -> Da
     Returns (year, month, races, row_count) read back from the store."""
     typed = A.typed_race_table(race_pages)
     parts = typed.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    _replace(parts, store.typed, ["year", "month"])
+    keys = P.race_page_keys(race_pages)
+    date = F.expr("try_to_date(hd, 'yyyyMMdd')")
+    _replace(parts, store.typed, keys.select(F.year(date).alias("year"), F.month(date).alias("month")))
     stored = S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE)
-    loaded = P.race_page_keys(race_pages).groupBy(*KEY).agg(F.max("fetched_at").alias("saved_at"))
+    loaded = keys.groupBy(*KEY).agg(F.max("fetched_at").alias("saved_at"))
     led = loaded.select(*KEY, F.lit(True).alias("done"), "saved_at", F.substring("hd", 1, 6).alias("ym"))
-    _replace(led, store.typed_ledger, ["ym"])
+    _replace(led, store.typed_ledger, keys.select(F.substring("hd", 1, 6).alias("ym")))
     return stored.groupBy("year", "month").agg(
         F.count_distinct("race_id").alias("races"), F.count("*").alias("row_count")
     )

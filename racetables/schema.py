@@ -19,6 +19,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+PAST_STARTS = ("jcd string, hd string, rno int, waku int, reg_no string, branch string, grade string, "
+               "course int, st int, rank int")
+FETCH_ATTEMPTS = "attempt_id long, url string, sent_at timestamp, status int, error string"
+PAGE_INDEX = "url string, kind string, jcd string, hd string, rno int, fetched_at timestamp, status int, has_html boolean"
+
 PAGES = StructType(
     [
         StructField("url", StringType()),

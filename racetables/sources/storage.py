@@ -313,6 +313,19 @@ def bounded_keys(keys: DataFrame, max_rows: int = BROADCAST_KEYS_MAX) -> DataFra
     return keys
 
 
+FILTER_BITS = 2**27  # at most 2 million words of 64 bits are broadcast, whatever the number of keys
+
+
+def possible_keys(df: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Rows of ``df`` whose race key may be among ``keys``, by a bitmap of hashed keys that every task
+    gets.  No row of ``keys`` is lost; some others stay, so an exact join has to follow where rows
+    are small."""
+    spot = F.pmod(F.xxhash64(*KEY), F.lit(bits))
+    word, bit = F.floor(spot / 64).alias("_word"), F.pmod(spot, F.lit(64)).cast("int")
+    words = keys.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("b")).groupBy("_word").agg(F.bit_or("b").alias("_bits"))
+    return df.withColumn("_word", word).join(F.broadcast(words), "_word").where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def as_timestamp(d) -> _dt.datetime:
     if isinstance(d, _dt.datetime):
         return d

@@ -218,7 +218,7 @@ def race_table(page_rows):
         if kind not in ("racelist", "raceresult"):
             continue
         q = "&" + first(r"\?([^#]*)", url)
-        if "&jcd=" not in q or "&hd=" not in q or not re.fullmatch(r"[0-9]{1,9}", first(r"&rno=([^&]*)", q)):
+        if "&jcd=" not in q or "&hd=" not in q or not re.fullmatch(r"[0-9]+", first(r"&rno=([^&]*)", q)):
             continue
         key = (first(r"&jcd=([^&]*)", q), first(r"&hd=([^&]*)", q), int(first(r"&rno=([^&]*)", q)))
         slot = latest.setdefault(key, {})
@@ -240,7 +240,7 @@ def latest_race_pages(page_rows):
         if kind not in ("racelist", "raceresult"):
             continue
         q = "&" + first(r"\?([^#]*)", url)
-        if "&jcd=" not in q or "&hd=" not in q or not re.fullmatch(r"[0-9]{1,9}", first(r"&rno=([^&]*)", q)):
+        if "&jcd=" not in q or "&hd=" not in q or not re.fullmatch(r"[0-9]+", first(r"&rno=([^&]*)", q)):
             continue
         key = (first(r"&jcd=([^&]*)", q), first(r"&hd=([^&]*)", q), int(first(r"&rno=([^&]*)", q)))
         slot = latest.setdefault(key, {})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from racetables import schema
 from racetables.operators import assemble as A
 from racetables.operators import coverage as C
+from racetables.operators import pages as P
 from racetables.plans import load as L
 from racetables.sources import storage as S
 from racetables.sources import tables as TB
@@ -276,3 +277,64 @@ def test_import_archive_restores_text(spark, workdir):
     assert sorted(map(tuple, found.collect())) == sorted(want)
     done = L.stored_ledger(spark, store).where("done").select("jcd", "hd", "rno").collect()
     assert sorted(map(tuple, done)) == [("01", "20240105", 3), ("1", "20240105", 5), ("12", "20240105", 4)]
+
+
+def test_stream_parses_only_new_pages(spark, sf, workdir, monkeypatch):
+    rp = TB.race_pages(spark, sf)
+    landing, store = os.path.join(workdir, "landing"), L.Store(os.path.join(workdir, "store"))
+    parsed, extract = [], A.page_extracts
+    monkeypatch.setattr(A, "page_extracts", lambda pages, *kinds: parsed.append(pages.count()) or extract(pages, *kinds))
+    sizes = []
+    for day in range(2):
+        part = rp.where(F.pmod(F.xxhash64("url", "fetched_at"), F.lit(2)) == day)
+        part.coalesce(1).write.parquet(os.path.join(landing, f"d={day}"))
+        sizes.append(part.count())
+        got = ST.stream_load(spark, os.path.join(landing, "*"), store, os.path.join(workdir, "cp"))
+    assert parsed == sizes
+    monkeypatch.undo()
+    assert sorted(got.collect()) == sorted(A.race_table(rp).collect())
+
+
+def test_wide_load_filters_by_bitmap(spark, sf, monkeypatch):
+    rp = TB.race_pages(spark, sf)
+    some = A.race_keys(rp).select(*L.KEY).where("rno % 2 = 0")
+    few = sorted(L.rows_for(rp, some).collect())
+    monkeypatch.setattr(S, "BROADCAST_KEYS_MAX", 0)
+    wide = L.rows_for(rp, some)
+    assert few and sorted(wide.collect()) == few
+    keyed = P.race_page_keys(rp)
+    assert S.possible_keys(keyed, some, bits=64).count() >= keyed.join(some, L.KEY, "left_semi").count()
+    plan = S.possible_keys(P.race_page_keys(spark.read.schema(schema.PAGES).parquet(f"{sf}/race_pages.parquet")), some)._jdf.queryExecution().executedPlan().toString()
+    assert not any("html" in line for line in plan.split("\n") if "Exchange" in line)
+
+
+def test_rebuild_that_fails_while_writing_keeps_the_old_store(spark, sf, workdir, monkeypatch):
+    rp, store = TB.race_pages(spark, sf), L.Store(workdir)
+    L.full_rebuild(spark, store, rp)
+    old = sorted(S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE).collect(), key=str)
+    fail = F.udf(lambda x: 1 // 0, "int")
+    with monkeypatch.context() as m:
+        m.setattr(A, "typed_race_table", lambda pages: S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE).limit(5).withColumn("waku", fail("waku")))
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            L.full_rebuild(spark, store, rp)
+    assert sorted(S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE).collect(), key=str) == old
+    year = P.race_page_keys(rp).agg(F.min(F.substring("hd", 1, 4))).first()[0]
+    later = rp.where(~F.col("url").contains(f"hd={year}"))
+    months = L.full_rebuild(spark, store, later).collect()
+    assert year not in {str(r["year"]) for r in months}
+    assert sorted(S.read_store(spark, store.typed, schema.TYPED_RACE_TABLE).drop("year", "month").collect(), key=str) == sorted(A.typed_race_table(later).collect(), key=str)
+
+
+def test_months_of_a_year_together(spark, sf, workdir):
+    store, rows = L.Store(workdir), A.race_table(TB.race_pages(spark, sf))
+    one = rows.where(F.col("race_id") == rows.agg(F.min("race_id")).first()[0])
+    dated = {m: one.withColumn("date", F.lit(f"{m}-05")) for m in ("2024-01", "2024-02", "2025-01")}  # made-up dates
+    table = S.materialize(dated["2024-01"].unionByName(dated["2024-01"]).unionByName(dated["2024-02"]).unionByName(dated["2025-01"]))
+    S.write_partitions(S.with_year_month(table), store.races)
+    assert sorted(r["date"] for r in S.year_union(spark, store.races, 2024, [1, 2]).collect()) == ["2024-01-05"] * 12 + ["2024-02-05"] * 6
+    assert S.year_union(spark, store.races, 2024, [2, 3]).count() == 6
+    for months, complete, n, written in [([1, 2], ["2024-01", "2024-02"], 18, True), ([1], ["2024-01"], 12, False),
+                                         ([1, 2], ["2024-01"], 18, False), ([3, 4], ["2024-03", "2024-04"], 0, False)]:
+        path = f"{workdir}/csv-{len(months)}-{len(complete)}-{n}"
+        assert [tuple(r) for r in S.csv_year_sink(table, path, 2024, months, complete).collect()] == [(2024, len(months), n, written)]
+        assert os.path.exists(f"{path}/year=2024") == written
