@@ -54,10 +54,9 @@ def _likelihood(values: np.ndarray, n_racers: int):
             top = v.max(1, keepdims=True, initial=-1e300)
             weight = np.exp(v - top)
             behind = np.cumsum(weight[:, ::-1], 1)[:, ::-1]  # of each place and all after it
-            with np.errstate(divide="ignore"):
-                total += float((v - top - np.log(behind))[race, place].sum())
-                share = np.where(weight > 0, np.cumsum(np.where(behind > 0, 1 / behind, 0), 1) * weight, 0)
-            pull = 1 - share[race, place]
+            total += float((v[race, place] - top[race, 0] - np.log(behind[race, place])).sum())
+            inverse = np.divide(1, behind, out=np.zeros_like(behind), where=behind > 0)
+            pull = 1 - (np.cumsum(inverse, 1) * weight)[race, place]
             slope += np.bincount(racer, pull, len(values)) + np.bincount(n_racers + lane, pull, len(values))
         at = np.nonzero(slope)[0]
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(slope[at], total))], ["at", "value"])
