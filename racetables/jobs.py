@@ -23,6 +23,7 @@ from racetables.operators import coverage as C
 from racetables.operators import discovery as D
 from racetables.operators import extract as X
 from racetables.operators import fields as FD
+from racetables.operators import forecast as FC
 from racetables.operators import html as H
 from racetables.operators import outages as OU
 from racetables.operators import pages as P
@@ -330,6 +331,29 @@ def racer_strength(spark, data_dir):
     return RC.racer_strength(TB.past_starts(spark, data_dir))
 
 
+def _forecast_run(spark, data_dir):
+    """Folder with the model learned from past races, the forecasts of all later ones, and their quality."""
+    folder = session.fresh_dir(spark, "win-forecast")
+    starts = TB.past_starts(spark, data_dir)
+    last_day = FC.last_learned_day(starts)
+    FC.learn(starts.where(F.col("hd") <= F.lit(last_day))).write.parquet(f"{folder}/model")
+    model = spark.read.schema(FC.MODEL).parquet(f"{folder}/model")
+    later = starts.where(F.col("hd") > F.lit(last_day))
+    FC.win_forecast(model, later).write.parquet(f"{folder}/forecasts")
+    FC.forecast_quality(model, spark.read.parquet(f"{folder}/forecasts"), later).write.parquet(f"{folder}/quality")
+    return folder
+
+
+def win_forecast(spark, data_dir):
+    """Every later entrant's chance to win; the model and the forecasts' quality are written beside it."""
+    return spark.read.parquet(f"{_forecast_run(spark, data_dir)}/forecasts")
+
+
+def forecast_quality(spark, data_dir):
+    """How good these forecasts are, beside those by lane shares alone."""
+    return spark.read.parquet(f"{_forecast_run(spark, data_dir)}/quality")
+
+
 def grade_history(spark, data_dir):
     """Periods of grade and branch; every start is written with those valid on its day."""
     path = session.fresh_dir(spark, "graded-starts")

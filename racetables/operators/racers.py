@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from racetables.sources import storage as S
@@ -90,19 +90,19 @@ def _minimise(function, start: np.ndarray, scale: np.ndarray) -> np.ndarray:
     raise RuntimeError(f"no convergence after {MAX_ROUNDS} rounds: the gradient is still {np.linalg.norm(g):.3g}")
 
 
-def racer_strength(starts: DataFrame) -> DataFrame:
-    """(reg_no, races, strength) by a Plackett-Luce model of finishing orders with lane effects.
+def fit_orders(starts: DataFrame) -> tuple[list[Row], np.ndarray, np.ndarray]:
+    """Racers (reg_no, races) with their strengths, and the effects of lanes 1 to 6, by a Plackett-Luce
+    model of finishing orders.
 
     The chance to finish next grows with exp(s + b), s for the racer and b for the lane; s and b
-    maximise the likelihood of all orders less half the sum of their squares, and strength is
-    exp(s).  Finishing orders stay distributed; each round sends the current values out and brings
-    one slope per racer back.  Fails if the fit doesn't converge."""
+    maximise the likelihood of all orders less half the sum of their squares.  Finishing orders stay
+    distributed; each round sends the current values out and brings one slope per racer back.  Fails
+    if the fit doesn't converge."""
     spark = starts.sparkSession
     orders = S.materialize(finishing_orders(starts).withColumn("race", F.monotonically_increasing_id()))
     racers = orders.select(F.explode("reg_nos").alias("reg_no")).groupBy("reg_no").agg(F.count("*").alias("races")).orderBy("reg_no").collect()
-    schema = "reg_no string, races long, strength double"
     if not racers:
-        return spark.createDataFrame([], schema)
+        return [], np.zeros(0), np.zeros(LANES)
     n = len(racers)
     numbers = F.broadcast(spark.createDataFrame([(r["reg_no"], at) for at, r in enumerate(racers)], "reg_no string, at int"))
     placed = orders.select("race", F.posexplode(F.arrays_zip("reg_nos", "wakus")).alias("place", "f")).select("race", "place", "f.reg_nos", "f.wakus")
@@ -119,7 +119,14 @@ def racer_strength(starts: DataFrame) -> DataFrame:
 
     appearances = np.array([r["races"] for r in racers] + [sum(r["races"] for r in racers) / LANES] * LANES)
     values = _minimise(loss, np.zeros(n + LANES), 1 / (1 + appearances / 5))
-    return spark.createDataFrame([(r["reg_no"], r["races"], float(np.exp(s))) for r, s in zip(racers, values)], schema)
+    return racers, values[:n], values[n:]
+
+
+def racer_strength(starts: DataFrame) -> DataFrame:
+    """(reg_no, races, strength): exp(s) of every racer in :func:`fit_orders`."""
+    racers, strengths, _ = fit_orders(starts)
+    return starts.sparkSession.createDataFrame(
+        [(r["reg_no"], r["races"], float(np.exp(s))) for r, s in zip(racers, strengths)], "reg_no string, races long, strength double")
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from racetables import jobs, schema
-from racetables.operators import outages, racers, sketches
+from racetables.operators import forecast, outages, racers, sketches
 from racetables.sources import tables as TB
 from racetables.streaming import stream
 
@@ -71,6 +71,56 @@ def test_fit_that_does_not_converge_fails(spark, folder, monkeypatch):
     assert racers.racer_strength(spark.createDataFrame([], schema.PAST_STARTS)).count() == 0
 
 
+def later_races(path, spark):
+    """Distinct rows of the archive by race, and the races after the day by which 80% were held."""
+    races = collections.defaultdict(dict)
+    for r in TB.past_starts(spark, path).collect():
+        races[r["jcd"], r["hd"], r["rno"]][r["waku"]] = r
+    days = sorted(key[1] for key in races)
+    last = next(d for at, d in enumerate(days) if 5 * sum(x <= d for x in days) >= 4 * len(days))
+    return races, last, {key for key in races if key[1] > last}
+
+
+def test_win_forecast_covers_later_races_and_ignores_their_results(spark, folder, workdir):
+    races, last, later = later_races(folder, spark)
+    got = {(r["jcd"], r["hd"], r["rno"], r["waku"]): r["win_prob"] for r in jobs.win_forecast(spark, folder).collect()}
+    assert later and got.keys() == {(*key, waku) for key in later for waku in races[key]}
+    for key in later:
+        assert abs(sum(got[*key, waku] for waku in races[key]) - 1) < 1e-9
+    other = TB.past_starts(spark, folder).withColumns({
+        name: F.when(F.col("hd") > last, F.lit(value)).otherwise(F.col(name)) for name, value in (("rank", 1), ("course", None), ("st", 3))})
+    other.write.parquet(f"{workdir}/past_starts.parquet")
+    again = {(r["jcd"], r["hd"], r["rno"], r["waku"]): r["win_prob"] for r in jobs.win_forecast(spark, workdir).collect()}
+    assert again.keys() == got.keys() and all(abs(again[k] - p) < 1e-6 for k, p in got.items())
+
+
+def test_win_forecast_beats_lane_shares(spark, data_root):
+    path = os.path.join(data_root, "sf0.1")
+    races, last, later = later_races(path, spark)
+    won = collections.Counter(w for key, rows in races.items() if key[1] <= last for w, r in rows.items() if r["rank"] == 1)
+    winners = {key: [w for w, r in races[key].items() if r["rank"] == 1] for key in later}
+    lanes = [-np.log(won[w[0]] / won.total()) for w in winners.values() if len(w) == 1]
+    quality = jobs.forecast_quality(spark, path).first()
+    assert quality["races"] == len(lanes) >= 300
+    assert abs(quality["lane_log_loss"] - np.mean(lanes)) < 1e-9
+    assert quality["log_loss"] < quality["lane_log_loss"] - 0.05
+
+
+def test_stored_model_forecasts_new_cards(spark):
+    model = spark.createDataFrame([("racer", "4001", 1.0), ("grade", "A1", 0.5), ("lane", "1", 0.7), ("lane", "2", 0.1)], forecast.MODEL)
+    cards = [("01", "20270101", 1, 1, "4001", "B1"), ("01", "20270101", 1, 2, "4999", "A1"), ("01", "20270101", 1, 3, None, None),
+             ("01", "20270101", 1, 3, None, None), ("01", "20270101", 2, 1, "", "")]
+    got = forecast.win_forecast(model, spark.createDataFrame(cards, "jcd string, hd string, rno int, waku int, reg_no string, grade string"))
+    weights = np.exp([1.7, 0.6, 0])
+    assert [r["win_prob"] for r in got.orderBy("rno", "waku").collect()] == pytest.approx([*weights / weights.sum(), 1])
+
+
+def test_forecast_without_past_races(spark, workdir):
+    spark.createDataFrame([], schema.PAST_STARTS).write.parquet(f"{workdir}/past_starts.parquet")
+    assert jobs.win_forecast(spark, workdir).count() == 0
+    assert jobs.forecast_quality(spark, workdir).first()["races"] == 0
+
+
 def test_grade_history(spark, folder, starts):
     own = collections.defaultdict(list)
     for r in starts:
