@@ -9,8 +9,9 @@ that may reach the threshold are then confirmed on the full sets.
 
 Nothing depends on the size of a group.  Documents with equal sets count as one from the start.
 A bucket reports links that connect its documents rather than all pairs: documents that are
-connected already need no further comparison.  A bucket whose sets are too large for one task is
-dealt over several tasks, each of which compares two parts of it.
+connected already need no further comparison.  A bucket that is too large for one task is dealt over
+several, each of which also gets the bucket's first document.  Whatever a part connects with it is
+connected across all parts; only documents left apart from it are then compared with the other parts.
 
 Two documents of similarity 0.8 share no band with a probability of about 1e-5.
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racetables.llm.common import on_workers, slices, stored, work_dir
@@ -36,9 +37,11 @@ PERCENT = 80
 BANDS, ROWS = 16, 3
 REGISTERS = 64
 BASE, RATE = 1.001, 20
-PART_SHINGLES = 2_000_000
+PART_SHINGLES, PART_DOCUMENTS = 2_000_000, 1000
 DOUBT = 0.3  # six standard errors of the estimate at the threshold, so that it rules out far fewer pairs than the bands miss
 _NO_ID = -(2**63)
+_JOINED, _APART, _NEW = range(3)  # with the bucket's first document; not, but compared with its part; not compared yet
+_PLACE = "struct<band:int,key:long,divided:boolean,part:int,facing:int,state:int>"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _TOP = 2**16 - 1
 
@@ -132,31 +135,33 @@ def _sets(size: int):
             found = [shingles(t, size, hashed) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sketch(f).tobytes() for f in found], pa.binary()),
-                 pa.array([(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in found], pa.binary()), batch.column(2)], ["id", "sketch", "shingles", "buckets"])
+                 pa.array([(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in found], pa.binary()), batch.column(2)], ["id", "sketch", "shingles", "places"])
     return run
 
 
 def _connect(percent: int):
-    """Links that connect what a bucket's documents connect among themselves."""
+    """Links that connect what new documents connect among themselves and with those before them; for a
+    divided bucket also (id, null) for those that stay apart from the first document."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids, band = table.column("id").to_numpy(), table.column("band")[0].as_py()
+        table = table.sort_by([("state", "ascending"), ("id", "ascending")])
+        ids, state = table.column("id").to_numpy(), table.column("state").to_numpy()
+        band, key, divided = (table.column(c)[0].as_py() for c in ("band", "key", "divided"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
         sets = [np.frombuffer(x, np.uint32) for x in table.column("shingles").to_pylist()]
         sizes = np.array([len(x) for x in sets], np.float64)
         codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
         sets = np.split(codes, np.cumsum(sizes.astype(int))[:-1])
-        marked, group, links = np.zeros(codes.max() + 1, bool), np.arange(len(ids)), []
-        for i in range(1, len(ids)):
+        marked, group, links = np.zeros(codes.max() + 1, bool), np.where(state == _JOINED, -1, np.arange(len(ids))), []
+        for i in range(np.searchsorted(state, _NEW), len(ids)):
             near = np.minimum(sizes[:i], sizes[i]) * 100 >= np.maximum(sizes[:i], sizes[i]) * percent
             other = np.nonzero(near & (group[:i] != group[i]))[0]
             if not len(other):
                 continue
             theirs = sketches[other]
             likely = similarity((theirs < sketches[i]).sum(1), (theirs > sketches[i]).sum(1), sizes[i], sizes[other])
-            # Pairs that share an earlier band were compared there.
-            same = (theirs[:, :band * ROWS] == sketches[i, :band * ROWS]).reshape(len(other), band, ROWS).all(2).any(1)
-            fit = (likely >= percent / 100 - DOUBT) & ~same
+            fit = likely >= percent / 100 - DOUBT
+            if not divided:  # pairs that share an earlier band were compared there
+                fit &= ~(theirs[:, :band * ROWS] == sketches[i, :band * ROWS]).reshape(len(other), band, ROWS).all(2).any(1)
             marked[sets[i]] = True
             for j in other[fit][np.argsort(-likely[fit], kind="stable")]:
                 if group[i] != group[j]:
@@ -165,11 +170,47 @@ def _connect(percent: int):
                         links.append((ids[i], ids[j]))
                         group[group == group[j]] = group[i]
             marked[sets[i]] = False
-        found = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+        apart = ids[group != group[0]].tolist() if divided else []
+        found = [*links, *((x, None) for x in apart)]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64()),
+                         "band": pa.array([band] * len(found), pa.int32()), "key": pa.array([key] * len(found), pa.int64())})
     return run
 
 
+def _parts() -> Column:
+    """Over how many tasks a group of documents (n) is dealt."""
+    return F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count("*") / PART_DOCUMENTS)).cast("int")
+
+
+def _compared(texts: DataFrame, places: DataFrame, percent: int, size: int) -> DataFrame:
+    """What :func:`_connect` finds, with every document (id) in all its ``places``."""
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct("band", "key", "divided", "part", "facing", "state")).alias("places"))
+    sets = texts.join(wanted, "id").mapInArrow(_sets(size), f"id long, sketch binary, shingles binary, places array<{_PLACE}>")
+    return sets.select("id", "sketch", "shingles", F.inline("places")).groupBy("band", "key", "part", "facing").applyInArrow(
+        _connect(percent), "a long, b long, band int, key long")
+
+
+def _links(texts: DataFrame, in_bands: DataFrame, percent: int, size: int, folder: str) -> DataFrame:
+    """(a, b): links that connect all documents that ``in_bands`` (id, n, band, key) brings together."""
+    bucket = ["band", "key"]
+    buckets = in_bands.groupBy(bucket).agg(F.count("*").alias("held"), F.min("id").alias("first"), _parts().alias("parts")).where("held > 1")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    members = in_bands.join(buckets, bucket).select("id", "n", *bucket, "first", "parts", (F.col("parts") > 1).alias("divided"), own.alias("own"))
+    everywhere = F.expr("sequence(0, parts - 1)")
+    dealt = members.withColumn("part", F.explode(F.when(F.col("id") == F.col("first"), everywhere).otherwise(F.array("own"))))
+    found = stored(_compared(texts, dealt.withColumns({"facing": F.lit(0), "state": F.lit(_NEW)}), percent, size), f"{folder}/links-in-parts")
+    links, apart = found.where("b is not null").select("a", "b"), found.where("b is null").select(F.col("a").alias("id"), *bucket).distinct()
+    if apart.isEmpty():
+        return links
+    again = members.where("divided").join(apart.withColumn("apart", F.lit(True)), ["id", *bucket], "left")
+    blocks = again.where("apart").groupBy(bucket).agg(_parts().alias("blocks"))
+    again = again.join(blocks, bucket).withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int"))
+    standing = again.select("id", *bucket, "divided", F.col("own").alias("part"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("facing"),
+                            F.when(F.col("apart"), _APART).otherwise(_JOINED).alias("state"))
+    moving = again.where("apart").select("id", *bucket, "divided", F.explode(everywhere).alias("part"), F.col("block").alias("facing"), F.lit(_NEW).alias("state"))
+    return links.union(_compared(texts, standing.union(moving), percent, size).where("b is not null").select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: (``id_col``, n_shingles, component_id).  Documents are linked if their
@@ -180,15 +221,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(texts.mapInArrow(_sketches(shingle_words), "id long, n long, content array<long>, bands array<long>"), f"{folder}/sketches")
     distinct = rows.where("n > 0").groupBy("content").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     in_bands = distinct.select(F.col("first").alias("id"), "n", F.posexplode("bands").alias("band", "key"))
-    buckets = in_bands.groupBy("band", "key").agg(F.count("*").alias("held"), F.sum("n").alias("total")).where("held > 1")
-    parts = F.ceil(F.col("total") / PART_SHINGLES).cast("int")
-    members = in_bands.join(buckets, ["band", "key"]).groupBy("id").agg(F.collect_list(F.struct("band", "key", parts.alias("parts"))).alias("buckets"))
-    sets = texts.join(members, "id").mapInArrow(
-        _sets(shingle_words), "id long, sketch binary, shingles binary, buckets array<struct<band:int,key:long,parts:int>>")
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    dealt = sets.select("id", "sketch", "shingles", F.inline("buckets")).withColumn("part", part).select(
-        "*", F.explode(F.expr("sequence(0, parts - 1)")).alias("facing"))
-    links = dealt.groupBy("band", "key", F.least("part", "facing").alias("x"), F.greatest("part", "facing").alias("y")).applyInArrow(_connect(percent), "a long, b long")
+    links = _links(texts, in_bands, percent, shingle_words, folder)
     found = components(links, folder).withColumnRenamed("node", "first")
     named = distinct.select("content", "first").join(found, "first", "left").select("content", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")

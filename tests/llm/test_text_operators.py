@@ -152,6 +152,18 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, part):
     assert [got[i] for i in range(len(texts))] == groups(texts, 4, 80)
 
 
+def test_chain_of_near_copies_that_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "PART_DOCUMENTS", 4)
+    words, texts = prose(30, 200).split(), []
+    for step in range(24):
+        words[8 * step] = f"step{step}"
+        texts.append(" ".join(words))
+    texts = texts[::2] + texts[1::2] + [f"{prose(31, 100)} end{i}" for i in range(20)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dups.near_duplicates(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == groups(texts, 5, 80)
+    assert {got[i][1] for i in range(24)} == {0}
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_ids(spark):
     assert near_dups.near_duplicates(docs(spark, [])).count() == 0
     got = near_dups.near_duplicates(docs(spark, ["a b c", "a b c", "d"], [5, 5, None])).collect()
