@@ -18,7 +18,7 @@ from racetables.session import shared_dir
 
 SLICE_ROWS = 256
 _ROW_BITS = 40  # for places in one file; the rest numbers the files
-_SHIPPED: set[str] = set()  # applications whose workers have the package
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}  # where each application's workers get the package from, until Python ends
 
 
 def on_workers(df: DataFrame) -> DataFrame:
@@ -27,12 +27,13 @@ def on_workers(df: DataFrame) -> DataFrame:
     if context.applicationId in _SHIPPED:
         return df
     package = Path(__file__).resolve().parents[1]
-    archive = Path(tempfile.mkdtemp()) / f"{package.name}.zip"
+    folder = tempfile.TemporaryDirectory()
+    archive = Path(folder.name) / f"{package.name}.zip"
     with zipfile.ZipFile(archive, "w") as packed:
         for file in sorted(package.rglob("*.py")):
             packed.write(file, file.relative_to(package.parent))
     context.addPyFile(str(archive))
-    _SHIPPED.add(context.applicationId)
+    _SHIPPED[context.applicationId] = folder
     return df
 
 

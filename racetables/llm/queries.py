@@ -49,8 +49,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its WARC record reads after all were written and read back."""
     folder = work_dir(spark, "warc")
     warc.write_archive(_table(spark, data_dir, "pages"), folder)
-    return warc.read_archive(spark, folder).select(
-        "page_id", F.length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1(F.col("payload")).alias("payload_digest"),
+    return warc.verified(warc.read_archive(spark, folder)).select(
+        "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.replace("payload_digest", F.lit("sha1:")).alias("payload_digest"),
         "record_type", "refers_to")
 
 

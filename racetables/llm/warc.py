@@ -87,3 +87,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "url", "record_type", "refers_to", "payload_digest", "payload",
         F.concat(F.encode("header", "UTF-8"), F.encode("http", "UTF-8"), block, F.lit(b"\r\n\r\n")).alias("record"),
         (F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))) == F.col("payload_digest")).alias("intact"))
+
+
+def verified(records: DataFrame) -> DataFrame:
+    """``records`` as :func:`read_archive` gives them; a payload that isn't intact ends the job."""
+    fault = F.concat(F.lit("The stored payload of this page doesn't have the digest in its header: "), F.coalesce(F.col("page_id").cast("string"), F.lit("no id")))
+    return records.withColumn("payload_digest", F.when(F.col("intact"), F.col("payload_digest")).otherwise(F.raise_error(fault)))

@@ -111,6 +111,17 @@ def test_archive_without_revisits_of_small_payloads(spark, workdir):
     assert {r["record_type"] for r in warc.read_archive(spark, workdir).collect()} == {"response"}
 
 
+def test_damaged_payload_ends_the_job(spark, workdir):
+    warc.write_archive(spark.createDataFrame([(1, "u", "a"), (2, "u", "b")], "page_id long, url string, html string"), f"{workdir}/whole")
+    assert {r["payload_digest"][:5] for r in warc.verified(warc.read_archive(spark, f"{workdir}/whole")).collect()} == {"sha1:"}
+    # Made up for the test: a payload that changed in the store.
+    changed = F.when(F.col("payload") == F.lit(b"b"), F.lit(b"c")).otherwise(F.col("payload"))
+    spark.read.parquet(f"{workdir}/whole/payloads").withColumn("payload", changed).write.parquet(f"{workdir}/damaged/payloads")
+    spark.read.parquet(f"{workdir}/whole/records").write.parquet(f"{workdir}/damaged/records")
+    with pytest.raises(Exception, match="stored payload of this page"):
+        warc.verified(warc.read_archive(spark, f"{workdir}/damaged")).select("payload_digest").collect()
+
+
 @pytest.mark.parametrize("shard_rows", [10**6, 150])
 def test_largest_products_equal_brute_force(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(topk, "SHARD_ROWS", shard_rows)
