@@ -134,21 +134,20 @@ def layout_drift_report(race_pages: DataFrame, listing_pages: DataFrame) -> Data
         ), 5),
     ]
 
-    def issues(prefix, checks):
-        return F.filter(F.array(*[
-            F.struct(F.lit(name).alias("issue"), obs.cast("int").alias("observed"), F.lit(exp).alias("expected"))
+    def issues(page, kind, seen, checks):
+        found = F.filter(F.array(*[
+            F.struct(page["url"].alias("url"), F.lit(kind).alias("kind"), F.lit(name).alias("issue"),
+                     obs.cast("int").alias("observed"), F.lit(exp).alias("expected"))
             for name, obs, exp in checks
         ]), lambda x: x["observed"] != x["expected"])
-
-    card = races.where(F.col("card").isNotNull()).select(
-        F.col("card.url").alias("url"), F.lit("racelist").alias("kind"), "jcd", "hd", "rno",
-        F.explode(issues("card", card_checks)).alias("x"),
-    )
-    result = races.where(F.col("result").isNotNull() & (F.col("result.n_result_tables") > 0)).select(
-        F.col("result.url").alias("url"), F.lit("raceresult").alias("kind"), "jcd", "hd", "rno",
-        F.explode(issues("result", result_checks)).alias("x"),
-    )
-    races = card.unionByName(result).select("url", "kind", "jcd", "hd", "rno", "x.issue", "x.observed", "x.expected")
+        return F.coalesce(F.when(seen, found), F.array())
+
+    card, result = F.col("card"), F.col("result")
+    # Both pages of a race are judged on its one row, so that every page is parsed once.
+    found = races.select("jcd", "hd", "rno", F.explode(F.concat(
+        issues(card, "racelist", card.isNotNull(), card_checks),
+        issues(result, "raceresult", result.isNotNull() & (result["n_result_tables"] > 0), result_checks))).alias("x"))
+    races = found.select("x.url", "x.kind", "jcd", "hd", "rno", "x.issue", "x.observed", "x.expected")
     return races.unionByName(_lists_without_links(listing_pages))
 
 

@@ -41,3 +41,9 @@ def test_key_only_jobs_read_the_page_index(spark, sf_small, workdir):
     summary = jobs.month_summary(spark, workdir)
     assert summary.inputFiles() and all("page_index" in file for file in summary.inputFiles())
     assert "html:string" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_layout_drift_report_parses_race_pages_once(spark, sf_small):
+    plan = jobs.layout_drift_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "race_pages" in line and "html" in line]
+    assert len(scans) == 1
