@@ -88,3 +88,49 @@ def test_copies_in_a_batch_give_identical_digests():
     arr = digest_array([page, None, page, "<div>z</div>", page]).to_pylist()
     assert arr[0] == arr[2] == arr[4] == digest_html(page)
     assert arr[1] is None and arr[3] == digest_html("<div>z</div>")
+
+
+def test_regular_markup_needs_no_full_parser(monkeypatch):
+    from racetables.functions import markup
+
+    # a made-up page of the usual markup: nested cells, stray end tags, references, scripts, comments
+    page = ('<!DOCTYPE html>\n<title>t</title><script>var a="<td>";</script><style>td{}</style><!-- c -->\n<table class="a  b"><tr>'
+            '<td class="x">&yen;1,000<br>2&nbsp;</td><td rowspan="2"><b><span>3</b>4</i></td></tr></table><td>5')
+    keep = frozenset(markup.DEFAULT_TAGS)
+    expected = markup._DigestParser(keep)
+    assert expected.run(page) is None
+
+    def refuse(self, html):
+        raise AssertionError("the full parser was used")
+
+    monkeypatch.setattr(markup._DigestParser, "run", refuse)
+    found = markup.digest_page(page, keep)
+    for part in ("texts", "tag", "cls", "href", "src", "end", "t0", "t1", "txt"):
+        assert getattr(found, part) == getattr(expected, part), part
+
+
+def test_markup_that_readers_end_differently_takes_the_full_parser():
+    from racetables.functions.markup import DEFAULT_TAGS, _DigestParser, digest_page
+
+    # made-up fragments that resemble regular markup
+    pages = [
+        "<td>a<template><td>b</td></template>c</td>", "<td>a<ruby>b<rt>c</rt></ruby></td>", "<div>a<!-->b--></div>",
+        "<div>a<!-- <td>x</td> -->b</div>", "<script>1<!-- </script><td>x</td>", "<title>a<td>b</title>c</td>", "<div/>a<span/>b",
+        '<td class="a"class="b">x</td>', "<td>1 < 2</td>", "<td>a</td", "<td>&amp", "<td>x &#" + "9" * 5000 + ";</td>",
+    ]
+    for html in pages:
+        full = _DigestParser(frozenset(DEFAULT_TAGS))
+        full.error = full.run(html)
+        found = digest_page(html, frozenset(DEFAULT_TAGS))
+        for part in ("texts", "tag", "cls", "href", "src", "end", "t0", "t1", "txt", "error"):
+            assert getattr(found, part) == getattr(full, part), (html[:60], part)
+
+
+def test_digests_leave_in_small_batches():
+    import pyarrow as pa
+
+    from racetables.functions.markup import digest_batches
+
+    pages = pa.record_batch({"html": [f"<td>{n}</td>" for n in range(450)]})
+    sizes = [b.num_rows for b in digest_batches([pages])]
+    assert sum(sizes) == 450 and max(sizes) <= 100
