@@ -134,3 +134,46 @@ def test_digests_leave_in_small_batches():
     pages = pa.record_batch({"html": [f"<td>{n}</td>" for n in range(450)]})
     sizes = [b.num_rows for b in digest_batches([pages])]
     assert sum(sizes) == 450 and max(sizes) <= 100
+
+
+def test_well_nested_pages_are_read_together(monkeypatch):
+    from racetables.functions import markup
+
+    # made-up pages of the usual markup: references, scripts, comments, cells in cells, equal pages
+    pages = [
+        '<!DOCTYPE html>\n<title>t</title><script>var a="<td>";</script><style>td{}</style><!-- c -->\n<table class="a  b"><tr>'
+        '<td class="x">&yen;1,000<br>2&nbsp;</td><td rowspan="2"><b><span>3 > 2</span>4</b></td></tr></table>5',
+        "", "no tags", '<div><a href="r?a=1&amp;b=2">　x</a><img src="i.png"/><td/></div>', '<div><table><tr><td><table><tr><td>1</td></tr></table></td></tr></table></div>',
+    ] * 2
+    expected = [digest_html(p) for p in pages]
+
+    def refuse(*args):
+        raise AssertionError("a page was read by itself")
+
+    monkeypatch.setattr(markup, "_regular_page", refuse)
+    monkeypatch.setattr(markup._DigestParser, "run", refuse)
+    assert digest_array(pages).to_pylist() == expected
+
+
+def test_other_pages_do_not_disturb_their_neighbours():
+    # made-up damage between pages of the usual markup
+    good = '<table class="t"><tr><td>1</td><td><span>2</span></td></tr></table>'
+    damaged = [
+        "<td>a", "a</td>", "</td><td>", "<div><span>x</div></span>", "<td>1 < 2</td>", "<td", "<", ">", "<td>a</td", "<!>", "<!-->", "<!-- <td> -->",
+        "<script>never closed <td>x</td>", "<title>a<td>b</title>c</td>", "<title>a</title ><td>b</td>", "<title>", "<td>x &#" + "9" * 200 + ";</td>",
+        "<div>a<template><td>b</td></template>c</div>", "<TD>x</TD>", "<td class=a>x</td>", "<td>é</td>", "<styled>x</styled>", None,
+    ]
+    pages = [p for d in damaged for p in (good, d)] + [good]
+    for keep in (("td",), ("a",), ("table", "tr", "td", "span", "div"), None):
+        expected = [digest_html(p, keep) for p in pages]
+        assert digest_array(pages, keep).to_pylist() == expected
+        assert [digest_array([p], keep).to_pylist() for p in pages] == [[d] for d in expected]
+
+
+def test_batches_without_tags_or_pages():
+    import pyarrow as pa
+
+    assert digest_array([]).to_pylist() == []
+    assert digest_array(["", None, "text"]).to_pylist() == [digest_html(p) for p in ("", None, "text")]
+    pages = pa.array(["<td>a</td>", "<td>b</td>", "<td>c</td>"], pa.large_string())
+    assert digest_array(pages.slice(1, 1)).to_pylist() == [digest_html("<td>b</td>")]
