@@ -8,7 +8,8 @@ token in the same place; the tokens outside the window then stand as they are.
 byte-pair encoding is decided by neighbouring pairs, so a sequence whose every adjacent pair is
 what the merges give is the encoding of the whole.
 
-Words repeat, so each Python worker keeps the ids of the words it has met, up to a fixed number.
+Words repeat, so a tokenizer that drops white space gets every distinct word of a batch of texts once,
+and each Python worker keeps the ids of the words it has met, up to a fixed number.
 
 Results in special cases: null and empty texts give no ids; a null id stays null; repeated rows
 are encoded row by row, but a document id must name one text if it is longer than ``leaf_chars``
@@ -30,18 +31,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racetables.llm.common import on_workers, slices
+from racetables.llm.common import SLICE_ROWS, on_workers, slices
 
 LEAF_CHARS = 16_384
 FIRST_WINDOW = 32
 CACHED_WORDS = 800_000
 CACHED_CHARS = 48
+BATCH_TEXTS = 1024
 
 # A single space between two words: every tokenizer that splits words before merging cuts here.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 # Letters with closing marks, as most words are; apostrophes can split a word and digits stand alone.
 _MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
-_ASCII = "".join(map(chr, range(33, 127)))
+# Latin letters and signs: composed already, and lower-cased one by one.
+_LATIN = "".join(c for c in map(chr, range(33, 0x180)) if not c.isspace())
 _ODD_SPACE = re.compile(r" (?:(?<=\s )|(?=\s|$))|^ ")
 
 
@@ -118,7 +121,7 @@ class WordEncoder:
         self._normalizer = self.tokenizer.normalizer
         spec = json.loads(self.tokenizer.to_str())
         self._merge, self._end, self._whole = _merger(spec)
-        self._lowers = self._normalizer is not None and self._normalizer.normalize_str(_ASCII) == _ASCII.lower()
+        self._lowers = self._normalizer is not None and self._normalizer.normalize_str(_LATIN) == _LATIN.lower()
         self._lead = "" if self.drops_space else " "
         self._inner = _Words(self._word)
 
@@ -126,7 +129,7 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        if self._lowers and word.isascii():
+        if self._lowers and (word.isascii() or max(word) <= _LATIN[-1]):
             known = word.lower()
         else:
             known = self._normalizer.normalize_str(word) if self._normalizer else word
@@ -147,6 +150,16 @@ class WordEncoder:
         words = _GAP.split(text) if _ODD_SPACE.search(text) else text.split(" ")
         return self._plain(words[0]) + b"".join(map(self._inner.__getitem__, words[1:]))
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of many whole texts.  If white space is dropped, each distinct word is looked up once for all of them."""
+        if self._whole or not self.drops_space:
+            return _id_lists([self.encode(t) for t in texts.to_pylist()])
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        ids = pa.array(map(self._inner.__getitem__, found.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(found.indices)
+        ends = _offsets(ids).to_numpy()[_offsets(words).to_numpy()] // 4
+        return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, ids.buffers()[2]]))
+
 
 @functools.lru_cache(maxsize=4)
 def encoder(path: str) -> WordEncoder:
@@ -219,9 +232,11 @@ def _id_lists(parts: list[bytes]) -> pa.Array:
 
 def _encode_short(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
-        for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists([encode(t) for t in batch.column(1).to_pylist()])], ["id", "ids"])
+        encode_all = encoder(path).encode_all
+        for batch in slices(batches, BATCH_TEXTS):
+            coded = pa.RecordBatch.from_arrays([batch.column(0), encode_all(batch.column(1))], ["id", "ids"])
+            for at in range(0, coded.num_rows, SLICE_ROWS):
+                yield coded.slice(at, SLICE_ROWS)
     return run
 
 
@@ -232,8 +247,10 @@ def _encode_leaves(path: str):
     """Each leaf as up to three parts: the run before its first gap, the words between, the run after its last gap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(path)
-        for batch in slices(batches, 16):
-            out = []
+        names = ["row", "id", "leaf", "part", "text", "ids", "spans"]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        for batch in slices(batches, 64):
+            out, between = [], []
             for row, doc, leaf, text in zip(*(c.to_pylist() for c in batch.columns)):
                 first = _GAP.search(text)
                 if first is None:
@@ -247,12 +264,12 @@ def _encode_leaves(path: str):
                     r = encode_run(words.tokenizer, edge)
                     out.append((row, doc, leaf, part, edge, r.ids.tolist(), r.spans.ravel().tolist()))
                 if inner:
-                    # the leading space belongs to the first word
-                    ids = np.frombuffer(words.encode("." + inner), np.uint32)[len(words.encode(".")) // 4:]
-                    out.append((row, doc, leaf, 1, None, ids.tolist(), None))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
-                ["row", "id", "leaf", "part", "text", "ids", "spans"])
+                    between.append((row, doc, leaf, 1, None, "." + inner))  # the leading space belongs to the first word
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+            if between:
+                *keys, texts = zip(*between)
+                ids = pc.list_slice(words.encode_all(pa.array(texts, pa.string())), len(words.encode(".")) // 4)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(keys, types)), ids, pa.nulls(len(ids), types[-1])], names)
     return run
 
 
@@ -322,8 +339,10 @@ def _decode(path: str, with_ids: bool):
     return run
 
 
-def _offsets(lists: pa.ListArray) -> pa.Array:
-    return pa.array(np.cumsum(np.concatenate([[0], pc.fill_null(pc.list_value_length(lists), 0).to_numpy()]), dtype=np.int32))
+def _offsets(values: pa.Array) -> pa.Array:
+    """Where each list or binary value begins among the contents of all, and the end of the last."""
+    sizes = pc.binary_length(values) if pa.types.is_binary(values.type) else pc.list_value_length(values)
+    return pa.array(np.cumsum(np.concatenate([[0], pc.fill_null(sizes, 0).to_numpy()]), dtype=np.int32))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id", ids_col: str = "ids",

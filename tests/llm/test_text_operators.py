@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,26 @@ def test_joined_runs_equal_the_whole_wherever_they_are_cut():
             assert bpe.join_all(tokenizer, runs).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_batch_of_texts_looks_up_each_word_once(monkeypatch):
+    path, asked = tokenizer_file("word_bpe_49k.json"), []
+    words = bpe.encoder(path)
+    known = words._inner
+
+    class Asked:
+        def __getitem__(self, word):
+            asked.append(word)
+            return known[word]
+
+    monkeypatch.setattr(words, "_inner", Asked())
+    latin = [f"a{chr(c)}b {chr(c)} B{chr(c)}" for c in range(32, 0x250)]
+    texts = ["", " ", prose(4, 900), prose(5, 900), "same\nwords same words", "e\u0301t\u00e9 \u039f\u03a3 it's\t42\u00a0x\u2028y", *latin, *latin[:99]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    got = [ids for b in bpe._encode_short(path)(iter([batch.slice(0, 0), batch.slice(2), batch.slice(0, 2)])) for ids in b["ids"].to_pylist()]
+    want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert got == want[2:] + want[:2]
+    assert len(asked[:-1]) == len(set(asked[:-1]))  # the last is the empty word of the second batch
+
+
 def test_packing_places_every_token_once_and_meets_its_bound(spark):
     rng = random.Random(3)
     lists = [(i, [rng.randrange(1, 9) for _ in range(rng.choice([0, 3, 10, 31, 40, 100]))]) for i in range(300)] + [(900, None), (900, None)]
